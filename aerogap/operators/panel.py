@@ -41,7 +41,11 @@ def daily_mean(clean: DataFrame) -> DataFrame:
 
 
 def network_station_counts(clean: DataFrame) -> DataFrame:
-    """Distinct stations per network over all clean rows, any series or day."""
+    """Distinct stations per network over all clean rows, any series or day.
+
+    Station-day coverage can stand in for the clean rows: it has a row for
+    every station-day with a clean row.
+    """
     return clean.groupBy("network").agg(F.count_distinct("station").alias("n_stations"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aerogap.operators import holdout as ho
 from aerogap.operators import panel
-from aerogap.session import job_dir
+from aerogap.session import cut_lineage, job_dir
 from aerogap.sources import store, tables
 from aerogap.sources.readings import load_clean
 
@@ -28,11 +28,18 @@ class Coverage:
 
 
 def coverage(spark: SparkSession, root: str) -> Coverage:
+    """Clean panel plus station-day and network-day coverage, computed once.
+
+    Station-day coverage (about 1/24 of the hourly rows) is checkpointed, so
+    every design, mask and baseline of the job reads it instead of repeating
+    the deduplication of the raw feed. It has a row for every station-day with
+    a clean row, so it also yields each network's station count.
+    """
     clean = load_clean(spark, root)
-    station_daily = panel.station_daily_coverage(clean)
+    station_daily = cut_lineage(panel.station_daily_coverage(clean))
     daily = panel.daily_coverage(clean, station_daily)
     return Coverage(clean, station_daily, daily,
-                    panel.complete_days(clean, coverage=daily),
+                    panel.complete_days(station_daily, coverage=daily),
                     panel.complete_station_days(clean, station_daily=station_daily))
 
 
@@ -49,7 +56,9 @@ def cut(cov: Coverage, designs: DataFrame) -> DataFrame:
     """Truth rows of grid designs (applying to every network)."""
     keys = ["scenario"]
     units = ho.hidden_units(designs, cov.complete, cov.complete_station, keys)
-    return ho.truth_rows(units, designs, cov.complete, cov.complete_station, keys)
+    # The truth table is small (n rows per network and design) and read by
+    # every mask and baseline that follows, so it is materialised once.
+    return cut_lineage(ho.truth_rows(units, designs, cov.complete, cov.complete_station, keys))
 
 
 def training(cov: Coverage, truth: DataFrame, scenarios: list[str]) -> DataFrame:
