@@ -8,7 +8,7 @@ clean AS (
            lower(trim(pollutant)) AS series,
            CASE WHEN regexp_full_match(date, '\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
                 THEN try_strptime(date, '%Y-%m-%d %H:%M:%S') END AS ts,
-           CASE WHEN isnan(value) THEN NULL ELSE value END AS value,
+           CASE WHEN (NOT isfinite(value) AND NOT isinf(value)) THEN NULL ELSE value END AS value,
            loaded_at
     FROM readings
   ) AS parsed

@@ -2,7 +2,7 @@ WITH rows AS (
   SELECT DISTINCT reading_id, network, upper(trim(station)) AS station,
          lower(trim(pollutant)) AS series,
          try_strptime(date, '%Y-%m-%d %H:%M:%S') AS ts,
-         CASE WHEN isnan(value) THEN NULL ELSE value END AS value, loaded_at
+         CASE WHEN (NOT isfinite(value) AND NOT isinf(value)) THEN NULL ELSE value END AS value, loaded_at
   FROM readings
   WHERE regexp_full_match(date, '\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
     AND lower(trim(pollutant)) IN ('pm25', 'pm10', 'no2', 'o3')),

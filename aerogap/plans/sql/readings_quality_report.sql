@@ -14,7 +14,7 @@ SELECT f.network, count(*) AS rows, count(*) - count(DISTINCT f.reading_id) AS r
        count(*) FILTER (WHERE NOT known) AS other_pollutant,
        count(*) FILTER (WHERE known AND pollutant <> lower(trim(pollutant))) AS relabelled,
        count(*) FILTER (WHERE value IS NULL) AS null_value,
-       count(*) FILTER (WHERE isnan(value)) AS nan_value,
+       count(*) FILTER (WHERE (NOT isfinite(value) AND NOT isinf(value))) AS nan_value,
        count(*) FILTER (WHERE value <= 0) AS nonpositive,
        any_value(coalesce(v.n, 0) - coalesce(k.n, 0)) AS superseded
 FROM flags AS f LEFT JOIN valid_ids AS v ON v.network = f.network
