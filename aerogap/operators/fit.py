@@ -37,25 +37,35 @@ def with_design(frame: DataFrame) -> DataFrame:
 
 
 def gamma_loglink(x: np.ndarray, y: np.ndarray, max_iter: int = 200,
-                  tol: float = 1e-12) -> tuple[np.ndarray, bool]:
+                  tol: float = 1e-12, ridge: float = 0.0) -> tuple[np.ndarray, bool]:
     """Maximum-likelihood coefficients of a Gamma regression with log link.
 
     With the log link the Fisher information is ``X'X`` times the shape, so
     each scoring step is a least-squares solve on the working response
     ``eta + (y - mu) / mu``; a step that lowers the likelihood is halved.
-    Returns the coefficients and whether the iteration converged.
+    ``ridge`` > 0 adds a Gaussian penalty on every coefficient but the first
+    (the intercept), in units of one observation's information; it keeps
+    short histories, which cannot separate annual terms from the trend, from
+    extrapolating wildly. Returns the coefficients and whether it converged.
     """
-    beta = np.linalg.lstsq(x, np.log(y), rcond=None)[0]
+    penalty = ridge * np.diag([0.0] + [1.0] * (x.shape[1] - 1))
+
+    def solve(target: np.ndarray) -> np.ndarray:
+        if ridge > 0:
+            return np.linalg.solve(x.T @ x + penalty, x.T @ target)
+        return np.linalg.lstsq(x, target, rcond=None)[0]
+
+    beta = solve(np.log(y))
 
     def loglik(b: np.ndarray) -> float:
         eta = x @ b
-        return float(np.sum(-eta - y * np.exp(-eta)))
+        return float(np.sum(-eta - y * np.exp(-eta)) - 0.5 * b @ penalty @ b)
 
     current = loglik(beta)
     for _ in range(max_iter):
         eta = x @ beta
         z = eta + y * np.exp(-eta) - 1.0
-        step = np.linalg.lstsq(x, z, rcond=None)[0] - beta
+        step = solve(z) - beta
         scale = 1.0
         while scale > 1e-8:
             candidate = beta + scale * step
@@ -70,7 +80,7 @@ def gamma_loglink(x: np.ndarray, y: np.ndarray, max_iter: int = 200,
     return beta, False
 
 
-def fit_seasonal_gamma(frame: DataFrame, keys: list[str]) -> DataFrame:
+def fit_seasonal_gamma(frame: DataFrame, keys: list[str], ridge: float = 0.0) -> DataFrame:
     """Per key: Gamma log-link estimates of every term, with the number of days used.
 
     ``frame`` is a positive daily frame with calendar columns (``y``, ``dow``,
@@ -81,7 +91,7 @@ def fit_seasonal_gamma(frame: DataFrame, keys: list[str]) -> DataFrame:
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         x = pdf[TERMS].to_numpy(float)
         y = pdf["y"].to_numpy(float)
-        beta, converged = gamma_loglink(x, y)
+        beta, converged = gamma_loglink(x, y, ridge=ridge)
         out = pd.DataFrame({"term": TERMS, "estimate": beta})
         for k in keys:
             out[k] = pdf[k].iloc[0]
@@ -154,3 +164,52 @@ def innovation_correlation(innov: DataFrame, group: list[str], names: list[str])
                             & (F.col(f"_vb{a}{b}") > 0), F.col(f"_c{a}{b}")).alias("corr"))
             for a, b in pairs]
     return stats.select(*group, F.inline(F.array(*rows)))
+
+
+def seasonal_loadings(innov: DataFrame, group: list[str], names: list[str]) -> DataFrame:
+    """Loadings of the last series' innovation on the others' whitened innovations through the year.
+
+    With ``z`` the first P-1 innovations whitened by the Cholesky factor of
+    their covariance, the last innovation is regressed on ``z_j * (1, f)``
+    (f the four harmonics), giving ``miu_cov[j]`` and ``betas_cov[j, .]``;
+    the scale of what is left, ``sqrt(pi/2) |residual|`` regressed on
+    ``(1, f)``, gives the last row's own loading (its scale ``tau`` is fixed
+    at 1, since only the product is identified). Innovations are pivoted to
+    one row per group and day, so each group has at most one row per day of
+    the study period.
+    """
+    from aerogap.functions.calendar import harmonics
+
+    wide = innov.groupBy(*group, "day").agg(
+        *[F.max(F.when(F.col("series") == s, F.col("innovation"))).alias(f"_e{k}")
+          for k, s in enumerate(names)])
+    wide = wide.withColumns(harmonics(F.col("day")))
+    p = len(names)
+    cols = [f"_e{k}" for k in range(p)]
+
+    def estimate(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.dropna(subset=cols)
+        rows = []
+        if len(pdf) > 5 * p * (len(HARMONICS) + 1):
+            e = pdf[cols].to_numpy(float)
+            f = np.column_stack([np.ones(len(pdf)), pdf[HARMONICS].to_numpy(float)])
+            chol = np.linalg.cholesky(np.cov(e[:, :-1], rowvar=False) + 1e-12 * np.eye(p - 1))
+            z = np.linalg.solve(chol, e[:, :-1].T).T
+            x = np.column_stack([z[:, j:j + 1] * f for j in range(p - 1)])
+            coef = np.linalg.lstsq(x, e[:, -1], rcond=None)[0]
+            scale = np.sqrt(np.pi / 2) * np.abs(e[:, -1] - x @ coef)
+            own = np.linalg.lstsq(f, scale, rcond=None)[0]
+            blocks = [coef[j * f.shape[1]:(j + 1) * f.shape[1]] for j in range(p - 1)] + [own]
+            for j, block in enumerate(blocks, start=1):
+                rows.append(("miu_cov", f"{j}", float(block[0])))
+                for k in range(1, f.shape[1]):
+                    rows.append(("betas_cov", f"{j},{k}", float(block[k])))
+        out = pd.DataFrame(rows, columns=["param", "idx", "estimate"])
+        for g in group:
+            out[g] = pdf[g].iloc[0] if len(pdf) else None
+        out["n"] = len(pdf)
+        return out[[*group, "param", "idx", "estimate", "n"]]
+
+    schema = ", ".join([*[f"{g} string" for g in group], "param string", "idx string",
+                        "estimate double", "n long"])
+    return wide.groupBy(*group).applyInPandas(estimate, schema)

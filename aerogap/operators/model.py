@@ -60,7 +60,8 @@ def fit_medians(kept: DataFrame) -> DataFrame:
             .agg(F.median("value").alias("value")))
 
 
-def fit_wide(medians: DataFrame, p: int = N_SERIES) -> DataFrame:
+def fit_wide(medians: DataFrame, p: int = N_SERIES,
+             keys: tuple[str, ...] = ("fit_id", "network")) -> DataFrame:
     """One row per fit with a column per scalar parameter, e.g. ``betas_2_3``."""
     aggs = []
     for param, shape in param_shapes(p).items():
@@ -71,7 +72,7 @@ def fit_wide(medians: DataFrame, p: int = N_SERIES) -> DataFrame:
             if param in ZERO_WHEN_ABSENT:
                 value = F.coalesce(value, F.lit(0.0))
             aggs.append(value.alias(param_column(param, *idx)))
-    return medians.groupBy("fit_id", "network").agg(*aggs)
+    return medians.groupBy(*keys).agg(*aggs)
 
 
 def _pick(values: list[Column], index: Column) -> Column:
@@ -95,9 +96,15 @@ def positive_daily_frame(daily: DataFrame, codes: DataFrame,
     return with_calendar(frame, "day", start, end)
 
 
-def attach_effects(frame: DataFrame, wide: DataFrame, p: int = N_SERIES) -> DataFrame:
-    """Each observed series-day of each fit with its intercept, seasonal, trend, weekday and latent terms."""
-    rows = frame.join(wide, "network")
+def attach_effects(frame: DataFrame, wide: DataFrame, p: int = N_SERIES,
+                   on: list[str] | tuple[str, ...] = ("network",)) -> DataFrame:
+    """Each observed series-day of each fit with its intercept, seasonal, trend, weekday and latent terms.
+
+    ``on`` names the columns shared by the frame and the parameter rows (the
+    network for imported fits, network and scenario for our own).
+    """
+    rows = frame.join(wide, list(on))
+    keys = [c for c in ("fit_id", "network", "scenario") if c in rows.columns]
     code = F.col("code")
     mu = _pick([F.col(param_column("miu", i)) for i in range(1, p + 1)], code)
     seasonal = sum((F.col(h) * _pick([F.col(param_column("betas", i, k + 1))
@@ -108,7 +115,7 @@ def attach_effects(frame: DataFrame, wide: DataFrame, p: int = N_SERIES) -> Data
         F.element_at(F.array(*[F.array(*[F.col(param_column("factor_w", i, d)) for d in range(1, 8)])
                                for i in range(1, p + 1)]), code), F.col("dow"))
     shape = _pick([F.col(param_column("alpha", i)) for i in range(1, p + 1)], code)
-    return rows.select("fit_id", "network", "series", "code", "day", "y", mu.alias("mu"),
+    return rows.select(*keys, "series", "code", "day", "y", mu.alias("mu"),
                        seasonal.alias("seasonal"), (slope * F.col("trend")).alias("trend_term"),
                        weekday.alias("weekday"), F.col("latent"), shape.alias("alpha"))
 

@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aerogap.functions.calendar import STUDY_END, STUDY_START, with_calendar
+from aerogap.operators import daily_model as dm
 from aerogap.operators import fit
+from aerogap.operators import holdout as holdout_ops
 from aerogap.operators import model as md
 from aerogap.operators import panel
+from aerogap.operators import smoother as sm
+from aerogap.plans import holdout as ho_plans
+from aerogap.plans import model as md_plans
 from aerogap.plans.model import _levels, series_codes
+from aerogap.session import cut_lineage, job_dir
+from aerogap.sources import store
 from aerogap.sources.readings import load_clean
 
 NETWORK_SERIES = ["network", "series"]
@@ -38,3 +47,182 @@ def fit_innovation_correlation(spark: SparkSession, root: str) -> DataFrame:
     names = [s for s, _ in series_codes(spark, root)][:-1]
     return fit.innovation_correlation(fit.innovations(residuals, ar, NETWORK_SERIES),
                                       ["network"], names)
+
+
+# Fitting and imputing the whole daily model -----------------------------------------
+
+MODEL_KEYS = ["network", "scenario"]
+SCORE_LEVEL = 0.95
+
+
+def scenario_daily(spark: SparkSession, root: str, network_level_only: bool = True):
+    """Training daily means of every grid scenario, and the hidden truth.
+
+    Each scenario's pooled daily means come from station-day sums with that
+    scenario's hidden keys removed, so no hourly copy per scenario is built.
+    """
+    cov = ho_plans.coverage(spark, root)
+    designs = ho_plans.grid_designs(spark, root)
+    if network_level_only:
+        designs = designs.where(F.col("level") != "station")
+    truth = ho_plans.cut(cov, designs)
+    # The grid is fixed metadata: one row per scenario of the series table.
+    scenarios = [r.scenario for r in designs.select("scenario").collect()]
+    tagged = holdout_ops.tag_with_scenarios(cov.station_daily, scenarios)
+    kept = holdout_ops.mask(tagged, truth, ["scenario"])
+    daily = (kept.groupBy("network", "scenario", "series", "day")
+             .agg(F.sum("sum_value").alias("_s"), F.sum("n_obs").alias("_n"))
+             .select("network", "scenario", "series", "day",
+                     F.try_divide(F.col("_s"), F.col("_n")).alias("value")))
+    return daily, truth
+
+
+def _frame(spark: SparkSession, root: str, daily: DataFrame, keys: list[str]) -> DataFrame:
+    return dm.daily_frame(daily, keys, _levels(spark, root), STUDY_START, STUDY_END)
+
+
+def fit_daily_model(spark: SparkSession, root: str) -> DataFrame:
+    """Daily model parameters for every network and network-level scenario, in one run."""
+    daily, _ = scenario_daily(spark, root)
+    frame = _frame(spark, root, daily, MODEL_KEYS)
+    return dm.fit_daily_model(frame, MODEL_KEYS, series_codes(spark, root))
+
+
+class ModelRun:
+    """Fitted parameters, frames and smoothed states of one fitting run."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.codes = series_codes(spark, root)
+        self.p = len(self.codes)
+        daily, self.truth = scenario_daily(spark, root)
+        self.frame = _frame(spark, root, daily, MODEL_KEYS)
+        params = cut_lineage(dm.fit_daily_model(self.frame, MODEL_KEYS, self.codes))
+        self.params = params
+        self.wide = md.fit_wide(params, self.p, tuple(MODEL_KEYS))
+        spine = (md.calendar_of_fits(self.wide.select(*MODEL_KEYS))
+                 .select(*MODEL_KEYS, "day", F.explode(F.array(*[
+                     F.struct(F.lit(s).alias("series"), F.lit(c).alias("code")) for s, c in self.codes
+                 ])).alias("_s")).select(*MODEL_KEYS, "day", "_s.series", "_s.code"))
+        self.spine = with_calendar(spine, "day")
+        self.structure = mean_terms(self.spine, self.wide, self.p, MODEL_KEYS)
+        observed = self.frame.select(*MODEL_KEYS, "series", "day", "y")
+        offsets = (self.structure.join(observed, [*MODEL_KEYS, "series", "day"])
+                   .select(*MODEL_KEYS, "code", "day", (F.log("y") - F.col("m")).alias("offset")))
+        self.inputs = cut_lineage(sm.smoother_input(offsets, self.wide, MODEL_KEYS, self.p,
+                                                    STUDY_START, STUDY_END))
+
+    def smoothed(self) -> DataFrame:
+        return sm.smooth(self.inputs, MODEL_KEYS, self.codes)
+
+    def imputed(self, level: float = SCORE_LEVEL) -> DataFrame:
+        return impute(self.structure, self.smoothed(), self.frame, MODEL_KEYS, level)
+
+
+def mean_terms(spine: DataFrame, wide: DataFrame, p: int, keys: list[str]) -> DataFrame:
+    """``m`` = miu + f.betas + trend + weekday for every key, series and day of the spine."""
+    effects = md.attach_effects(spine.withColumn("y", F.lit(None).cast("double"))
+                                .withColumn("latent", F.lit(0.0)), wide, p, keys)
+    return effects.select(*keys, "series", "code", "day",
+                          (F.col("mu") + F.col("seasonal") + F.col("trend_term") + F.col("weekday"))
+                          .alias("m"))
+
+
+def impute(structure: DataFrame, smoothed: DataFrame, frame: DataFrame, keys: list[str],
+           level: float = SCORE_LEVEL, include_noise: bool = True) -> DataFrame:
+    """Every series-day: observed values kept, gaps filled with estimate and interval.
+
+    The estimate is the predictive mean exp(m + D + v/2); the interval comes
+    from the log-scale predictive normal (latent variance plus, by default, the
+    Gamma noise variance).
+    """
+    z = float(_normal_quantile(0.5 + level / 2))
+    observed = frame.select(*keys, "series", "day", F.col("y").alias("observed_value"))
+    var = F.col("latent_var") + (F.col("noise_var") if include_noise else F.lit(0.0))
+    centre = F.col("m") + F.col("latent_mean") + F.col("noise_mean")
+    rows = (structure.join(smoothed, [*keys, "series", "day"])
+            .join(observed, [*keys, "series", "day"], "left"))
+    estimate = F.exp(F.col("m") + F.col("latent_mean") + F.col("latent_var") / 2)
+    return rows.select(
+        *keys, "series", "day",
+        F.coalesce(F.col("observed_value"), estimate).alias("value"),
+        estimate.alias("estimate"),
+        F.exp(centre - z * F.sqrt(var)).alias("lower"),
+        F.exp(centre + z * F.sqrt(var)).alias("upper"),
+        F.col("observed_value").isNull().alias("imputed"))
+
+
+def _normal_quantile(q: float) -> float:
+    """Inverse standard normal CDF by bisection on erf (no external dependencies)."""
+    import math
+    lo, hi = -10.0, 10.0
+    for _ in range(200):
+        mid = (lo + hi) / 2
+        if 0.5 * (1 + math.erf(mid / math.sqrt(2))) < q:
+            lo = mid
+        else:
+            hi = mid
+    return (lo + hi) / 2
+
+
+def smooth_latent(spark: SparkSession, root: str) -> DataFrame:
+    """Latent state mean and variance on every day for each imported fit (median parameters)."""
+    fits = md_plans.FitInputs(spark, root)
+    effects = fits.effects()
+    offsets = effects.select("fit_id", "code", "day",
+                             (F.log("y") - F.col("mu") - F.col("seasonal") - F.col("trend_term")
+                              - F.col("weekday")).alias("offset"))
+    inputs = sm.smoother_input(offsets, fits.wide, ["fit_id"], fits.p, STUDY_START, STUDY_END)
+    return sm.smooth(inputs, ["fit_id"], fits.codes).select(
+        "fit_id", "series", "day", "latent_mean", "latent_var", "observed")
+
+
+def impute_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Every series-day of every network and scenario, hidden and missing days filled."""
+    return ModelRun(spark, root).imputed()
+
+
+def interval_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of hidden days whose truth lies in the 95% interval, with bias and RMSE."""
+    run = ModelRun(spark, root)
+    return coverage_of(run.imputed(), run.truth)
+
+
+def coverage_of(imputed: DataFrame, truth: DataFrame) -> DataFrame:
+    hidden = truth.where(F.col("station").isNull()).select("network", "scenario", "series", "day", "truth")
+    scored = hidden.join(imputed, ["network", "scenario", "series", "day"])
+    inside = (F.col("truth") >= F.col("lower")) & (F.col("truth") <= F.col("upper"))
+    err = F.col("estimate") - F.col("truth")
+    return (scored.groupBy("network", "scenario", "series")
+            .agg(F.count("*").alias("n"), F.count_if(inside).alias("covered"),
+                 F.avg(inside.cast("double")).alias("coverage"),
+                 F.avg(err).alias("bias"), F.sqrt(F.avg(err * err)).alias("rmse")))
+
+
+def multiple_imputations(spark: SparkSession, root: str, m: int = 20, seed: int = 128) -> DataFrame:
+    """``m`` joint draws of each gap's daily mean, seeded per network and scenario."""
+    run = ModelRun(spark, root)
+    draws = sm.joint_draws(run.inputs, MODEL_KEYS, run.codes, m, seed)
+    return (draws.join(run.structure, [*MODEL_KEYS, "series", "day"])
+            .select(*MODEL_KEYS, "series", "day", "draw",
+                    F.exp(F.col("m") + F.col("latent") + F.col("log_noise")).alias("value")))
+
+
+def fit_seasonal_covariance(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal loadings of the last series' innovation on the others', per network."""
+    residuals = fit.log_residuals(positive_frame(spark, root), NETWORK_SERIES)
+    ar = fit.fit_autoregression(residuals, NETWORK_SERIES)
+    innov = fit.innovations(residuals, ar, NETWORK_SERIES)
+    return fit.seasonal_loadings(innov, ["network"], [s for s, _ in series_codes(spark, root)])
+
+
+def daily_model_job(spark: SparkSession, root: str, scenarios: list[str] | None = None,
+                    write_to: str | None = None) -> DataFrame:
+    """Read stored training splits, aggregate to days, fit, and store parameters by scenario."""
+    scenarios = scenarios if scenarios is not None else ["no2o3missing"]
+    out = write_to or job_dir(spark, "daily_model_job")
+    ho_plans.build_all(spark, root, f"{out}/splits")
+    train = store.read_split(spark, f"{out}/splits", scenarios)
+    frame = _frame(spark, root, train, MODEL_KEYS)
+    params = dm.fit_daily_model(frame, MODEL_KEYS, series_codes(spark, root))
+    store.write_partitioned(params, f"{out}/params", ["scenario"])
+    return spark.read.parquet(f"{out}/params").select(*MODEL_KEYS, "param", "idx", "value")
