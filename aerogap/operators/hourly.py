@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerogap.functions.calendar import STUDY_END, STUDY_START, with_calendar
 from aerogap.functions.stats import log_gamma
+from aerogap.session import cut_lineage
 
 STEP_DATE = "2020-01-01"
 
@@ -36,45 +37,120 @@ def hourly_model_frame(clean: DataFrame, codes: DataFrame, start: str = STUDY_ST
         "day_index", "dow", "cos12", "cos6", "sin12", "sin6", "trend")
 
 
-def hourly_effects(clean: DataFrame) -> DataFrame:
-    """Successive mean effects of log readings: hour, station, day, station-day.
+def log_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Positive readings as z = ln(value) with hour of day."""
+    return (rows.where(F.col("value") > 0)
+            .select(*keys, "station", "day", "ts", F.hour("ts").alias("hour"),
+                    F.col("value").alias("y"), F.log("value").alias("z")))
+
+
+def effect_tables(z: DataFrame, keys: list[str]) -> dict[str, DataFrame]:
+    """Successive mean effects of log readings per key: hour, station, day, station-day.
 
     Only two passes touch hourly rows: one for the hour effects and one to
     reduce ``z - h[hour]`` to station-day sums. The station, day and
     station-day effects are then exact functions of those sums, computed at
     station-day grain.
     """
-    ns = ["network", "series"]
-    z = (clean.where(F.col("value") > 0)
-         .select(*ns, "station", "day", F.hour("ts").alias("hour"), F.log("value").alias("z")))
-    by_hour = z.groupBy(*ns, "hour").agg(F.sum("z").alias("_sz"), F.count("*").alias("_nh"))
-    total = by_hour.groupBy(*ns).agg((F.sum("_sz") / F.sum("_nh")).alias("g"),
-                                      F.sum("_nh").alias("n"))
-    hours = (by_hour.join(total, ns)
-             .select(*ns, "hour", (F.col("_sz") / F.col("_nh") - F.col("g")).alias("h")))
-    cells = (z.join(hours, [*ns, "hour"])
-             .groupBy(*ns, "station", "day")
-             .agg(F.sum(F.col("z") - F.col("h")).alias("a"), F.count("*").alias("m"))
-             .join(total.select(*ns, "g"), ns))
-    stations = (cells.groupBy(*ns, "station")
+    by_hour = z.groupBy(*keys, "hour").agg(F.sum("z").alias("_sz"), F.count("*").alias("_nh"))
+    total = by_hour.groupBy(*keys).agg((F.sum("_sz") / F.sum("_nh")).alias("g"),
+                                        F.sum("_nh").alias("n"))
+    hours = (by_hour.join(total, keys)
+             .select(*keys, "hour", (F.col("_sz") / F.col("_nh") - F.col("g")).alias("h")))
+    hours = cut_lineage(hours)
+    # Station-day sums are the only product of the second pass over hours;
+    # they are materialised so every later effect reads them, not the hours.
+    cells = cut_lineage(
+        z.join(hours, [*keys, "hour"])
+        .groupBy(*keys, "station", "day")
+        .agg(F.sum(F.col("z") - F.col("h")).alias("a"), F.count("*").alias("m"),
+             F.sum(F.col("y") * F.exp(-F.col("h"))).alias("yh"))
+        .join(total.select(*keys, "g"), keys))
+    stations = (cells.groupBy(*keys, "station")
                 .agg((F.sum("a") / F.sum("m") - F.first("g")).alias("q")))
-    cells = cells.join(stations, [*ns, "station"])
-    days = (cells.groupBy(*ns, "day")
+    cells = cells.join(stations, [*keys, "station"])
+    days = (cells.groupBy(*keys, "day")
             .agg((F.sum(F.col("a") - F.col("m") * (F.col("g") + F.col("q"))) / F.sum("m")).alias("e")))
-    cells = cells.join(days, [*ns, "day"]).withColumn(
+    cells = cells.join(days, [*keys, "day"]).withColumn(
         "c", (F.col("a") - F.col("m") * (F.col("g") + F.col("q") + F.col("e"))) / F.col("m"))
+    return {"total": total, "hours": hours, "stations": stations, "days": days, "cells": cells}
+
+
+def level_ratio(tables: dict[str, DataFrame], keys: list[str]) -> DataFrame:
+    """Mean ratio of readings to exp(g + h + q + e), from the station-day sums."""
+    cells = tables["cells"]
+    return (cells.groupBy(*keys)
+            .agg((F.sum(F.col("yh") * F.exp(-(F.col("g") + F.col("q") + F.col("e"))))
+                  / F.sum("m")).alias("ratio")))
+
+
+def hourly_effects(clean: DataFrame) -> DataFrame:
+    """Size of each effect: overall level, hour range and spread of station, day, station-day."""
+    ns = ["network", "series"]
+    t = effect_tables(log_rows(clean, ns), ns)
 
     def spread(df: DataFrame, col: str, name: str) -> DataFrame:
         return df.groupBy(*ns).agg(F.stddev_samp(col).alias(name))
 
-    return (total
-            .join(hours.groupBy(*ns).agg((F.max("h") - F.min("h")).alias("hour_range")), ns)
-            .join(spread(stations, "q", "sd_station"), ns)
-            .join(spread(days, "e", "sd_day"), ns)
-            .join(spread(cells, "c", "sd_station_day"), ns)
+    return (t["total"]
+            .join(t["hours"].groupBy(*ns).agg((F.max("h") - F.min("h")).alias("hour_range")), ns)
+            .join(spread(t["stations"], "q", "sd_station"), ns)
+            .join(spread(t["days"], "e", "sd_day"), ns)
+            .join(spread(t["cells"], "c", "sd_station_day"), ns)
             .select(*ns, "n", "g", "hour_range", "sd_station", "sd_day", "sd_station_day"))
 
 
+def fitted_log_level(rows: DataFrame, tables: dict[str, DataFrame], keys: list[str]) -> DataFrame:
+    """Each reading with its fitted log level g + h + q + e + c (unknown effects read as 0)."""
+    cells = tables["cells"].select(*keys, "station", "day", "c")
+    return (rows.join(tables["total"].select(*keys, "g"), keys)
+            .join(tables["hours"], [*keys, "hour"], "left")
+            .join(tables["stations"], [*keys, "station"], "left")
+            .join(tables["days"], [*keys, "day"], "left")
+            .join(cells, [*keys, "station", "day"], "left")
+            .withColumn("fitted", F.col("g") + F.coalesce("h", F.lit(0.0)) + F.coalesce("q", F.lit(0.0))
+                        + F.coalesce("e", F.lit(0.0)) + F.coalesce("c", F.lit(0.0))))
+
+
+def shape_from_log_variance(var: Column) -> Column:
+    """Gamma shape whose log has the given variance (trigamma inverted by its series)."""
+    return 1.0 / var + 0.5 + var / 12.0
+
+
+def log_noise_mean(shape: Column) -> Column:
+    """E[log eps] for eps ~ Gamma(shape, mean 1), by its asymptotic series."""
+    return -1.0 / (2.0 * shape) - 1.0 / (12.0 * shape * shape)
+
+
+def fit_contamination(rows: DataFrame, tables: dict[str, DataFrame], keys: list[str],
+                      scale: float = 50.0, iterations: int = 5, start_rate: float = 0.001,
+                      step_date: str = STEP_DATE) -> tuple[DataFrame, DataFrame]:
+    """Clean-Gamma shape per key and contamination rate per key and period, by EM.
+
+    Returns ``(scored, rates)``: every reading with its clean mean, shape and
+    contamination probability, and the rate table. Each EM step is one
+    aggregate over the readings; the rate table it produces is tiny.
+    """
+    fitted = fitted_log_level(rows, tables, keys).withColumn(
+        "period", F.when(F.col("ts") < F.lit(step_date).cast("timestamp_ntz"), 1).otherwise(2))
+    positive = fitted.where(F.col("y") > 0)
+    shapes = (positive.groupBy(*keys)
+              .agg(F.var_samp(F.col("z") - F.col("fitted")).alias("_v"))
+              .select(*keys, shape_from_log_variance(F.greatest(F.col("_v"), F.lit(1e-4))).alias("shape")))
+    # Scored once and materialised: each EM step below is then one aggregate.
+    base = cut_lineage(fitted.join(shapes, keys)
+                       .withColumn("mean", F.exp(F.col("fitted") - log_noise_mean(F.col("shape"))))
+                       .withColumn("scale", F.lit(scale))
+                       .select(*keys, "station", "ts", "period", "y", "mean", "shape", "scale"))
+    rates = base.select(*keys, "period").distinct().withColumn("rate", F.lit(start_rate))
+    for _ in range(iterations):
+        scored = contamination_score(base.join(rates, [*keys, "period"]))
+        rates = (scored.groupBy(*keys, "period")
+                 .agg(F.least(F.greatest(F.avg("p_contaminated"), F.lit(1e-6)), F.lit(0.5)).alias("rate")))
+        rates = cut_lineage(rates)
+    return contamination_score(base.join(rates, [*keys, "period"])), rates
+
+
 def contamination_score(scored: DataFrame, shape: str = "shape", mean: str = "mean",
                         rate: str = "rate", scale: str = "scale") -> DataFrame:
     """Probability that a reading is contamination rather than a clean Gamma reading.

@@ -55,13 +55,14 @@ MODEL_KEYS = ["network", "scenario"]
 SCORE_LEVEL = 0.95
 
 
-def scenario_daily(spark: SparkSession, root: str, network_level_only: bool = True):
+def scenario_daily(spark: SparkSession, root: str, network_level_only: bool = True,
+                   cov: "ho_plans.Coverage | None" = None):
     """Training daily means of every grid scenario, and the hidden truth.
 
     Each scenario's pooled daily means come from station-day sums with that
     scenario's hidden keys removed, so no hourly copy per scenario is built.
     """
-    cov = ho_plans.coverage(spark, root)
+    cov = cov or ho_plans.coverage(spark, root)
     designs = ho_plans.grid_designs(spark, root)
     if network_level_only:
         designs = designs.where(F.col("level") != "station")
@@ -91,11 +92,14 @@ def fit_daily_model(spark: SparkSession, root: str) -> DataFrame:
 class ModelRun:
     """Fitted parameters, frames and smoothed states of one fitting run."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, frame: DataFrame | None = None,
+                 truth: DataFrame | None = None, cov: "ho_plans.Coverage | None" = None):
         self.codes = series_codes(spark, root)
         self.p = len(self.codes)
-        daily, self.truth = scenario_daily(spark, root)
-        self.frame = _frame(spark, root, daily, MODEL_KEYS)
+        if frame is None:
+            daily, truth = scenario_daily(spark, root, cov=cov)
+            frame = _frame(spark, root, daily, MODEL_KEYS)
+        self.frame, self.truth = frame, truth
         params = cut_lineage(dm.fit_daily_model(self.frame, MODEL_KEYS, self.codes))
         self.params = params
         self.wide = md.fit_wide(params, self.p, tuple(MODEL_KEYS))
