@@ -74,11 +74,12 @@ def with_mvn_logpdf(df: DataFrame, cov: Matrix, x: list[Column], out: str,
         for i in range(j + 1, size + 1):
             off = cov[(i, j)] - sum((chol[(i, k)] * chol[(j, k)] for k in range(1, j)), F.lit(0.0))
             name = f"{prefix}_{i}_{j}"
-            df = df.withColumn(name, off / chol[(j, j)])
+            df = df.withColumn(name, F.try_divide(off, chol[(j, j)]))
             chol[(i, j)] = F.col(name)
     z: list[Column] = []
     for i in range(1, size + 1):
-        value = (x[i - 1] - sum((chol[(i, k)] * z[k - 1] for k in range(1, i)), F.lit(0.0))) / chol[(i, i)]
+        value = F.try_divide(x[i - 1] - sum((chol[(i, k)] * z[k - 1] for k in range(1, i)), F.lit(0.0)),
+                             chol[(i, i)])
         name = f"{prefix}_z{i}"
         df = df.withColumn(name, value)
         z.append(F.col(name))
