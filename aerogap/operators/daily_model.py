@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from aerogap.functions.calendar import HARMONICS, WEEKDAY_CONTRASTS, with_calendar
 from aerogap.operators import fit
 from aerogap.operators.smoother import digamma, trigamma
+from aerogap.session import cut_lineage
 
 PHI_RANGE = (0.05, 0.98)
 # Penalty on the seasonal, weekday and trend terms, in units of one day's information.
@@ -83,10 +84,15 @@ def ar_noise_split(moments: DataFrame) -> DataFrame:
 def fit_daily_model(frame: DataFrame, keys: list[str], codes: list[tuple[str, int]]) -> DataFrame:
     """Parameter table (keys, param, idx, value) of the daily model for every key."""
     k = [*keys, "series"]
-    estimates = fit.fit_seasonal_gamma(frame, k, ridge=MEAN_RIDGE)
+    # The regression estimates and the residuals feed several joins each
+    # (lag moments, innovations, the parameter table); they are materialised
+    # once so that no reuse repeats the regressions or the plan behind ``frame``.
+    estimates = cut_lineage(fit.fit_seasonal_gamma(frame, k, ridge=MEAN_RIDGE))
     resid = mean_structure(frame, estimates, keys).withColumn("r", F.log("y") - F.col("m"))
     centre = resid.groupBy(*k).agg(F.avg("r").alias("mean_r"))
-    resid = resid.join(centre, k).withColumn("rc", F.col("r") - F.col("mean_r"))
+    resid = cut_lineage(resid.join(centre, k).withColumn("rc", F.col("r") - F.col("mean_r"))
+                        .select(*k, "day", "r", "rc"))
+    centre = resid.groupBy(*k).agg(F.avg("r").alias("mean_r"))
     split = ar_noise_split(lag_moments(resid, keys)).join(centre, k)
     shifted = resid.select(*k, F.date_add("day", 1).alias("day"), F.col("rc").alias("_prev"))
     innov = (resid.join(shifted, [*k, "day"]).join(split.select(*k, "phi"), k)

@@ -101,20 +101,23 @@ def kalman_smooth(obs: np.ndarray, noise: np.ndarray, phi: np.ndarray, sigma: np
     if draws <= 0:
         return xs, variances, None
     rng = rng or np.random.default_rng()
+    # The backward conditional covariance of day t is the same for every draw,
+    # so it is factored once per day and all draws step back together.
     samples = np.zeros((draws, t_len, p))
-    for k in range(draws):
-        samples[k, -1] = rng.multivariate_normal(xf[-1], _psd(pf[-1]))
-        for t in range(t_len - 2, -1, -1):
-            j = gains[t]
-            mean = xf[t] + j @ (samples[k, t + 1] - xp[t + 1])
-            samples[k, t] = rng.multivariate_normal(mean, _psd(pf[t] - j @ pp[t + 1] @ j.T))
+    samples[:, -1] = xf[-1] + rng.standard_normal((draws, p)) @ _psd_root(pf[-1]).T
+    for t in range(t_len - 2, -1, -1):
+        j = gains[t]
+        mean = xf[t] + (samples[:, t + 1] - xp[t + 1]) @ j.T
+        root = _psd_root(pf[t] - j @ pp[t + 1] @ j.T)
+        samples[:, t] = mean + rng.standard_normal((draws, p)) @ root.T
     return xs, variances, samples
 
 
-def _psd(cov: np.ndarray) -> np.ndarray:
+def _psd_root(cov: np.ndarray) -> np.ndarray:
+    """R with R R' equal to ``cov`` after negative eigenvalues (rounding) are set to zero."""
     cov = 0.5 * (cov + cov.T)
     values, vectors = np.linalg.eigh(cov)
-    return (vectors * np.clip(values, 0.0, None)) @ vectors.T
+    return vectors * np.sqrt(np.clip(values, 0.0, None))
 
 
 def smoother_input(days: DataFrame, wide: DataFrame, keys: list[str], p: int,

@@ -99,7 +99,9 @@ class ModelRun:
         if frame is None:
             daily, truth = scenario_daily(spark, root, cov=cov)
             frame = _frame(spark, root, daily, MODEL_KEYS)
-        self.frame, self.truth = frame, truth
+        # The daily frame (one row per fit, series and day) is read by the fit,
+        # the offsets and the imputations; it is materialised once.
+        self.frame, self.truth = cut_lineage(frame), truth
         params = cut_lineage(dm.fit_daily_model(self.frame, MODEL_KEYS, self.codes))
         self.params = params
         self.wide = md.fit_wide(params, self.p, tuple(MODEL_KEYS))

@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution (runtime
@@ -87,7 +88,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and start a new lineage.
 
     Reliable checkpoints survive the loss of any executor, unlike cached or
-    locally checkpointed blocks.
+    locally checkpointed blocks. Writing a checkpoint runs the plan a second
+    time after the eager count, so the rows are kept (memory, spilling to
+    disk) just for the span of the write and released once the files exist.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
