@@ -22,7 +22,7 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Clean the raw feed, store it by network and day, quarantine the rejects.
+    """Clean the raw feed, store it by day, quarantine the rejects.
 
     Rerunning on the same input rewrites the same partitions with the same rows.
     """

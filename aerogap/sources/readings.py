@@ -47,8 +47,22 @@ def read_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     """Read the raw feed with the declared schema (no inference)."""
     reader = spark.read.schema(READINGS_SCHEMA)
     if fmt == "csv":
-        return reader.option("header", "true").csv(path)
-    return reader.format(fmt).load(path)
+        return spread(reader.option("header", "true").csv(path))
+    return spread(reader.format(fmt).load(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A feed delivered as one unsplittable file (a single Parquet row group)
+    would otherwise be parsed and cleaned by a single task. A feed of many
+    files or row groups already has at least one split per core and is left
+    as it is, so no extra shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def parse_hour(text: Column) -> Column:

@@ -1,7 +1,7 @@
 """Partitioned Parquet stores for the clean panel, holdout splits and fitted parameters.
 
 Every write uses dynamic partition overwrite: a rerun replaces exactly the
-partitions it writes (a network-day, a scenario) and leaves the rest alone,
+partitions it writes (a day, a scenario) and leaves the rest alone,
 which makes each job idempotent.
 """
 
@@ -25,8 +25,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
 
 
 def write_clean_panel(clean: DataFrame, path: str) -> None:
-    """Store the clean hourly panel partitioned by network and day."""
-    write_partitioned(clean, path, ["network", "day"])
+    """Store the clean hourly panel partitioned by day, one file per day.
+
+    Day partitions keep their number fixed by the calendar however many
+    networks report, and let a re-delivery rewrite only the days it touches.
+    """
+    write_partitioned(clean, path, ["day"])
 
 
 def read_clean_panel(spark: SparkSession, path: str) -> DataFrame:

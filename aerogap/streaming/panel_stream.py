@@ -5,15 +5,22 @@ drop state. Instead of in-memory streaming state, each micro-batch is merged
 into partitioned tables with an upsert:
 
 1. rows that cannot be cleaned go to ``quarantine/epoch=<id>``;
-2. the (network, day) partitions the batch touches are read back (dynamic
-   partition pruning keeps the scan to those partitions), unioned with the
-   batch, reduced to the latest arrival per station-hour, staged, and written
-   over exactly those partitions of ``panel``;
-3. station-day and network-day coverage of the touched partitions are
-   recomputed from the staged rows and overwrite their partitions of
+2. the day partitions the batch touches are read back (dynamic partition
+   pruning keeps the scan to those partitions), unioned with the batch,
+   reduced to the latest arrival per station-hour, staged, and written over
+   exactly those partitions of ``panel``;
+3. station-day and network-day coverage of the touched days are recomputed
+   from the staged rows, merged into the months they fall in (rows of other
+   days of those months are kept), and overwrite those month partitions of
    ``station_days`` and ``daily``; the revised days are logged under
    ``revisions/epoch=<id>``.
 
+The hourly panel is partitioned by day alone, each day written as one file:
+the number of partitions is fixed by the calendar, while partitioning by
+network and day would multiply it by the number of networks and leave a
+small file per network-day. The coverage tables are 24 times smaller still,
+so they are partitioned by month.
+
 Every step overwrites what it owns, so replaying a batch after a failure
 gives the same tables; the query's checkpoint records which files were
 consumed, so a restart resumes without loss or double counting.
@@ -21,7 +28,7 @@ consumed, so a restart resumes without loss or double counting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -65,23 +72,48 @@ class PanelUpsert:
                  F.col("raw_value").alias("value"), "loaded_at", "reason")
          .write.mode("overwrite").parquet(f"{self.out}/quarantine/epoch={epoch_id}"))
         good = rows.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
-        touched = good.select("network", "day").distinct()
+        touched = good.select("day").distinct()
         existing = read_table(spark, f"{self.out}/panel", PANEL_SCHEMA)
         if existing is not None:
-            good = good.unionByName(existing.join(touched, ["network", "day"], "left_semi")
+            good = good.unionByName(existing.join(touched, ["day"], "left_semi")
                                     .select(*CLEAN_COLUMNS))
         merged = latest_arrival(good, ["network", "station", "series", "day"])
         # Staged first: the panel partitions are read above and overwritten below.
         merged.write.mode("overwrite").parquet(f"{self.out}/_staging")
         staged = spark.read.parquet(f"{self.out}/_staging")
-        store.write_partitioned(staged, f"{self.out}/panel", ["network", "day"])
+        store.write_partitioned(staged, f"{self.out}/panel", ["day"])
         station_days = pn.station_daily_coverage(staged)
-        store.write_partitioned(station_days, f"{self.out}/station_days", ["network", "day"])
+        self._merge_months(spark, "station_days", station_days)
         daily = pn.daily_coverage(staged, station_days)
-        store.write_partitioned(daily, f"{self.out}/daily", ["network", "day"], cluster=False)
+        self._merge_months(spark, "daily", daily)
         (daily.withColumn("epoch", F.lit(epoch_id))
          .write.mode("overwrite").parquet(f"{self.out}/revisions/epoch={epoch_id}"))
 
+    def _merge_months(self, spark: SparkSession, name: str, fresh: DataFrame) -> None:
+        """Overwrite the month partitions of ``name`` that ``fresh`` touches.
+
+        ``fresh`` holds the complete rows of some days. Existing rows of the
+        same months on other days are carried over, existing rows of those
+        days are replaced. The merged months are staged first because they
+        are read from the partitions that are overwritten.
+        """
+        path = f"{self.out}/{name}"
+        fresh = fresh.withColumn("month", month_of(F.col("day")))
+        existing = read_table(spark, path)
+        if existing is not None:
+            months = fresh.select("month").distinct()
+            kept = (existing.withColumn("month", F.col("month").cast("string"))
+                    .join(months, "month", "left_semi")
+                    .join(fresh.select("day").distinct(), "day", "left_anti"))
+            fresh = fresh.unionByName(kept.select(*fresh.columns))
+        fresh.write.mode("overwrite").parquet(f"{self.out}/_staging_{name}")
+        store.write_partitioned(spark.read.parquet(f"{self.out}/_staging_{name}"), path, ["month"])
+
+
+def month_of(day: Column) -> Column:
+    """Partition label of a day's month, ``yyyy-MM``."""
+    return F.date_format(day, "yyyy-MM")
+
 
 def readings_stream(spark: SparkSession, folder: str, pattern: str = "readings*.parquet",
                     files_per_batch: int | None = None) -> DataFrame:
