@@ -15,11 +15,13 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
                       cluster: bool = True) -> None:
     """Overwrite only the partitions present in ``df``.
 
-    With ``cluster`` the rows are first hash-partitioned on the partition
-    columns, so each output partition is written by one task as one file
-    instead of one small file per upstream task.
+    With ``cluster`` the rows are first rebalanced on the partition columns:
+    each output partition is written by one task as one file instead of one
+    small file per upstream task, while adaptive execution still splits a
+    partition that is too large for one task (a day of a very large feed, a
+    network holding a third of the rows) and merges small ones.
     """
-    out = df.repartition(*partition_by) if cluster else df
+    out = df.hint("rebalance", *partition_by) if cluster else df
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
