@@ -113,10 +113,10 @@ def holdout_station(spark: SparkSession, root: str, series: str = "pm25", n: int
 
 
 def build_all(spark: SparkSession, root: str, out: str, n: int = ho.DEFAULT_N,
-              seed: int = ho.DEFAULT_SEED) -> None:
-    """Cut every grid scenario for every network and store both halves by scenario."""
+              seed: int = ho.DEFAULT_SEED, scenarios: list[str] | None = None) -> None:
+    """Cut every grid scenario (or the named ones) for every network; store both halves by scenario."""
     cov = coverage(spark, root)
-    designs = grid_designs(spark, root, n=n, seed=seed)
+    designs = grid_designs(spark, root, scenarios, n=n, seed=seed)
     truth = _truth_columns(cut(cov, designs))
     # The grid has one row per scenario of a fixed series table (14 for four series).
     scenarios = [r.scenario for r in designs.select("scenario").collect()]
