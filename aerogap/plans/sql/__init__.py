@@ -2,7 +2,9 @@
 
 Each file is named for the job it states. ``{{clean}}`` in a file stands for
 the common table expression of the clean hourly panel (``clean_readings.sql``),
-and ``{{kept_draws}}`` for the kept posterior draws (``kept_draws.sql``).
+``{{kept_draws}}`` for the kept posterior draws (``kept_draws.sql``) and
+``{{fit_frame}}`` for imported fits' median parameters applied to the daily
+frame (``fit_frame.sql``).
 The statements read views named after the input tables.
 """
 
@@ -10,7 +12,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_FRAGMENTS = ["clean_readings", "kept_draws", "fit_params", "daily_frame"]
+_FRAGMENTS = ["clean_readings", "kept_draws", "daily_frame", "fit_frame"]
 
 
 def _read(name: str) -> str:
@@ -25,7 +27,7 @@ def available() -> list[str]:
 def reference_sql(name: str) -> str:
     text = _read(name)
     for fragment, tag in [("clean_readings", "{{clean}}"), ("kept_draws", "{{kept_draws}}"),
-                          ("fit_params", "{{fit_params}}"), ("daily_frame", "{{daily_frame}}")]:
+                          ("daily_frame", "{{daily_frame}}"), ("fit_frame", "{{fit_frame}}")]:
         if tag in text:
             text = text.replace(tag, _read(fragment).strip())
     return text
