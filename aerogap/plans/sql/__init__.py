@@ -4,7 +4,8 @@ Each file is named for the job it states. ``{{clean}}`` in a file stands for
 the common table expression of the clean hourly panel (``clean_readings.sql``),
 ``{{kept_draws}}`` for the kept posterior draws (``kept_draws.sql``) and
 ``{{fit_frame}}`` for imported fits' median parameters applied to the daily
-frame (``fit_frame.sql``).
+frame (``fit_frame.sql``) and ``{{fit_sigma}}`` for their daily latent
+covariance (``fit_sigma.sql``).
 The statements read views named after the input tables.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_FRAGMENTS = ["clean_readings", "kept_draws", "daily_frame", "fit_frame"]
+_FRAGMENTS = ["clean_readings", "kept_draws", "daily_frame", "fit_frame", "fit_sigma"]
 
 
 def _read(name: str) -> str:
@@ -27,7 +28,8 @@ def available() -> list[str]:
 def reference_sql(name: str) -> str:
     text = _read(name)
     for fragment, tag in [("clean_readings", "{{clean}}"), ("kept_draws", "{{kept_draws}}"),
-                          ("daily_frame", "{{daily_frame}}"), ("fit_frame", "{{fit_frame}}")]:
+                          ("daily_frame", "{{daily_frame}}"), ("fit_frame", "{{fit_frame}}"),
+                          ("fit_sigma", "{{fit_sigma}}")]:
         if tag in text:
             text = text.replace(tag, _read(fragment).strip())
     return text
