@@ -227,7 +227,7 @@ def daily_model_job(spark: SparkSession, root: str, scenarios: list[str] | None
     scenarios = scenarios if scenarios is not None else ["no2o3missing"]
     out = write_to or job_dir(spark, "daily_model_job")
     ho_plans.build_all(spark, root, f"{out}/splits", scenarios=scenarios)
-    train = (store.read_split(spark, f"{out}/splits", scenarios)
+    train = (ho_plans.stored_training(spark, f"{out}/splits", scenarios)
              .withColumn("day", F.to_date("ts")))
     frame = _frame(spark, root, train, MODEL_KEYS)
     params = dm.fit_daily_model(frame, MODEL_KEYS, series_codes(spark, root))

@@ -63,10 +63,29 @@ def cut(cov: Coverage, designs: DataFrame) -> DataFrame:
 
 def training(cov: Coverage, truth: DataFrame, scenarios: list[str]) -> DataFrame:
     """Training rows of the named scenarios: clean readings minus their hidden keys."""
-    tagged = ho.tag_with_scenarios(cov.clean, scenarios)
+    return _training_from(cov.clean, truth, scenarios)
+
+
+def _training_from(rows: DataFrame, truth: DataFrame, scenarios: list[str]) -> DataFrame:
+    tagged = ho.tag_with_scenarios(rows, scenarios)
     return ho.training_columns(ho.mask(tagged, truth, ["scenario"]))
 
 
+def split_rows(cov: Coverage) -> DataFrame:
+    """The clean rows a holdout run stores once and every scenario is cut from."""
+    return cov.clean.select("network", "station", "series", "ts", "day", "value")
+
+
+def stored_training(spark: SparkSession, path: str, scenarios: list[str]) -> DataFrame:
+    """Training rows of the chosen scenarios of a stored holdout run.
+
+    The stored rows minus each scenario's hidden keys; only the chosen
+    scenarios' truth partitions are read.
+    """
+    truth = store.read_split(spark, path, scenarios, "truth")
+    return _training_from(store.read_split_rows(spark, path), truth, scenarios)
+
+
 def _truth_columns(df: DataFrame) -> DataFrame:
     return df.select(*ho.TRUTH_COLUMNS)
 
@@ -89,7 +108,7 @@ def _holdout(spark: SparkSession, root: str, scenario: str, n: int, seed: int,
     cov = coverage(spark, root)
     truth = _truth_columns(cut(cov, grid_designs(spark, root, [scenario], n, seed)))
     out = write_to or job_dir(spark, "holdouts")
-    store.write_splits(training(cov, truth, [scenario]), truth, out)
+    store.write_splits(split_rows(cov), truth, out)
     return store.read_split(spark, out, [scenario], "truth").select(*ho.TRUTH_COLUMNS)
 
 
@@ -114,13 +133,12 @@ def holdout_station(spark: SparkSession, root: str, series: str = "pm25", n: int
 
 def build_all(spark: SparkSession, root: str, out: str, n: int = ho.DEFAULT_N,
               seed: int = ho.DEFAULT_SEED, scenarios: list[str] | None = None) -> None:
-    """Cut every grid scenario (or the named ones) for every network; store both halves by scenario."""
+    """Cut every grid scenario (or the named ones) for every network and store the run:
+    the clean rows once and each scenario's hidden truth."""
     cov = coverage(spark, root)
     designs = grid_designs(spark, root, scenarios, n=n, seed=seed)
     truth = _truth_columns(cut(cov, designs))
-    # The grid has one row per scenario of a fixed series table (14 for four series).
-    scenarios = [r.scenario for r in designs.select("scenario").collect()]
-    store.write_splits(training(cov, truth, scenarios), truth, out)
+    store.write_splits(split_rows(cov), truth, out)
 
 
 def holdout_all(spark: SparkSession, root: str, write_to: str | None = None) -> DataFrame:
@@ -154,7 +172,7 @@ def load_training_split(spark: SparkSession, root: str,
     if store_path is None:
         store_path = job_dir(spark, "holdouts")
         build_all(spark, root, store_path)
-    return store.read_split(spark, store_path, scenarios).select(
+    return stored_training(spark, store_path, scenarios).select(
         "scenario", "network", "station", "series", "ts", "value")
 
 

@@ -1,4 +1,4 @@
-"""Partitioned Parquet stores for the clean panel, holdout splits and fitted parameters.
+"""Parquet stores for the clean panel, holdout runs and fitted parameters.
 
 Every write uses dynamic partition overwrite: a rerun replaces exactly the
 partitions it writes (a day, a scenario) and leaves the rest alone,
@@ -40,14 +40,25 @@ def read_clean_panel(spark: SparkSession, path: str) -> DataFrame:
         "network", "station", "series", "ts", "day", "value", "reading_id", "loaded_at")
 
 
-def write_splits(train: DataFrame, truth: DataFrame, path: str) -> None:
-    """Store both halves of each scenario under ``path/train`` and ``path/truth``, by scenario."""
-    write_partitioned(train, f"{path}/train", ["scenario"])
+def write_splits(rows: DataFrame, truth: DataFrame, path: str) -> None:
+    """Store a holdout run: the rows every scenario is cut from, once, and each scenario's truth.
+
+    ``path/rows`` holds the clean rows a single time; ``path/truth`` holds the
+    hidden keys and values partitioned by scenario. A scenario's training rows
+    are the stored rows minus its hidden keys and are derived when read, so
+    the store holds the panel once however many scenarios it serves.
+    """
+    rows.write.mode("overwrite").parquet(f"{path}/rows")
     write_partitioned(truth, f"{path}/truth", ["scenario"], cluster=False)
 
 
+def read_split_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The clean rows a holdout run was cut from."""
+    return spark.read.parquet(f"{path}/rows")
+
+
 def read_split(spark: SparkSession, path: str, scenarios: list[str],
-               part: str = "train") -> DataFrame:
+               part: str = "truth") -> DataFrame:
     """Rows of the chosen scenarios only; the scenario filter prunes partitions at the scan."""
     df = spark.read.parquet(f"{path}/{part}")
     return df.where(F.col("scenario").isin(list(scenarios)))
