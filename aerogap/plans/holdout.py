@@ -179,9 +179,11 @@ def load_training_split(spark: SparkSession, root: str,
 def serve_requests(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Serve the latest valid request per network and scenario; returns truth rows.
 
-    Writes ``out/train`` and ``out/truth`` partitioned by request, and
-    ``out/report`` with one status row per latest request: ``rejected``
-    (with the reason), ``short`` (fewer days than asked) or ``served``.
+    Writes the clean rows once to ``out/rows``, ``out/truth`` partitioned by
+    request, and ``out/report`` with one status row per latest request:
+    ``rejected`` (with the reason), ``short`` (fewer days than asked) or
+    ``served``. A served request's training rows are derived on read
+    (``served_training``).
     """
     cov = coverage(spark, root)
     latest = ho.latest_requests(tables.holdout_requests(spark, root))
@@ -195,10 +197,7 @@ def serve_requests(spark: SparkSession, root: str, out: str) -> DataFrame:
                            per_network=True)
              .select("request_id", "network", "scenario", "series", "station", "day",
                      "n_obs", "truth"))
-    tagged = cov.clean.join(designs.select("network", "request_id", "scenario"), "network")
-    train = ho.mask(tagged, truth, keys).select("request_id", "scenario", "network", "station",
-                                                "series", "ts", "value")
-    store.write_partitioned(train, f"{out}/train", ["request_id"])
+    split_rows(cov).write.mode("overwrite").parquet(f"{out}/rows")
     store.write_partitioned(truth, f"{out}/truth", ["request_id"], cluster=False)
     given = units.groupBy("request_id").agg(F.count("*").alias("days_given"))
     report = (checked.join(given, "request_id", "left")
@@ -213,6 +212,18 @@ def serve_requests(spark: SparkSession, root: str, out: str) -> DataFrame:
         "station", "day", "n_obs", "truth")
 
 
+def served_training(spark: SparkSession, out: str) -> DataFrame:
+    """Training rows of every served request stored under ``out``: its network's rows minus its hidden keys."""
+    keys = ["request_id", "scenario"]
+    served = (spark.read.parquet(f"{out}/report").where(F.col("status") != "rejected")
+              .select("network", "request_id", "scenario"))
+    truth = (spark.read.parquet(f"{out}/truth")
+             .withColumn("request_id", F.col("request_id").cast("bigint")))
+    tagged = spark.read.parquet(f"{out}/rows").join(served, "network")
+    return ho.mask(tagged, truth, keys).select("request_id", "scenario", "network", "station",
+                                               "series", "ts", "value")
+
+
 def holdout_from_requests(spark: SparkSession, root: str,
                           write_to: str | None = None) -> DataFrame:
     return serve_requests(spark, root, write_to or job_dir(spark, "requests"))
