@@ -44,7 +44,8 @@ def build_session(master: str | None = None, app_name: str = "aerogap",
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.sparkContext.master
+    return master.startswith("local") and not master.startswith("local-cluster")
 
 
 def shared_dir(spark: SparkSession) -> str:
