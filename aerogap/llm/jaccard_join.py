@@ -30,8 +30,8 @@ from aerogap.llm.storage import stored
 from aerogap.llm.text import shingles, slices
 
 VALUES, BAND, BANDS, STEP = 128, 5, 25, 16
-BLOCK = 512
-PAIRS = 1 << 19
+BLOCK = 256
+PAIRS = 1 << 17
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, VALUES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 

@@ -81,10 +81,12 @@ class SuffixAutomaton:
                 link[new] = q
             last = new
         width = len(signs) + 1
-        root = np.zeros(width, np.int32)
+        following.append({})  # after a sign that the sample lacks: the next one begins a phrase
+        root = np.full(width, (len(following) - 1) * width * 2, np.int32)
         for c, state in following[0].items():
             root[c] = state * width * 2
         table = np.tile(root + 1, (len(following), 1))
+        table[0] = root
         for state, edges in enumerate(following):
             table[state, list(edges)] = [x * width * 2 for x in edges.values()]
         self.table = table.ravel().astype(np.int32)

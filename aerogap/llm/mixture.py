@@ -58,20 +58,20 @@ def tilts(counted: DataFrame, wanted: DataFrame) -> DataFrame:
     Newton steps on the logarithm of the total, kept between bounds that close
     in on the solution; a step outside them is replaced by their middle.
     """
-    ratio = F.col("target") / F.col("source_size")
+    ratio = F.try_divide("target", "source_size")
     bound = F.when(ratio >= 1, math.log(MOST_COPIES)).otherwise(F.log(ratio)) / F.col("least_size")
     now = stored(wanted.withColumns({
         "low": F.coalesce(F.least(bound, F.lit(0.0)), F.lit(0.0)), "high": F.coalesce(F.greatest(bound, F.lit(0.0)), F.lit(0.0)),
-        "tilt": F.coalesce(F.when(ratio >= MOST_COPIES, bound).otherwise(F.log(ratio) * F.col("source_size")
-                           / F.col("squares")), F.lit(0.0))}), "mix-tilts")
+        "tilt": F.coalesce(F.when(ratio >= MOST_COPIES, bound).otherwise(F.try_divide(
+            F.log(ratio) * F.col("source_size"), "squares")), F.lit(0.0))}), "mix-tilts")
     columns, size = now.columns, F.col("size").cast("double")
     for _ in range(STEPS):
         free = size * F.col("tilt") < math.log(MOST_COPIES)
         sums = (counted.join(now, F.col("source").eqNullSafe(F.col("of"))).groupBy(*columns).agg(
             F.sum(F.col("n") * size * rate(size)).alias("total"),
             F.sum(F.when(free, F.col("n") * size * size * rate(size))).alias("slope")))
-        far = F.log(F.col("total") / F.col("target"))
-        step = F.col("tilt") - far * F.col("total") / F.col("slope")
+        far = F.log(F.try_divide("total", "target"))
+        step = F.col("tilt") - F.try_divide(far * F.col("total"), "slope")
         low = F.when(far < 0, F.col("tilt")).otherwise(F.col("low"))
         high = F.when(far > 0, F.col("tilt")).otherwise(F.col("high"))
         done = F.coalesce(F.abs(far) < 1e-9, F.lit(True))
