@@ -73,13 +73,13 @@ class PieceEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.hashes, self.row = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # in the order of the hashes
         self.ids, self.n_ids = np.zeros(1 << 16, np.int32), 0
-        self.begin, self.length = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
+        self.begin, self.length = np.zeros(1 << 14, np.int32), np.zeros(1 << 14, np.int32)
 
-    def remember(self, hashes: list[int], pieces: list[str]) -> None:
+    def remember(self, hashes: np.ndarray, pieces: list[str]) -> None:
         ids, lengths = self.encode_pieces(pieces)
-        n, total = len(self.known), self.n_ids + len(ids)
+        n, total = len(self.row), self.n_ids + len(ids)
         if total > len(self.ids):
             self.ids = np.resize(self.ids, 2 * total)
         if n + len(pieces) > len(self.begin):
@@ -88,7 +88,10 @@ class PieceEncoder:
         self.ids[self.n_ids:total] = ids
         self.length[n:n + len(pieces)] = lengths
         self.begin[n:n + len(pieces)] = self.n_ids + np.cumsum(lengths) - lengths
-        self.known.update(zip(hashes, range(n, n + len(pieces)), strict=True))
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.hashes = np.insert(self.hashes, at, hashes[order])
+        self.row = np.insert(self.row, at, n + order)
         self.n_ids = total
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +122,7 @@ class PieceEncoder:
         starts = np.flatnonzero(start)
         codes, different = pd.factorize(run_hashes(points.astype(np.uint64) + np.uint64(1), starts))
         rows = self._rows(text, starts, codes, different)[codes]
-        lengths = self.length[rows]
+        lengths = self.length[rows].astype(np.int64)
         ends = np.cumsum(lengths)
         ids = self.ids[np.repeat(self.begin[rows] - ends + lengths, lengths) + np.arange(ends[-1])]
         ends = np.concatenate([[0], ends])
@@ -144,14 +147,16 @@ class PieceEncoder:
         """The remembered row of each different piece; new ones are encoded."""
         if self.n_ids > REMEMBERED_IDS:
             self.forget()
-        hashes = different.tolist()
-        rows = np.array([self.known.get(h, -1) for h in hashes])
+        rows = np.full(len(different), -1)
+        if len(self.hashes):
+            at = np.minimum(np.searchsorted(self.hashes, different), len(self.hashes) - 1)
+            rows = np.where(self.hashes[at] == different, self.row[at], -1)
         new = np.flatnonzero(rows < 0)
         if len(new):
-            first = np.empty(len(hashes), np.int64)
+            first = np.empty(len(different), np.int64)
             first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
             ends = np.append(starts[1:], len(text))
             spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
-            rows[new] = np.arange(len(self.known), len(self.known) + len(new))
-            self.remember([hashes[i] for i in new.tolist()], [text[a:b] for a, b in spans])
+            rows[new] = np.arange(len(self.row), len(self.row) + len(new))
+            self.remember(different[new], [text[a:b] for a, b in spans])
         return rows

@@ -103,7 +103,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 def _checksums(lists: pa.Array) -> pa.Array:
     at = lists.offsets.to_numpy()
-    raw = memoryview(lists.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes())
+    raw = memoryview(lists.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False)).cast("B")
     return pa.array([zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)],
                     pa.int64())
 
