@@ -23,6 +23,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from aerogap.llm.pretokens import PieceEncoder
+from aerogap.llm.text import slices
 
 NONE = np.iinfo(np.int64).max
 CELLS = 1 << 21
@@ -189,6 +190,23 @@ def decode(ids: Column | str, tokenizer: Broadcast) -> Column:
     return text(ids)
 
 
+def round_trip(text: Column | str, tokenizer: Broadcast) -> Column:
+    """A struct of the packed ``ids`` of a text column and the ``text`` decoded from them."""
+    @F.arrow_udf("ids binary, text string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        trees, encoder = _shared(tokenizer)
+        for texts in batches:
+            coded, decoded = [pa.array([], pa.binary())], [pa.array([], pa.string())]
+            for some in slices(texts):
+                ids, at = encoder.encode(some)
+                coded.append(packed(ids, at).cast(pa.binary()))
+                decoded.append(pa.array([trees.decode(ids[a:b]).decode(errors="replace")
+                                         for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)], pa.string()))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(coded), pa.concat_arrays(decoded)], ["ids", "text"])
+
+    return both(text)
+
+
 def n_ids(ids: Column | str) -> Column:
     """The number of ids in a packed column."""
     return (F.octet_length(ids) / 4).cast("long")

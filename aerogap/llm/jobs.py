@@ -69,10 +69,9 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
-    tokenizer = bpe.read_tokenizer(spark)
-    rows = documents(spark, root).select("doc_id", bpe.encode("text", tokenizer).alias("ids"))
-    return rows.select("doc_id", bpe.n_ids("ids").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(bpe.decode("ids", tokenizer).cast("binary"), 256).alias("decoded_sha256"))
+    rows = documents(spark, root).select("doc_id", bpe.round_trip("text", bpe.read_tokenizer(spark)).alias("p"))
+    return rows.select("doc_id", bpe.n_ids("p.ids").alias("n_tokens"), F.sha2("p.ids", 256).alias("ids_sha256"),
+                       F.sha2(F.col("p.text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from aerogap.llm.text import run_hashes, slices, utf8
 BLANK, LETTER, NUMBER, OTHER = 0, 1, 2, 3
 # English endings that the split pattern cuts off after an apostrophe.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
-REMEMBERED_IDS = 1 << 23
+REMEMBERED_IDS = 1 << 22
 
 
 @lru_cache(maxsize=1)

@@ -52,6 +52,7 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
         end = min(max(end, start + 1), len(texts))
         yield texts.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()  # else a worker keeps what its largest batch took
 
 
 def run_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -46,11 +46,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add packed token ids and their number; texts that don't decode to themselves would show in ``exact``."""
-    tokenizer = bpe.read_tokenizer(spark)
-    coded = docs.withColumn("ids", bpe.encode("text", tokenizer))
-    exact = bpe.decode("ids", tokenizer) == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", "lang", "source", "ids", bpe.n_ids("ids").alias("n_tokens"), exact.alias("exact"))
+    """Packed token ids and their number; ``exact`` tells whether they decode to the text itself."""
+    coded = docs.withColumn("p", bpe.round_trip("text", bpe.read_tokenizer(spark)))
+    return coded.select("doc_id", "lang", "source", F.col("p.ids").alias("ids"), bpe.n_ids("p.ids").alias("n_tokens"),
+                        (F.col("p.text") == F.coalesce("text", F.lit(""))).alias("exact"))
 
 
 STAGES = [

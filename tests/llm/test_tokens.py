@@ -25,7 +25,10 @@ def _expected(library, text):
 def test_bpe_matches_library_and_decodes(spark, library):
     texts = [*ODD, *(prose(x, 300, k) for x in ("en", "fr") for k in range(5))]
     tokenizer = bpe.read_tokenizer(spark)
-    rows = table(spark, list(enumerate(texts))).select("doc_id", bpe.encode("text", tokenizer).alias("ids"))
+    df = table(spark, list(enumerate(texts)))
+    rows = df.select("doc_id", bpe.encode("text", tokenizer).alias("ids"))
+    both = df.select("doc_id", bpe.round_trip("text", tokenizer).alias("p")).select("doc_id", "p.*")
+    assert set(both.collect()) == set(rows.select("*", bpe.decode("ids", tokenizer).alias("text")).collect())
     got = {r[0]: r for r in rows.select("doc_id", "ids", bpe.n_ids("ids"), bpe.decode("ids", tokenizer)).collect()}
     for i, text in enumerate(texts):
         ids = _expected(library, text)
