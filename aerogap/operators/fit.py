@@ -188,28 +188,35 @@ def seasonal_loadings(innov: DataFrame, group: list[str], names: list[str]) -> D
     cols = [f"_e{k}" for k in range(p)]
 
     def estimate(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = {g: pdf[g].iloc[0] for g in group}
         pdf = pdf.dropna(subset=cols)
         rows = []
-        if len(pdf) > 5 * p * (len(HARMONICS) + 1):
+        # Below five days per coefficient the seasonal terms are drawn towards zero.
+        short = len(pdf) <= 5 * p * (len(HARMONICS) + 1)
+        status = "no joint days" if len(pdf) < 2 else "short" if short else "fitted"
+
+        def solve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            prior = np.eye(x.shape[1]) * float(short)
+            return np.linalg.lstsq(np.vstack([x, prior]), np.append(y, np.zeros(len(prior))), rcond=None)[0]
+
+        if len(pdf) >= 2:
             e = pdf[cols].to_numpy(float)
             f = np.column_stack([np.ones(len(pdf)), pdf[HARMONICS].to_numpy(float)])
-            chol = np.linalg.cholesky(np.cov(e[:, :-1], rowvar=False) + 1e-12 * np.eye(p - 1))
+            chol = np.linalg.cholesky(np.cov(e[:, :-1], rowvar=False) + (1e-3 if short else 1e-12) * np.eye(p - 1))
             z = np.linalg.solve(chol, e[:, :-1].T).T
             x = np.column_stack([z[:, j:j + 1] * f for j in range(p - 1)])
-            coef = np.linalg.lstsq(x, e[:, -1], rcond=None)[0]
+            coef = solve(x, e[:, -1])
             scale = np.sqrt(np.pi / 2) * np.abs(e[:, -1] - x @ coef)
-            own = np.linalg.lstsq(f, scale, rcond=None)[0]
+            own = solve(f, scale)
             blocks = [coef[j * f.shape[1]:(j + 1) * f.shape[1]] for j in range(p - 1)] + [own]
             for j, block in enumerate(blocks, start=1):
                 rows.append(("miu_cov", f"{j}", float(block[0])))
                 for k in range(1, f.shape[1]):
                     rows.append(("betas_cov", f"{j},{k}", float(block[k])))
-        out = pd.DataFrame(rows, columns=["param", "idx", "estimate"])
-        for g in group:
-            out[g] = pdf[g].iloc[0] if len(pdf) else None
-        out["n"] = len(pdf)
-        return out[[*group, "param", "idx", "estimate", "n"]]
+        out = pd.DataFrame(rows or [(None, None, None)], columns=["param", "idx", "estimate"]).assign(
+            **first, n=len(pdf), status=status)
+        return out[[*group, "param", "idx", "estimate", "n", "status"]]
 
     schema = ", ".join([*[f"{g} string" for g in group], "param string", "idx string",
-                        "estimate double", "n long"])
+                        "estimate double", "n long", "status string"])
     return wide.groupBy(*group).applyInPandas(estimate, schema)

@@ -113,6 +113,27 @@ def kalman_smooth(obs: np.ndarray, noise: np.ndarray, phi: np.ndarray, sigma: np
     return xs, variances, samples
 
 
+def smooth_present(obs: np.ndarray, noise: np.ndarray, phi: np.ndarray, sigma: np.ndarray, v0: np.ndarray,
+                   draws: int = 0, rng: np.random.Generator | None = None):
+    """``kalman_smooth`` over the series that have parameters; the others' results are NaN.
+
+    A series without training days has none, and must not touch the rest.
+    """
+    spread = np.einsum("tii->ti", sigma)
+    present = np.isfinite(phi) & np.isfinite(spread).all(0) & np.isfinite(np.diag(v0)) & np.isfinite(noise).all(0)
+    if present.all():
+        return kalman_smooth(obs, noise, phi, sigma, v0, draws, rng)
+    means, variances = np.full(obs.shape, np.nan), np.full(obs.shape, np.nan)
+    samples = np.full((draws, *obs.shape), np.nan) if draws else None
+    if present.any():
+        at = np.flatnonzero(present)
+        part = kalman_smooth(obs[:, at], noise[:, at], phi[at], sigma[:, at[:, None], at], v0[np.ix_(at, at)], draws, rng)
+        means[:, at], variances[:, at] = part[:2]
+        if draws:
+            samples[:, :, at] = part[2]
+    return means, variances, samples
+
+
 def _psd_root(cov: np.ndarray) -> np.ndarray:
     """R with R R' equal to ``cov`` after negative eigenvalues (rounding) are set to zero."""
     cov = 0.5 * (cov + cov.T)
@@ -163,7 +184,7 @@ def smooth(inputs: DataFrame, keys: list[str], codes: list[tuple[str, int]]) ->
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf, obs, noise, phi, sigma, v0, mean_eps, var_eps = _arrays(pdf, p)
-        means, variances, _ = kalman_smooth(obs, noise, phi, sigma, v0)
+        means, variances, _ = smooth_present(obs, noise, phi, sigma, v0)
         frames = []
         for k in range(p):
             part = pdf[keys + ["day"]].copy()
@@ -196,7 +217,7 @@ def joint_draws(inputs: DataFrame, keys: list[str], codes: list[tuple[str, int]]
         pdf, obs, noise, phi, sigma, v0, mean_eps, var_eps = _arrays(pdf, p)
         key_text = "|".join(str(pdf[k].iloc[0]) for k in keys)
         rng = np.random.default_rng([seed, *key_text.encode()])
-        _, _, samples = kalman_smooth(obs, noise, phi, sigma, v0, draws=m, rng=rng)
+        _, _, samples = smooth_present(obs, noise, phi, sigma, v0, draws=m, rng=rng)
         frames = []
         for k in range(p):
             gap = np.isnan(obs[:, k])

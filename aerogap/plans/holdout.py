@@ -63,27 +63,15 @@ def cut(cov: Coverage, designs: DataFrame) -> DataFrame:
 
 def training(cov: Coverage, truth: DataFrame, scenarios: list[str]) -> DataFrame:
     """Training rows of the named scenarios: clean readings minus their hidden keys."""
-    return _training_from(cov.clean, truth, scenarios)
-
-
-def _training_from(rows: DataFrame, truth: DataFrame, scenarios: list[str]) -> DataFrame:
-    tagged = ho.tag_with_scenarios(rows, scenarios)
-    return ho.training_columns(ho.mask(tagged, truth, ["scenario"]))
-
-
-def split_rows(cov: Coverage) -> DataFrame:
-    """The clean rows a holdout run stores once and every scenario is cut from."""
-    return cov.clean.select("network", "station", "series", "ts", "day", "value")
+    return ho.training_columns(ho.mask(ho.tag_with_scenarios(cov.clean, scenarios), truth, ["scenario"]))
 
 
 def stored_training(spark: SparkSession, path: str, scenarios: list[str]) -> DataFrame:
     """Training rows of the chosen scenarios of a stored holdout run.
 
-    The stored rows minus each scenario's hidden keys; only the chosen
-    scenarios' truth partitions are read.
+    Only their partitions are read; a scenario that the store lacks has no rows.
     """
-    truth = store.read_split(spark, path, scenarios, "truth")
-    return _training_from(store.read_split_rows(spark, path), truth, scenarios)
+    return ho.training_columns(store.read_split(spark, path, scenarios, "training"))
 
 
 def _truth_columns(df: DataFrame) -> DataFrame:
@@ -108,7 +96,7 @@ def _holdout(spark: SparkSession, root: str, scenario: str, n: int, seed: int,
     cov = coverage(spark, root)
     truth = _truth_columns(cut(cov, grid_designs(spark, root, [scenario], n, seed)))
     out = write_to or job_dir(spark, "holdouts")
-    store.write_splits(split_rows(cov), truth, out)
+    store.write_splits(training(cov, truth, [scenario]), truth, out)
     return store.read_split(spark, out, [scenario], "truth").select(*ho.TRUTH_COLUMNS)
 
 
@@ -134,11 +122,12 @@ def holdout_station(spark: SparkSession, root: str, series: str = "pm25", n: int
 def build_all(spark: SparkSession, root: str, out: str, n: int = ho.DEFAULT_N,
               seed: int = ho.DEFAULT_SEED, scenarios: list[str] | None = None) -> None:
     """Cut every grid scenario (or the named ones) for every network and store the run:
-    the clean rows once and each scenario's hidden truth."""
+    each scenario's training rows and hidden truth."""
     cov = coverage(spark, root)
     designs = grid_designs(spark, root, scenarios, n=n, seed=seed)
     truth = _truth_columns(cut(cov, designs))
-    store.write_splits(split_rows(cov), truth, out)
+    names = sorted(r["scenario"] for r in designs.select("scenario").distinct().collect())
+    store.write_splits(training(cov, truth, names), truth, out)
 
 
 def holdout_all(spark: SparkSession, root: str, write_to: str | None = None) -> DataFrame:
@@ -179,11 +168,9 @@ def load_training_split(spark: SparkSession, root: str,
 def serve_requests(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Serve the latest valid request per network and scenario; returns truth rows.
 
-    Writes the clean rows once to ``out/rows``, ``out/truth`` partitioned by
-    request, and ``out/report`` with one status row per latest request:
+    Writes ``out/training`` and ``out/truth`` partitioned by request, and ``out/report`` with one status row per latest request:
     ``rejected`` (with the reason), ``short`` (fewer days than asked) or
-    ``served``. A served request's training rows are derived on read
-    (``served_training``).
+    ``served``.
     """
     cov = coverage(spark, root)
     latest = ho.latest_requests(tables.holdout_requests(spark, root))
@@ -197,8 +184,10 @@ def serve_requests(spark: SparkSession, root: str, out: str) -> DataFrame:
                            per_network=True)
              .select("request_id", "network", "scenario", "series", "station", "day",
                      "n_obs", "truth"))
-    split_rows(cov).write.mode("overwrite").parquet(f"{out}/rows")
-    store.write_partitioned(truth, f"{out}/truth", ["request_id"], cluster=False)
+    truth = cut_lineage(truth)
+    asked = cov.clean.join(designs.select("network", "request_id", "scenario"), "network")
+    store.write_splits(ho.mask(asked, truth, keys).select(
+        "request_id", "scenario", "network", "station", "series", "ts", "value"), truth, out, "request_id")
     given = units.groupBy("request_id").agg(F.count("*").alias("days_given"))
     report = (checked.join(given, "request_id", "left")
               .select("request_id", "network", "scenario", "level", "n_days", "seed",
@@ -214,14 +203,9 @@ def serve_requests(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 def served_training(spark: SparkSession, out: str) -> DataFrame:
     """Training rows of every served request stored under ``out``: its network's rows minus its hidden keys."""
-    keys = ["request_id", "scenario"]
-    served = (spark.read.parquet(f"{out}/report").where(F.col("status") != "rejected")
-              .select("network", "request_id", "scenario"))
-    truth = (spark.read.parquet(f"{out}/truth")
-             .withColumn("request_id", F.col("request_id").cast("bigint")))
-    tagged = spark.read.parquet(f"{out}/rows").join(served, "network")
-    return ho.mask(tagged, truth, keys).select("request_id", "scenario", "network", "station",
-                                               "series", "ts", "value")
+    return spark.read.parquet(f"{out}/training").select(
+        F.col("request_id").cast("bigint").alias("request_id"), "scenario", "network", "station", "series",
+        "ts", "value")
 
 
 def holdout_from_requests(spark: SparkSession, root: str,

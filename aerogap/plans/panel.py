@@ -48,11 +48,9 @@ def readings_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def current_stations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Current station metadata, upserted into a table keyed by station."""
     out = out or job_dir(spark, "current_stations")
-    current = quality.current_stations(tables.stations(spark, root))
-    # Upsert: the stored table is keyed by station; a station's row is replaced
-    # whenever a newer version arrives, other stations are untouched.
-    store.write_partitioned(current.withColumn("bucket", F.abs(F.hash("station")) % 16),
-                            f"{out}/stations", ["bucket"])
+    current = quality.current_stations(tables.stations(spark, root)).withColumn(
+        "bucket", F.abs(F.hash("station")) % 16)
+    store.upsert(current, f"{out}/stations", "station", "updated_at", "bucket")
     return spark.read.parquet(f"{out}/stations").drop("bucket")
 
 

@@ -40,7 +40,7 @@ CLEAN_COLUMNS = ["network", "station", "series", "ts", "day", "value", "reading_
 
 # Exact layout of an hour label: four-digit year, two-digit month, day, hour,
 # minute and second, with hours 00-23 and minutes and seconds 00-59.
-HOUR_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+HOUR_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
 def read_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -7,9 +7,12 @@ which makes each job idempotent.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerogap.session import cut_lineage
+
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
                       cluster: bool = True) -> None:
@@ -26,13 +29,32 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
      .partitionBy(*partition_by).parquet(path))
 
 
+def upsert(rows: DataFrame, path: str, key: str, version: str, bucket: str) -> None:
+    """Merge ``rows`` into a stored table with one row per ``key``.
+
+    Of a delivered and a stored row the later ``version`` stays, the delivered
+    one if they are equal. Stored rows in the buckets that are written again
+    are kept; other buckets are neither read nor written.
+    """
+    try:
+        old = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    except AnalysisException as missing:  # the first delivery
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        write_partitioned(rows, path, [bucket])
+        return
+    both = rows.withColumn("_new", F.lit(True)).unionByName(
+        old.join(rows.select(bucket).distinct(), bucket, "left_semi").withColumn("_new", F.lit(False)))
+    latest = both.groupBy(key).agg(F.max_by(F.struct(*rows.columns), F.struct(version, "_new")).alias("r"))
+    write_partitioned(cut_lineage(latest.select("r.*")), path, [bucket])
+
+
 def write_clean_panel(clean: DataFrame, path: str) -> None:
-    """Store the clean hourly panel partitioned by day, one file per day.
+    """Store the clean hourly panel partitioned by network and day.
 
-    Day partitions keep their number fixed by the calendar however many
-    networks report, and let a re-delivery rewrite only the days it touches.
+    A later feed rewrites only the days of the networks that it delivers.
     """
-    write_partitioned(clean, path, ["day"])
+    write_partitioned(clean, path, ["network", "day"])
 
 
 def read_clean_panel(spark: SparkSession, path: str) -> DataFrame:
@@ -40,21 +62,14 @@ def read_clean_panel(spark: SparkSession, path: str) -> DataFrame:
         "network", "station", "series", "ts", "day", "value", "reading_id", "loaded_at")
 
 
-def write_splits(rows: DataFrame, truth: DataFrame, path: str) -> None:
-    """Store a holdout run: the rows every scenario is cut from, once, and each scenario's truth.
+def write_splits(training: DataFrame, truth: DataFrame, path: str, key: str = "scenario") -> None:
+    """Store the training rows and the hidden truth of a holdout run, each partitioned by ``key``.
 
-    ``path/rows`` holds the clean rows a single time; ``path/truth`` holds the
-    hidden keys and values partitioned by scenario. A scenario's training rows
-    are the stored rows minus its hidden keys and are derived when read, so
-    the store holds the panel once however many scenarios it serves.
+    A rerun replaces only the scenarios (or requests) that it writes, so the
+    training data of all others stays as it was.
     """
-    rows.write.mode("overwrite").parquet(f"{path}/rows")
-    write_partitioned(truth, f"{path}/truth", ["scenario"], cluster=False)
-
-
-def read_split_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The clean rows a holdout run was cut from."""
-    return spark.read.parquet(f"{path}/rows")
+    write_partitioned(training, f"{path}/training", [key])
+    write_partitioned(truth, f"{path}/truth", [key], cluster=False)
 
 
 def read_split(spark: SparkSession, path: str, scenarios: list[str],

@@ -37,3 +37,20 @@ def test_served_request_training_rows_round_trip(spark, data_dir):
     expected = ho.mask(tagged, truth, ["request_id", "scenario"]).select(
         "request_id", "scenario", "network", "station", "series", "ts", "value")
     assert_same(hp.served_training(spark, out).toPandas(), expected.toPandas())
+
+
+def test_a_rerun_leaves_other_scenarios_as_they_were(spark, data_dir):
+    root = f"{data_dir}/{SCALE}"
+    out = tempfile.mkdtemp(prefix="holdout-store-")
+    hp.build_all(spark, root, out, scenarios=["pm25missing", "o3missing"])
+    before = hp.stored_training(spark, out, ["o3missing"]).toPandas()
+    hp.build_all(spark, root, out, n=3, seed=5, scenarios=["pm25missing"])
+    assert_same(hp.stored_training(spark, out, ["o3missing"]).toPandas(), before)
+
+
+def test_scenarios_that_were_never_written_have_no_training_rows(spark, data_dir):
+    root = f"{data_dir}/{SCALE}"
+    out = tempfile.mkdtemp(prefix="holdout-store-")
+    hp.build_all(spark, root, out, scenarios=["pm25missing"])
+    for scenario in ("o3missing", "unknown"):
+        assert hp.load_training_split(spark, root, [scenario], out).count() == 0
