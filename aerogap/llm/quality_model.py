@@ -103,7 +103,7 @@ def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
     share = min(1.0, SAMPLE_ROWS / max(1, known.count()))
     sample = known.filter(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < share * (1 << 30))
     rows = (documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-            .join(F.broadcast(sample), "key").orderBy(F.xxhash64("key"), "key", "text", "label").coalesce(1))
+            .join(F.broadcast(sample), "key").orderBy(F.xxhash64("key", "text"), "label").coalesce(1))
     fitted = rows.select("text", "label").mapInArrow(_fitted, "weights binary").head()
     weights = fitted["weights"] if fitted else bytes(4 * (BUCKETS + 1))
     return documents.sparkSession.sparkContext.broadcast(weights)
