@@ -75,14 +75,6 @@ def day_range(spark: SparkSession, start: str = STUDY_START, end: str = STUDY_EN
         F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("day"))
 
 
-def covariance_design(spark: SparkSession, start: str = STUDY_START,
-                      end: str = STUDY_END) -> DataFrame:
-    """Harmonics for every calendar day, observed or not."""
-    days = day_range(spark, start, end)
-    return days.select("day", day_index(F.col("day"), start).alias("day_index"),
-                       *[c.alias(n) for n, c in harmonics(F.col("day")).items()])
-
-
 def calendar_spine(keys: DataFrame, start: str = STUDY_START, end: str = STUDY_END) -> DataFrame:
     """Every day of ``start..end`` for every row of ``keys`` (for example network and series)."""
     days = F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date")))

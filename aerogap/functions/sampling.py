@@ -18,16 +18,3 @@ def sample_key(seed: Column, scenario: Column, day: Column, station: Column | No
         parts.append(station)
     parts.append(day.cast("string"))
     return F.md5(F.concat_ws("|", *parts))
-
-
-def first_n(df: DataFrame, by: list[str], key: Column, n: Column | int,
-            tie_breakers: list[str]) -> DataFrame:
-    """Exactly ``n`` rows per group (all when fewer), smallest ``key`` first.
-
-    ``row_number() <= n`` lets Spark insert a partial per-partition group limit
-    before the shuffle, so a hot group sends at most ``n`` rows per map task.
-    """
-    window = Window.partitionBy(*by).orderBy(key, *[F.col(c) for c in tie_breakers])
-    n_col = n if isinstance(n, Column) else F.lit(n)
-    return (df.withColumn("_rank", F.row_number().over(window))
-            .where(F.col("_rank") <= n_col).drop("_rank"))

@@ -61,15 +61,6 @@ def designs_from_grid(grid: DataFrame, n: int = DEFAULT_N, seed: int = DEFAULT_S
                        F.lit(n).alias("n"), F.lit(seed).alias("seed"))
 
 
-def single_design(series: str = "pm25", n: int = DEFAULT_N, seed: int = DEFAULT_SEED,
-                  level: str = "single", spark: SparkSession | None = None) -> DataFrame:
-    members = [s.strip().lower() for s in series.split(",")] if isinstance(series, str) else series
-    spark = spark or SparkSession.getActiveSession()
-    return spark.createDataFrame(
-        [(scenario_name(level, members), level, members, n, seed)],
-        "scenario string, level string, members array<string>, n int, seed int")
-
-
 def _members(designs: DataFrame, keys: list[str]) -> DataFrame:
     return designs.select(*keys, "level", "n", "seed", F.size("members").alias("n_members"),
                           F.explode("members").alias("series"))
