@@ -85,7 +85,8 @@ def chain_diagnostics(kept: DataFrame, max_lag: int = MAX_LAG, threshold: float
     draws (the middle draw of an odd chain is dropped), giving ``m``
     sequences. Autocorrelations come from variograms: the mean squared lag-k
     difference of each sequence, for k up to ``max_lag``, as lag columns of
-    one window (no self-join, no pairs of draws).
+    one window (no self-join, no pairs of draws). Parameters with fewer than
+    two draws per half keep their row, with null diagnostics.
     """
     param = ["fit_id", "param", "idx"]
     chain = Window.partitionBy(*param, "chain").orderBy("iteration")
@@ -97,7 +98,7 @@ def chain_diagnostics(kept: DataFrame, max_lag: int = MAX_LAG, threshold: float
     seq = (positioned.withColumn("_n", half)
            .withColumn("_half", F.when(F.col("_pos") <= F.col("_n"), F.lit(1))
                        .when(F.col("_pos") > F.col("_k") - F.col("_n"), F.lit(2)))
-           .where(F.col("_half").isNotNull() & (F.col("_n") >= 2)))
+           .where(F.col("_half").isNotNull() | (F.col("_n") == 0)))
     seq_keys = [*param, "chain", "_half"]
     in_seq = Window.partitionBy(*seq_keys).orderBy("_pos")
     lagged = seq.select(*seq_keys, "_n", "value",
@@ -111,7 +112,7 @@ def chain_diagnostics(kept: DataFrame, max_lag: int = MAX_LAG, threshold: float
         F.avg("_var").alias("W"), F.var_samp("_mean").alias("_var_means"),
         *[F.avg(f"_v{k}").alias(f"_v{k}") for k in range(1, max_lag + 1)])
     n = F.col("n").cast("double")
-    var_plus = (n - 1) / n * F.col("W") + F.col("_var_means")
+    var_plus = F.when(F.col("n") >= 2, (n - 1) / n * F.col("W") + F.col("_var_means"))
     rho = F.array(*[F.lit(1.0) - F.col(f"_v{k}") / (2 * F.col("_var_plus"))
                     for k in range(1, max_lag + 1)])
     # Sum rho_k up to the last k before the first negative (or undefined) one.
@@ -123,7 +124,7 @@ def chain_diagnostics(kept: DataFrame, max_lag: int = MAX_LAG, threshold: float
     return (stats.withColumn("_var_plus", var_plus).withColumn("_rho", rho)
             .select(*param, F.col("n").cast("bigint").alias("n"),
                     F.sqrt(F.try_divide(F.col("_var_plus"), F.col("W"))).alias("rhat"),
-                    (F.col("m") * n / (1 + 2 * summed["s"])).alias("ess"))
+                    F.when(F.col("n") >= 2, F.col("m") * n / (1 + 2 * summed["s"])).alias("ess"))
             .withColumn("flagged", F.col("rhat") > threshold))
 
 

@@ -8,10 +8,11 @@ station means).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerogap.functions.calendar import STUDY_END, STUDY_START, n_days
+from aerogap.session import cut_lineage
 from aerogap.sources.readings import MODEL_SERIES, series_label
 
 SLOTS_PER_DAY = 24
@@ -50,16 +51,19 @@ def network_station_counts(clean: DataFrame) -> DataFrame:
 
 
 def complete_days(clean: DataFrame, slots: int = SLOTS_PER_DAY,
-                  coverage: DataFrame | None = None) -> DataFrame:
+                  station_daily: DataFrame | None = None) -> DataFrame:
     """Series-days whose non-null count equals ``slots`` times the network's station count.
 
     The station count is taken before any filter, so a station that starts
     reporting later disqualifies earlier days, and extra rows never make up
     for a missing station only if keys are unique (they are after cleaning).
+
+    Counts and stations both come from station-day coverage; unless the caller
+    has it already it is materialised, so that the feed is cleaned once.
     """
-    coverage = coverage if coverage is not None else daily_coverage(clean)
-    stations = network_station_counts(clean)
-    return (coverage.join(stations, "network")
+    if station_daily is None:
+        station_daily = cut_lineage(station_daily_coverage(clean))
+    return (daily_coverage(clean, station_daily).join(network_station_counts(station_daily), "network")
             .where(F.col("n_obs") == F.col("n_stations") * slots)
             .select("network", "series", "day", "n_obs", "mean_value"))
 
@@ -143,72 +147,68 @@ def to_long(wide: DataFrame, names: list[str] | None = None) -> DataFrame:
 
 
 def panel_dimensions(clean: DataFrame) -> DataFrame:
-    """Stations, series, rows, values and day span per network."""
-    return (clean.groupBy("network").agg(
-        F.count_distinct("station").alias("n_stations"),
-        F.count_distinct("series").alias("n_series"),
-        F.count("*").alias("n_rows"),
-        F.count("value").alias("n_values"),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"))
-        .withColumn("n_days", (F.datediff("last_day", "first_day") + 1).cast("int")))
+    """Stations, series, rows, values and day span per network.
+
+    Hourly rows are reduced to one row per station and series before the
+    distinct counts, which copy their input once per counted column.
+    """
+    return (clean.groupBy("network", "station", "series")
+            .agg(F.count("*").alias("n_rows"), F.count("value").alias("n_values"),
+                 F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+            .groupBy("network").agg(
+                F.count_distinct("station").alias("n_stations"),
+                F.count_distinct("series").alias("n_series"),
+                F.sum("n_rows").alias("n_rows"),
+                F.sum("n_values").alias("n_values"),
+                F.min("first_day").alias("first_day"),
+                F.max("last_day").alias("last_day"))
+            .withColumn("n_days", (F.datediff("last_day", "first_day") + 1).cast("int")))
 
 
 def missing_hour_profile(clean: DataFrame) -> DataFrame:
     """Share of missing slots by hour of day per network and series.
 
     A station's grid for a series runs from its first to its last clean day;
-    absent and null hours both count as missing.
+    absent and null hours both count as missing. One aggregate gives the span
+    and the values present at each hour.
     """
-    keys = ["network", "station", "series"]
-    per_hour = (clean.withColumn("hour", F.hour("ts"))
-                .groupBy(*keys, "hour").agg(F.count("value").alias("present")))
-    spans = (clean.groupBy(*keys)
-             .agg((F.datediff(F.max("day"), F.min("day")) + 1).alias("days")))
-    hours = spans.select(*keys, "days", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    grid = hours.join(per_hour, [*keys, "hour"], "left")
-    return (grid.groupBy("network", "series", "hour")
-            .agg(F.sum("days").alias("expected"),
-                 F.sum(F.col("days") - F.coalesce(F.col("present"), F.lit(0))).alias("missing"))
+    present = [F.count(F.when(F.hour("ts") == h, F.col("value"))).alias(f"h{h}") for h in range(SLOTS_PER_DAY)]
+    per_station = clean.groupBy("network", "station", "series").agg(
+        (F.datediff(F.max("day"), F.min("day")) + 1).alias("days"), *present)
+    hours = per_station.select("network", "series", "days", F.posexplode(
+        F.array(*[f"h{h}" for h in range(SLOTS_PER_DAY)])).alias("hour", "present"))
+    return (hours.groupBy("network", "series", "hour")
+            .agg(F.sum("days").alias("expected"), F.sum(F.col("days") - F.col("present")).alias("missing"))
             .select("network", "series", F.col("hour").cast("int").alias("hour"),
                     F.col("expected").cast("bigint").alias("expected"),
                     F.col("missing").cast("bigint").alias("missing"),
                     (100.0 * F.col("missing") / F.col("expected")).alias("pct_missing")))
 
 
-def _hours_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("HOUR", start, end)
-
-
 def outage_runs(clean: DataFrame) -> DataFrame:
     """Maximal runs of consecutive missing hours per station and series.
 
-    Runs between two observed hours come from a ``lag`` over the observed
-    hours; a run at either end of the grid (first to last clean hour) comes
-    from the per-series span. A series with no value at all is one run.
+    The grid runs from the first to the last clean hour. One ordered pass gives
+    each row the last observed hour before it; a run ends just before an
+    observed hour, or with the grid when its last hour has no value. A series
+    with no value at all is one run.
     """
     keys = ["network", "station", "series"]
-    observed = clean.where(F.col("value").isNotNull()).select(*keys, "ts")
-    window = Window.partitionBy(*keys).orderBy("ts")
-    inner = (observed.withColumn("prev", F.lag("ts").over(window))
-             .where(F.col("prev").isNotNull() & (_hours_between(F.col("prev"), F.col("ts")) > 1))
-             .select(*keys, F.timestamp_add("HOUR", F.lit(1), F.col("prev")).alias("start_ts"),
-                     F.timestamp_add("HOUR", F.lit(-1), F.col("ts")).alias("end_ts")))
-    spans = clean.groupBy(*keys).agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-        F.min(F.when(F.col("value").isNotNull(), F.col("ts"))).alias("first_obs"),
-        F.max(F.when(F.col("value").isNotNull(), F.col("ts"))).alias("last_obs"))
-    leading = (spans.where(F.col("first_obs").isNotNull() & (F.col("first_ts") < F.col("first_obs")))
-               .select(*keys, F.col("first_ts").alias("start_ts"),
-                       F.timestamp_add("HOUR", F.lit(-1), F.col("first_obs")).alias("end_ts")))
-    trailing = (spans.where(F.col("last_obs").isNotNull() & (F.col("last_obs") < F.col("last_ts")))
-                .select(*keys, F.timestamp_add("HOUR", F.lit(1), F.col("last_obs")).alias("start_ts"),
-                        F.col("last_ts").alias("end_ts")))
-    empty = (spans.where(F.col("first_obs").isNull())
-             .select(*keys, F.col("first_ts").alias("start_ts"), F.col("last_ts").alias("end_ts")))
-    runs = inner.unionByName(leading).unionByName(trailing).unionByName(empty)
-    return runs.withColumn("hours", (_hours_between(F.col("start_ts"), F.col("end_ts")) + 1)
-                           .cast("bigint"))
+    order = Window.partitionBy(*keys).orderBy("ts")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    has_value = F.col("value").isNotNull()
+    rows = clean.select(
+        *keys, "ts", has_value.alias("seen"),
+        F.last(F.when(has_value, F.col("ts")), ignorenulls=True).over(earlier).alias("before"),
+        F.first("ts").over(order).alias("first_ts"),
+        F.lead("ts").over(order).isNull().alias("ends_grid"))
+    runs = (rows.where(F.col("seen") | F.col("ends_grid"))
+            .select(*keys,
+                    F.coalesce(F.timestamp_add("HOUR", F.lit(1), F.col("before")), "first_ts").alias("start_ts"),
+                    F.when(F.col("seen"), F.timestamp_add("HOUR", F.lit(-1), F.col("ts")))
+                    .otherwise(F.col("ts")).alias("end_ts")))
+    return (runs.where(F.col("start_ts") <= F.col("end_ts"))
+            .withColumn("hours", (F.timestamp_diff("HOUR", F.col("start_ts"), F.col("end_ts")) + 1).cast("bigint")))
 
 
 def approx_series_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -222,7 +222,11 @@ def approx_series_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFram
 
 
 def approx_daily_percentiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate daily median and 95th percentile per network, series and day."""
+    """Approximate daily median and 95th percentile per network, series and day.
+
+    Each is a value of that day. Below 100 values it is exact: the smallest
+    value that at least half (95%) of the day's values do not exceed.
+    """
     q = F.percentile_approx("value", [0.5, 0.95], accuracy)
     return (clean.where(F.col("value").isNotNull())
             .groupBy("network", "series", "day").agg(F.count("value").alias("n"), q.alias("q"))
@@ -230,17 +234,16 @@ def approx_daily_percentiles(clean: DataFrame, accuracy: int = 10000) -> DataFra
                     F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")))
 
 
-def approx_station_day_count(clean: DataFrame, lg_k: int = 16) -> DataFrame:
-    """Approximate distinct reporting station-days per network and series.
+def approx_station_day_count(clean: DataFrame) -> DataFrame:
+    """Reporting station-days per network and series.
 
-    An HLL sketch per group (DataSketches, ``2**lg_k`` buckets) merges across
-    partitions in bounded memory; below a few thousand distinct items the
-    sketch keeps exact coupons, so small counts come out exact.
+    Cleaning leaves the rows partitioned by station-day, so each station-day is
+    reduced to one row where it lies, and only counts are shuffled. That costs
+    no more than a sketch and has no error.
     """
-    item = F.concat_ws("|", F.col("station"), F.col("day").cast("string"))
-    return (clean.where(F.col("value").isNotNull())
-            .groupBy("network", "series")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(item, lg_k)).alias("station_days")))
+    reporting = (clean.where(F.col("value").isNotNull())
+                 .groupBy("network", "series", "station", "day").agg(F.count("*").alias("_n")))
+    return reporting.groupBy("network", "series").agg(F.count("_n").alias("station_days"))
 
 
 def encode_series(raw: DataFrame, levels: DataFrame) -> DataFrame:

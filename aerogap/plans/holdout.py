@@ -39,7 +39,7 @@ def coverage(spark: SparkSession, root: str) -> Coverage:
     station_daily = cut_lineage(panel.station_daily_coverage(clean))
     daily = panel.daily_coverage(clean, station_daily)
     return Coverage(clean, station_daily, daily,
-                    panel.complete_days(station_daily, coverage=daily),
+                    panel.complete_days(clean, station_daily=station_daily),
                     panel.complete_station_days(clean, station_daily=station_daily))
 
 

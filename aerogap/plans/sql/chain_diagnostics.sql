@@ -8,13 +8,13 @@ seq AS (
   SELECT fit_id, param, idx, chain, n, value,
          CASE WHEN p <= n THEN 1 ELSE 2 END AS half,
          CASE WHEN p <= n THEN p ELSE p - (k - n) END AS t
-  FROM sized WHERE (p <= n OR p > k - n) AND n >= 2),
+  FROM sized WHERE p <= n OR p > k - n OR n = 0),
 seq_stats AS (
   SELECT fit_id, param, idx, chain, half, any_value(n) AS n, avg(value) AS mu, var_samp(value) AS v
   FROM seq GROUP BY ALL),
 par AS (
   SELECT fit_id, param, idx, any_value(n) AS n, count(*) AS m, avg(v) AS W,
-         (any_value(n) - 1) / any_value(n) * avg(v) + var_samp(mu) AS var_plus
+         CASE WHEN any_value(n) >= 2 THEN (any_value(n) - 1) / any_value(n) * avg(v) + var_samp(mu) END AS var_plus
   FROM seq_stats GROUP BY fit_id, param, idx),
 vario AS (
   SELECT a.fit_id, a.param, a.idx, b.t - a.t AS lag,
@@ -32,5 +32,5 @@ rho_sum AS (
   SELECT r.fit_id, r.param, r.idx, sum(r.r) FILTER (WHERE f.stop IS NULL OR r.lag < f.stop) AS s
   FROM rho AS r JOIN first_neg AS f USING (fit_id, param, idx) GROUP BY ALL)
 SELECT p.fit_id, p.param, p.idx, CAST(p.n AS BIGINT) AS n, sqrt(p.var_plus / p.W) AS rhat,
-       p.m * p.n / (1 + 2 * coalesce(s.s, 0)) AS ess, sqrt(p.var_plus / p.W) > 1.05 AS flagged
+       CASE WHEN p.n >= 2 THEN p.m * p.n / (1 + 2 * coalesce(s.s, 0)) END AS ess, sqrt(p.var_plus / p.W) > 1.05 AS flagged
 FROM par AS p LEFT JOIN rho_sum AS s USING (fit_id, param, idx)

@@ -12,8 +12,8 @@ into partitioned tables with an upsert:
 3. station-day and network-day coverage of the touched days are recomputed
    from the staged rows, merged into the months they fall in (rows of other
    days of those months are kept), and overwrite those month partitions of
-   ``station_days`` and ``daily``; the revised days are logged under
-   ``revisions/epoch=<id>``.
+   ``station_days`` and ``daily``; the revised rows are logged under
+   ``revisions/epoch=<id>`` and ``station_revisions/epoch=<id>``.
 
 The hourly panel is partitioned by day alone, each day written as one file:
 the number of partitions is fixed by the calendar, while partitioning by
@@ -21,13 +21,18 @@ network and day would multiply it by the number of networks and leave a
 small file per network-day. The coverage tables are 24 times smaller still,
 so they are partitioned by month.
 
-Every step overwrites what it owns, so replaying a batch after a failure
-gives the same tables; the query's checkpoint records which files were
-consumed, so a restart resumes without loss or double counting.
+The rows that replace partitions are stored in full, with their batch's number,
+before the first partition is replaced. A batch that was stopped while it
+replaced partitions is replayed from those rows and never reads the half
+replaced table. The query's checkpoint records which files were consumed, so a
+restart resumes without loss or double counting. Checkpoint and tables belong
+together: a new checkpoint needs a new output folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +53,8 @@ PANEL_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()),
 ])
 
+EPOCH_SCHEMA = T.StructType([T.StructField("id", T.LongType())])
+
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """A stored table, or None before its first write."""
@@ -67,47 +74,58 @@ class PanelUpsert:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         rows = normalize(batch)
+        good = rows.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
         (rows.where(F.col("reason").isNotNull())
          .select("reading_id", "network", F.col("raw_station").alias("station"), "pollutant", "date",
                  F.col("raw_value").alias("value"), "loaded_at", "reason")
          .write.mode("overwrite").parquet(f"{self.out}/quarantine/epoch={epoch_id}"))
-        good = rows.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
-        touched = good.select("day").distinct()
-        existing = read_table(spark, f"{self.out}/panel", PANEL_SCHEMA)
-        if existing is not None:
-            good = good.unionByName(existing.join(touched, ["day"], "left_semi")
-                                    .select(*CLEAN_COLUMNS))
-        merged = latest_arrival(good, ["network", "station", "series", "day"])
-        # Staged first: the panel partitions are read above and overwritten below.
-        merged.write.mode("overwrite").parquet(f"{self.out}/_staging")
-        staged = spark.read.parquet(f"{self.out}/_staging")
+        staged = self._staged(spark, "panel", epoch_id, lambda: self._merge_days(spark, good))
         store.write_partitioned(staged, f"{self.out}/panel", ["day"])
         station_days = pn.station_daily_coverage(staged)
-        self._merge_months(spark, "station_days", station_days)
+        self._merge_months(spark, "station_days", station_days, epoch_id)
         daily = pn.daily_coverage(staged, station_days)
-        self._merge_months(spark, "daily", daily)
-        (daily.withColumn("epoch", F.lit(epoch_id))
-         .write.mode("overwrite").parquet(f"{self.out}/revisions/epoch={epoch_id}"))
+        self._merge_months(spark, "daily", daily, epoch_id)
+        for name, revised in (("revisions", daily), ("station_revisions", station_days)):
+            revised.write.mode("overwrite").parquet(f"{self.out}/{name}/epoch={epoch_id}")
+
+    def _staged(self, spark: SparkSession, name: str, epoch_id: int, build: Callable[[], DataFrame]) -> DataFrame:
+        """The rows of ``build``, stored; a replay of the same batch gets the stored rows."""
+        folder = f"{self.out}/_staging_{name}"
+        complete = read_table(spark, f"{folder}/epoch", EPOCH_SCHEMA)
+        if complete is None or complete.where(F.col("id") == epoch_id).isEmpty():
+            build().write.mode("overwrite").parquet(f"{folder}/rows")
+            spark.range(epoch_id, epoch_id + 1, numPartitions=1).write.mode("overwrite").parquet(f"{folder}/epoch")
+        return spark.read.parquet(f"{folder}/rows")
+
+    def _merge_days(self, spark: SparkSession, good: DataFrame) -> DataFrame:
+        """All current rows of the days that ``good`` touches."""
+        existing = read_table(spark, f"{self.out}/panel", PANEL_SCHEMA)
+        if existing is not None:
+            touched = good.select("day").distinct()
+            good = good.unionByName(existing.join(touched, ["day"], "left_semi").select(*CLEAN_COLUMNS))
+        return latest_arrival(good, ["network", "station", "series", "day"])
 
-    def _merge_months(self, spark: SparkSession, name: str, fresh: DataFrame) -> None:
+    def _merge_months(self, spark: SparkSession, name: str, fresh: DataFrame, epoch_id: int) -> None:
         """Overwrite the month partitions of ``name`` that ``fresh`` touches.
 
         ``fresh`` holds the complete rows of some days. Existing rows of the
         same months on other days are carried over, existing rows of those
-        days are replaced. The merged months are staged first because they
-        are read from the partitions that are overwritten.
+        days are replaced.
         """
         path = f"{self.out}/{name}"
         fresh = fresh.withColumn("month", month_of(F.col("day")))
-        existing = read_table(spark, path)
-        if existing is not None:
+
+        def merge() -> DataFrame:
+            existing = read_table(spark, path)
+            if existing is None:
+                return fresh
             months = fresh.select("month").distinct()
             kept = (existing.withColumn("month", F.col("month").cast("string"))
                     .join(months, "month", "left_semi")
                     .join(fresh.select("day").distinct(), "day", "left_anti"))
-            fresh = fresh.unionByName(kept.select(*fresh.columns))
-        fresh.write.mode("overwrite").parquet(f"{self.out}/_staging_{name}")
-        store.write_partitioned(spark.read.parquet(f"{self.out}/_staging_{name}"), path, ["month"])
+            return fresh.unionByName(kept.select(*fresh.columns))
+
+        store.write_partitioned(self._staged(spark, name, epoch_id, merge), path, ["month"])
 
 
 def month_of(day: Column) -> Column:

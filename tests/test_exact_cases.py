@@ -181,6 +181,14 @@ def test_split_rhat_flags_a_shifted_chain(spark):
     assert 500 < got[1].ess < 1500
 
 
+def test_short_chains_keep_their_row_without_diagnostics(spark):
+    rows = [(1, "n", "s", c, i, f"p{n}", "1", float(i)) for n in (1, 2, 3) for c in (1, 2) for i in range(1, n + 1)]
+    kept = spark.createDataFrame(rows, "fit_id long, network string, scenario string, chain int, "
+                                       "iteration int, param string, idx string, value double")
+    got = {r.param: (r.n, r.rhat, r.ess, r.flagged) for r in dr.chain_diagnostics(kept).collect()}
+    assert got == {"p1": (0, None, None, None), "p2": (1, None, None, None), "p3": (1, None, None, None)}
+
+
 def test_gamma_regression_matches_mllib(spark):
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GeneralizedLinearRegression

@@ -1,9 +1,11 @@
 """The streamed panel equals the batch panel, across restarts and replayed batches."""
 
+import glob
 import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from aerogap.operators import panel
 from aerogap.sources.readings import clean_readings, read_readings
@@ -55,3 +57,31 @@ def test_replayed_batch_changes_nothing(spark, data_dir):
     first = ps.clean_panel(spark, out).toPandas()
     handler(raw, 0)
     assert_same(ps.clean_panel(spark, out).toPandas(), first)
+
+
+def test_batch_stopped_while_replacing_partitions_is_replayed_whole(spark, data_dir, monkeypatch):
+    """The first write of each table is cut short: one of its days is gone when the job stops."""
+    raw = read_readings(spark, f"{data_dir}/sf0.001/readings.parquet").where("reading_id is not null")
+    halves = [raw.where("reading_id % 2 = 0"), raw.where("reading_id % 2 = 1")]
+    out = tempfile.mkdtemp(prefix="stopped-")
+    handler = ps.PanelUpsert(out)
+    handler(halves[0], 0)
+    write = ps.store.write_partitioned
+
+    for table in ("panel", "station_days", "daily"):
+        def stop(df, path, partition_by):
+            if not path.endswith(f"/{table}"):
+                return write(df, path, partition_by)
+            shutil.rmtree(sorted(glob.glob(f"{path}/{partition_by[0]}=*"))[0])
+            raise InterruptedError(table)
+
+        monkeypatch.setattr(ps.store, "write_partitioned", stop)
+        with pytest.raises(InterruptedError):
+            handler(halves[1], 1)
+    monkeypatch.setattr(ps.store, "write_partitioned", write)
+    handler(halves[1], 1)
+
+    clean = clean_readings(raw)
+    assert_same(ps.clean_panel(spark, out).toPandas(), clean.toPandas())
+    assert_same(ps.daily(spark, out).toPandas(), panel.daily_coverage(clean).toPandas())
+    assert_same(ps.station_days(spark, out).toPandas(), panel.station_daily_coverage(clean).toPandas())
