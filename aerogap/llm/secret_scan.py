@@ -30,8 +30,8 @@ from aerogap.llm.storage import stored
 CANDIDATE = re.compile(r"(?<![\w+/=.@-])(?=[^\W\d]*[+/=.@:-]*\w*\d)[\w+/=.@:-]{12,}", re.ASCII)
 ASSIGNED = re.compile(r"(?:^|[^a-z])(?:pass(?:word|wd)?|token|secret|api_?key|key|auth|credentials?)[\s\"':=]*$", re.I)
 AROUND = 40
-# The forest is fitted on this many findings and the dictionary on this many texts at most.
-SAMPLE_FINDINGS, SAMPLE_TEXTS, DICTIONARY = 20_000, 2_000, 2_000
+# The forest is fitted on this many findings at most; the dictionary has this many words.
+SAMPLE_FINDINGS, DICTIONARY = 20_000, 2_000
 FEATURES = ("size", "changes", "digits", "uppercase", "covered", "path", "address", "assigned", "sentence")
 FOUND = ("array<struct<begin:int,shape:string," + ",".join(f"{f}:double" for f in FEATURES) + ">>")
 
@@ -66,10 +66,8 @@ def describe(text: str, begin: int, end: int, dictionary: re.Pattern | None) ->
 
 
 def common_words(df: DataFrame, text: str = "text") -> Broadcast:
-    """The most frequent words of three letters or more in a sample of up to about SAMPLE_TEXTS texts."""
-    share = min(1.0, SAMPLE_TEXTS / max(1, df.count()))
-    rows = df.filter(F.pmod(F.xxhash64(text), F.lit(1 << 30)) < share * (1 << 30)).select(F.col(text).alias("t")).distinct()
-    word = rows.select(F.explode(words(F.lower("t"))).alias("w")).filter(F.rlike("w", F.lit(r"^\p{L}{3,12}$")))
+    """The DICTIONARY most frequent words of 3 to 12 letters in all texts; of equally frequent ones the first."""
+    word = df.select(F.explode(words(F.lower(text))).alias("w")).filter(F.rlike("w", F.lit(r"^\p{L}{3,12}$")))
     top = word.groupBy("w").count().orderBy(F.desc("count"), "w").limit(DICTIONARY).collect()
     return df.sparkSession.sparkContext.broadcast([r["w"] for r in top])
 
