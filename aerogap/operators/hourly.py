@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerogap.functions.calendar import STUDY_END, STUDY_START, with_calendar
@@ -64,7 +64,7 @@ def effect_tables(z: DataFrame, keys: list[str]) -> dict[str, DataFrame]:
         z.join(hours, [*keys, "hour"])
         .groupBy(*keys, "station", "day")
         .agg(F.sum(F.col("z") - F.col("h")).alias("a"), F.count("*").alias("m"),
-             F.sum(F.col("y") * F.exp(-F.col("h"))).alias("yh"))
+             F.sum(F.col("y") * F.exp(-F.col("h"))).alias("yh"), F.sum(F.exp("h")).alias("eh"))
         .join(total.select(*keys, "g"), keys))
     stations = (cells.groupBy(*keys, "station")
                 .agg((F.sum("a") / F.sum("m") - F.first("g")).alias("q")))
@@ -84,6 +84,37 @@ def level_ratio(tables: dict[str, DataFrame], keys: list[str]) -> DataFrame:
                   / F.sum("m")).alias("ratio")))
 
 
+def filled_means(levels: DataFrame, tables: dict[str, DataFrame], keys: list[str], observed: DataFrame,
+                 stations: DataFrame, slots_per_day: int = 24) -> DataFrame:
+    """Daily means whose missing station-hours each get the value of their own station and hour.
+
+    A slot is expected to read ``level`` times exp(q) of its station and exp(h)
+    of its hour. The missing slots' factors add up to those of all slots less
+    those of the observed ones, so no row per missing hour is built. Readings
+    at or below zero have no log and take up an average slot; a station
+    without any reading of the series counts as an average station.
+
+    ``levels`` has ``keys, day, level``, ``observed`` has ``keys, day, n_obs,
+    sum_value`` and ``stations`` has ``network, n_stations``.
+    """
+    profile = (tables["stations"].groupBy(*keys).agg(F.avg(F.exp("q")).alias("_q"))
+               .join(tables["hours"].groupBy(*keys).agg(F.avg(F.exp("h")).alias("_h")), keys)
+               .join(level_ratio(tables, keys), keys)
+               .select(*keys, (F.col("_q") * F.col("_h")).alias("_slot"), "ratio"))
+    seen = tables["cells"].groupBy(*keys, "day").agg(
+        F.sum(F.exp("q") * F.col("eh")).alias("_seen"), F.sum("m").alias("_m"))
+    slots, n_obs = F.col("n_stations") * slots_per_day, F.coalesce("n_obs", F.lit(0))
+    unlogged = n_obs - F.coalesce("_m", F.lit(0))
+    missing = F.when(n_obs < slots, F.greatest(
+        F.lit(0.0), (slots - unlogged) * F.col("_slot") - F.coalesce("_seen", F.lit(0.0)))).otherwise(0.0)
+    fill = F.when(n_obs < slots, F.col("level") * F.col("ratio") * missing).otherwise(0.0)
+    return (levels.join(profile, keys).join(observed, [*keys, "day"], "left")
+            .join(seen, [*keys, "day"], "left").join(stations, "network")
+            .select(*keys, "day", (n_obs / slots).alias("coverage"),
+                    ((F.coalesce("sum_value", F.lit(0.0)) + fill) / slots).alias("estimate"),
+                    (n_obs < slots).alias("imputed")))
+
+
 def hourly_effects(clean: DataFrame) -> DataFrame:
     """Size of each effect: overall level, hour range and spread of station, day, station-day."""
     ns = ["network", "series"]
@@ -123,13 +154,15 @@ def log_noise_mean(shape: Column) -> Column:
 
 
 def fit_contamination(rows: DataFrame, tables: dict[str, DataFrame], keys: list[str],
-                      scale: float = 50.0, iterations: int = 5, start_rate: float = 0.001,
+                      start_scale: float = 50.0, start_rate: float = 0.001, tolerance: float = 0.02,
                       step_date: str = STEP_DATE) -> tuple[DataFrame, DataFrame]:
-    """Clean-Gamma shape per key and contamination rate per key and period, by EM.
+    """Clean-Gamma shape and contamination scale per key, and contamination rate per key and period, by EM.
 
     Returns ``(scored, rates)``: every reading with its clean mean, shape and
-    contamination probability, and the rate table. Each EM step is one
-    aggregate over the readings; the rate table it produces is tiny.
+    contamination probability, and the table of rates and scales. Each EM step
+    is one aggregate over the readings; steps end when no rate or scale changes
+    by more than ``tolerance`` of itself. ``start_scale`` also counts as one
+    contaminated reading, so that a series without spikes keeps a scale.
     """
     fitted = fitted_log_level(rows, tables, keys).withColumn(
         "period", F.when(F.col("ts") < F.lit(step_date).cast("timestamp_ntz"), 1).otherwise(2))
@@ -140,14 +173,24 @@ def fit_contamination(rows: DataFrame, tables: dict[str, DataFrame], keys: list[
     # Scored once and materialised: each EM step below is then one aggregate.
     base = cut_lineage(fitted.join(shapes, keys)
                        .withColumn("mean", F.exp(F.col("fitted") - log_noise_mean(F.col("shape"))))
-                       .withColumn("scale", F.lit(scale))
-                       .select(*keys, "station", "ts", "period", "y", "mean", "shape", "scale"))
-    rates = base.select(*keys, "period").distinct().withColumn("rate", F.lit(start_rate))
-    for _ in range(iterations):
+                       .select(*keys, "station", "ts", "period", "y", "mean", "shape"))
+    rates = base.select(*keys, "period").distinct().withColumns(
+        {"rate": F.lit(start_rate), "scale": F.lit(start_scale)})
+    change = math.inf
+    while change > tolerance:
         scored = contamination_score(base.join(rates, [*keys, "period"]))
-        rates = (scored.groupBy(*keys, "period")
-                 .agg(F.least(F.greatest(F.avg("p_contaminated"), F.lit(1e-6)), F.lit(0.5)).alias("rate")))
-        rates = cut_lineage(rates)
+        spike = F.when(F.col("y") > 0, F.col("p_contaminated")).otherwise(0.0)
+        y2, s2 = F.col("y") * F.col("y"), F.col("scale") * F.col("scale")
+        sums = scored.groupBy(*keys, "period").agg(
+            F.first("rate").alias("_rate"), F.first("scale").alias("_scale"),
+            F.least(F.greatest(F.avg("p_contaminated"), F.lit(1e-6)), F.lit(0.5)).alias("rate"),
+            F.sum(spike).alias("_n"), F.sum(spike * 2 * s2 * y2 / (s2 + y2)).alias("_s"))
+        of_key = Window.partitionBy(*keys)
+        rates = cut_lineage(sums.withColumn("scale", F.sqrt(
+            (F.sum("_s").over(of_key) + start_scale**2) / (F.sum("_n").over(of_key) + 1))))
+        change = rates.agg(F.max(F.greatest(F.abs(F.log(F.col("rate") / F.col("_rate"))),
+                                            F.abs(F.log(F.col("scale") / F.col("_scale")))))).first()[0] or 0.0
+        rates = rates.select(*keys, "period", "rate", "scale")
     return contamination_score(base.join(rates, [*keys, "period"])), rates
 
 
