@@ -15,9 +15,11 @@ chains x iterations values, which the sampler settings bound, not the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerogap.functions.calendar import HARMONICS, with_calendar
+
 DRAW_KEYS = ["fit_id", "chain", "iteration", "param", "idx"]
 MAX_LAG = 100
 
@@ -142,3 +144,45 @@ def boxplot_stats(values: DataFrame, by: list[str], whisker: float = 1.5) -> Dat
             .agg(F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
                  F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
                  F.count_if(~inside).alias("n_outliers")))
+
+
+def predict_days(kept: DataFrame, days: DataFrame) -> DataFrame:
+    """Every kept draw's daily mean on the given days, from the model's saved terms.
+
+    ``days`` has ``fit_id, code, day`` and columns to carry along. Only the
+    states of those days are joined, and a draw that lacks a term of a day
+    makes no prediction for it.
+    """
+    draw = ["fit_id", "chain", "iteration", "code"]
+    at = F.split("idx", ",")
+    first, second = at[0].cast("int"), F.get(at, F.lit(1)).cast("int")
+
+    def term(name: str, k: int | None = None) -> Column:
+        match = F.col("param") == name
+        return F.max(F.when(match if k is None else match & (second == k), F.col("value")))
+
+    terms = (kept.where(F.col("param").isin("miu", "factor_trend", "betas", "factor_w"))
+             .groupBy("fit_id", "chain", "iteration", first.alias("code"))
+             .agg(term("miu").alias("_miu"), term("factor_trend").alias("_trend"),
+                  *[term("betas", k).alias(f"_{h}") for k, h in enumerate(HARMONICS, start=1)],
+                  F.array(*[term("factor_w", d) for d in range(1, 8)]).alias("_weekdays")))
+    states = (kept.where(F.col("param") == "factor_d")
+              .select(*draw[:3], second.alias("code"), first.alias("day_index"), F.col("value").alias("_state")))
+    seasonal = sum((F.col(h) * F.col(f"_{h}") for h in HARMONICS), F.lit(0.0))
+    log_mean = (F.col("_miu") + seasonal + F.col("_trend") * F.col("trend")
+                + F.get("_weekdays", F.col("dow") - 1) + F.col("_state"))
+    return (with_calendar(days).join(states, ["fit_id", "code", "day_index"]).join(terms, draw)
+            .select(*days.columns, "chain", "iteration", F.exp(log_mean).alias("prediction"))
+            .where(F.col("prediction").isNotNull()))
+
+
+def score_predictions(predicted: DataFrame, by: list[str]) -> DataFrame:
+    """Bias and RMSE of the days' mean predictions, and the RMSE of all their draws.
+
+    ``predicted`` has one row per day: ``prediction, truth, n_draws`` and
+    ``sum_sq``, the draws' summed squared errors.
+    """
+    error = F.col("prediction") - F.col("truth")
+    return predicted.groupBy(*by).agg(
+        F.count("*").alias("n"), F.avg(error).alias("bias"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.sqrt(F.sum("sum_sq") / F.sum("n_draws")).alias("rmse_draws"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from aerogap.functions.calendar import STUDY_START
 from aerogap.operators import draws as dr
 from aerogap.operators import panel
+from aerogap.plans import baselines
+from aerogap.plans import holdout as ho
 from aerogap.session import job_dir
 from aerogap.sources import store, tables
 from aerogap.sources.readings import load_clean
@@ -70,3 +72,32 @@ def write_fit(spark: SparkSession, root: str, params: list[str] | None = None,
     store.write_fit(kept, out)
     return spark.read.parquet(out).select(
         "scenario", "fit_id", "network", "chain", "iteration", "param", "idx", "value")
+
+
+def predict_from_saved_draws(spark: SparkSession, root: str, write_to: str | None = None) -> DataFrame:
+    """Predict the hidden days of fits saved whole, and score them beside both baselines.
+
+    Each hidden day's prediction, 95% interval and truth are stored by scenario.
+    """
+    out = write_to or job_dir(spark, "saved_fit_predictions")
+    kept = dr.kept_draws(tables.saved_draws(spark, root))
+    fits = kept.select("fit_id", "network", "scenario").distinct()
+    cov = ho.coverage(spark, root)
+    truth = ho.cut(cov, ho.grid_designs(spark, root)).join(
+        fits.select("network", "scenario").distinct(), ["network", "scenario"], "left_semi")
+    codes = tables.series_levels(spark, root).select("series", "code")
+    hidden = (truth.where(F.col("station").isNull()).join(fits, ["network", "scenario"])
+              .join(F.broadcast(codes), "series")
+              .select("fit_id", "network", "scenario", "series", "code", "day", "truth"))
+    error = F.col("prediction") - F.col("truth")
+    days = (dr.predict_days(kept, hidden)
+            .groupBy("fit_id", "network", "scenario", "series", "day", "truth")
+            .agg(F.avg("prediction").alias("prediction"), F.percentile("prediction", [0.025, 0.975]).alias("_q"),
+                 F.count("*").alias("n_draws"), F.sum(error * error).alias("sum_sq"))
+            .withColumns({"lower": F.col("_q")[0], "upper": F.col("_q")[1]}).drop("_q"))
+    store.write_partitioned(days, out, ["scenario"])
+    keys = ["fit_id", "network", "scenario", "series"]
+    scores = dr.score_predictions(spark.read.schema(days.schema).parquet(out), keys)
+    return (scores.join(baselines.benchmark_columns(baselines.benchmark(cov, truth)), keys[1:], "left")
+            .select(*keys, "n", "bias", "rmse", "rmse_draws", "last_day_bias", "last_day_rmse",
+                    "same_weekday_bias", "same_weekday_rmse"))

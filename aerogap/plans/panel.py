@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerogap.operators import panel, quality
+from aerogap.operators import stations as st
 from aerogap.session import job_dir
 from aerogap.sources import store, tables
 from aerogap.sources.readings import load_clean, quarantine, read_readings
@@ -137,3 +138,13 @@ def approx_station_day_count(spark: SparkSession, root: str) -> DataFrame:
 
 def gamma_sufficient_stats(spark: SparkSession, root: str) -> DataFrame:
     return panel.gamma_sufficient_stats(load_clean(spark, root))
+
+
+def missing_hours_bias(spark: SparkSession, root: str) -> DataFrame:
+    """How far each network daily mean is pulled by the stations and hours missing that day."""
+    return st.missing_hours_bias(load_clean(spark, root))
+
+
+def pairwise_station_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """How much two stations of a network move together, per series."""
+    return st.pairwise_station_correlation(panel.station_daily_coverage(load_clean(spark, root)))

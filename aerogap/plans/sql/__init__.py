@@ -5,7 +5,8 @@ the common table expression of the clean hourly panel (``clean_readings.sql``),
 ``{{kept_draws}}`` for the kept posterior draws (``kept_draws.sql``) and
 ``{{fit_frame}}`` for imported fits' median parameters applied to the daily
 frame (``fit_frame.sql``) and ``{{fit_sigma}}`` for their daily latent
-covariance (``fit_sigma.sql``).
+covariance (``fit_sigma.sql``). ``{{holdout_all}}`` and ``{{baseline_benchmark_all_scenarios}}``
+stand for those whole statements.
 The statements read views named after the input tables.
 """
 
@@ -27,6 +28,8 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     text = _read(name)
+    for whole in ("holdout_all", "baseline_benchmark_all_scenarios"):
+        text = text.replace(f"{{{{{whole}}}}}", _read(whole).strip())
     for fragment, tag in [("clean_readings", "{{clean}}"), ("kept_draws", "{{kept_draws}}"),
                           ("daily_frame", "{{daily_frame}}"), ("fit_frame", "{{fit_frame}}"),
                           ("fit_sigma", "{{fit_sigma}}")]:

@@ -68,3 +68,7 @@ def holdout_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def posterior_draws(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, f"{root}/posterior_draws.parquet", DRAWS_SCHEMA)
+
+
+def saved_draws(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, f"{root}/saved_draws.parquet", DRAWS_SCHEMA)

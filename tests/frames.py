@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["readings", "stations", "series_levels", "holdout_requests", "posterior_draws"]
+TABLES = ["readings", "stations", "series_levels", "holdout_requests", "posterior_draws", "saved_draws"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
