@@ -2,15 +2,14 @@
 
 Estimation, per fit key (for example network and scenario):
 
-1. the Gamma log-link mean (harmonics, weekday, trend) per series, with a
-   light ridge on all but the intercept;
+1. the Gamma log-link mean (harmonics, weekday, trend), with a light ridge on
+   all but the intercepts; series of one trend group share their trend;
 2. residuals ``r = log y - X beta``, centred per series;
-3. lag-0, -1 and -2 moments of ``r`` over days one and two apart (equi-joins
-   on shifted days): for an AR(1) state plus noise, ``phi = g2 / g1``, the
-   state variance is ``g1 / phi`` and the rest of ``g0`` is observation
-   noise, which fixes the Gamma shape;
-4. the constant innovation correlation between series from innovations
-   pivoted by day.
+3. persistence, innovation scale and noise of each series by maximum
+   likelihood of an AR(1) state observed with noise, gaps included; the noise
+   fixes the Gamma shape;
+4. the correlation of innovations between series, constant among all but the
+   last; the last one's loadings on the others change through the year.
 
 The result is a parameter table in the same long form as imported draws
 (param, idx, value), so the smoother and every model job apply to our fits
@@ -30,7 +29,8 @@ from aerogap.operators import fit
 from aerogap.operators.smoother import digamma, trigamma
 from aerogap.session import cut_lineage
 
-PHI_RANGE = (0.05, 0.98)
+# Penalty on the seasonal part of the innovations' loadings, in days of information.
+LOADING_RIDGE = 10.0
 # Penalty on the seasonal, weekday and trend terms, in units of one day's information.
 MEAN_RIDGE = 1.0
 
@@ -40,11 +40,37 @@ def daily_frame(rows: DataFrame, keys: list[str], codes: DataFrame, start: str,
     in_range = F.col("day").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     daily = (rows.where(in_range).groupBy(*keys, "series", "day")
              .agg(F.avg("value").alias("y")).where(F.col("y") > 0))
-    coded = daily.join(F.broadcast(codes.select("series", F.col("code").cast("int").alias("code"))),
-                       "series")
+    # A series without a trend group has a trend of its own.
+    coded = daily.join(F.broadcast(codes.select(
+        "series", F.col("code").cast("int").alias("code"),
+        F.coalesce(F.col("trend_group"), -F.col("code")).cast("int").alias("trend_group"))), "series")
     return with_calendar(coded, "day", start, end)
 
 
+def fit_means(frame: DataFrame, keys: list[str], ridge: float = MEAN_RIDGE) -> DataFrame:
+    """Gamma log-link estimates of every term per key and series, with one trend per trend group.
+
+    The series of a group are fitted together: each has its own columns but for the trend.
+    """
+    own = [t for t in fit.TERMS if t not in ("intercept", "trend")]
+    designed = fit.with_design(frame).select(*keys, "trend_group", "series", "y", *fit.TERMS)
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        names = sorted(pdf["series"].unique())
+        of = (pdf["series"].to_numpy()[:, None] == np.array(names)[None, :]).astype(float)
+        x = np.hstack([of, *[of[:, [k]] * pdf[own].to_numpy(float) for k in range(len(names))],
+                       pdf[["trend"]].to_numpy(float)])
+        beta, _ = fit.gamma_loglink(x, pdf["y"].to_numpy(float), ridge=ridge, free=len(names))
+        blocks = beta[len(names):-1].reshape(len(names), len(own))
+        rows = [(name, term, value) for k, name in enumerate(names)
+                for term, value in [("intercept", beta[k]), *zip(own, blocks[k]), ("trend", beta[-1])]]
+        out = pd.DataFrame(rows, columns=["series", "term", "estimate"])
+        return out.assign(**{key: pdf[key].iloc[0] for key in keys})[[*keys, "series", "term", "estimate"]]
+
+    schema = ", ".join([*[f"{k} string" for k in keys], "series string, term string, estimate double"])
+    return designed.groupBy(*keys, "trend_group").applyInPandas(solve, schema)
+
+
 def mean_structure(frame: DataFrame, estimates: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``m`` = X beta from per-series term estimates."""
     wide = estimates.groupBy(*keys, "series").agg(
@@ -54,51 +80,71 @@ def mean_structure(frame: DataFrame, estimates: DataFrame, keys: list[str]) -> D
     return designed.withColumn("m", m).drop(*[f"_b_{t}" for t in fit.TERMS])
 
 
-def lag_moments(resid: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key and series: mean residual and lag-0, -1, -2 moments of the centred residual."""
+def state_and_noise(day: np.ndarray, r: np.ndarray, zooms: int = 4) -> tuple[float, float, float]:
+    """phi, state variance and noise variance of an AR(1) state observed with noise.
+
+    ``r`` holds centred residuals on the ordered day numbers ``day``; days may
+    be missing. The likelihood, with the total variance profiled out, is
+    evaluated on a grid of phi and the noise's share of the variance, then on
+    finer grids around the best point. The variance counts the terms of the
+    fitted mean as used up, for up to half the days.
+    """
+    gap = np.diff(day, prepend=day[0])
+    low, high = np.array([0.0, 0.0]), np.array([0.999, 0.95])
+    best = np.array([0.5, 0.1])
+    total = float(np.var(r))
+    for _ in range(zooms):
+        phi, noise = (g.ravel() for g in np.meshgrid(*[np.linspace(low[k], high[k], 15) for k in (0, 1)]))
+        x, var = np.zeros(len(phi)), 1.0 - noise
+        logs, squares = np.zeros(len(phi)), np.zeros(len(phi))
+        for step, value in zip(gap, r):
+            decay = phi ** step
+            x, var = decay * x, decay**2 * var + (1.0 - decay**2) * (1.0 - noise)
+            spread = var + noise + 1e-9
+            logs += np.log(spread)
+            squares += (value - x) ** 2 / spread
+            gain = var / spread
+            x, var = x + gain * (value - x), (1.0 - gain) * var
+        at = int(np.argmin(logs + len(r) * np.log(squares + 1e-12)))
+        best, width = np.array([phi[at], noise[at]]), (high - low) / 7
+        total = squares[at] / max(len(r) - len(fit.TERMS), len(r) / 2)
+        low, high = np.maximum(best - width, 0.0), np.minimum(best + width, [0.999, 0.95])
+    total = max(total, 1e-6)
+    return float(best[0]), float(total * (1.0 - best[1])), float(max(total * best[1], 1e-6))
+
+
+def fit_states(resid: DataFrame, keys: list[str]) -> DataFrame:
+    """``phi, state_var, noise_var`` and the mean residual per key and series."""
     k = [*keys, "series"]
-    base = resid.select(*k, "day", "rc")
-    moments = base.groupBy(*k).agg(F.count("*").alias("n0"), F.avg(F.col("rc") * F.col("rc")).alias("g0"))
-    for lag in (1, 2):
-        shifted = base.select(*k, F.date_add("day", lag).alias("day"), F.col("rc").alias("_prev"))
-        pairs = (base.join(shifted, [*k, "day"])
-                 .groupBy(*k).agg(F.count("*").alias(f"n{lag}"),
-                                  F.avg(F.col("rc") * F.col("_prev")).alias(f"g{lag}")))
-        moments = moments.join(pairs, k, "left")
-    return moments
-
-
-def ar_noise_split(moments: DataFrame) -> DataFrame:
-    """phi, state variance and noise variance from the lag moments (with safe fallbacks)."""
-    g0, g1, g2 = F.col("g0"), F.col("g1"), F.col("g2")
-    lo, hi = PHI_RANGE
-    moment_phi = F.when((g1 > 0) & (g2 > 0), g2 / g1)
-    plain_phi = F.when(g1 > 0, g1 / g0).otherwise(F.lit(lo))
-    phi = F.least(F.greatest(F.coalesce(moment_phi, plain_phi), F.lit(lo)), F.lit(hi))
-    state = F.least(F.when(g1 > 0, g1 / F.col("phi")).otherwise(g0 / 2), 0.95 * g0)
-    noise = F.greatest(g0 - F.col("state_var"), 0.01 * g0, F.lit(1e-6))
-    return (moments.withColumn("phi", phi).withColumn("state_var", state)
-            .withColumn("noise_var", noise))
+
+    def estimate(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("n_day")
+        phi, state, noise = state_and_noise(pdf["n_day"].to_numpy(), pdf["rc"].to_numpy(float))
+        return pd.DataFrame([[*pdf[k].iloc[0], phi, state, noise, pdf["r"].mean()]],
+                            columns=[*k, "phi", "state_var", "noise_var", "mean_r"])
+
+    schema = ", ".join([*[f"{c} string" for c in k], "phi double, state_var double, noise_var double, mean_r double"])
+    return resid.select(*k, F.unix_date("day").alias("n_day"), "r", "rc").groupBy(*k).applyInPandas(estimate, schema)
 
 
 def fit_daily_model(frame: DataFrame, keys: list[str], codes: list[tuple[str, int]]) -> DataFrame:
     """Parameter table (keys, param, idx, value) of the daily model for every key."""
     k = [*keys, "series"]
     # The regression estimates and the residuals feed several joins each
-    # (lag moments, innovations, the parameter table); they are materialised
+    # (states, innovations, the parameter table); they are materialised
     # once so that no reuse repeats the regressions or the plan behind ``frame``.
-    estimates = cut_lineage(fit.fit_seasonal_gamma(frame, k, ridge=MEAN_RIDGE))
+    estimates = cut_lineage(fit_means(frame, keys))
     resid = mean_structure(frame, estimates, keys).withColumn("r", F.log("y") - F.col("m"))
     centre = resid.groupBy(*k).agg(F.avg("r").alias("mean_r"))
     resid = cut_lineage(resid.join(centre, k).withColumn("rc", F.col("r") - F.col("mean_r"))
                         .select(*k, "day", "r", "rc"))
-    centre = resid.groupBy(*k).agg(F.avg("r").alias("mean_r"))
-    split = ar_noise_split(lag_moments(resid, keys)).join(centre, k)
+    split = cut_lineage(fit_states(resid, keys))
     shifted = resid.select(*k, F.date_add("day", 1).alias("day"), F.col("rc").alias("_prev"))
-    innov = (resid.join(shifted, [*k, "day"]).join(split.select(*k, "phi"), k)
-             .withColumn("innovation", F.col("rc") - F.col("phi") * F.col("_prev")))
+    innov = cut_lineage(resid.join(shifted, [*k, "day"]).join(split.select(*k, "phi"), k)
+                        .select(*k, "day", (F.col("rc") - F.col("phi") * F.col("_prev")).alias("innovation")))
     names = [s for s, _ in codes]
     corr = fit.innovation_correlation(innov, keys, names)
+    loadings = fit.seasonal_loadings(innov, keys, names, LOADING_RIDGE).where(F.col("param").isNotNull())
     items = (estimates.select(*keys, F.lit("term").alias("item"), "series",
                               F.col("term").alias("other"), F.col("estimate").alias("value"))
              .unionByName(split.select(*keys, "series", F.inline(F.array(
@@ -107,7 +153,9 @@ def fit_daily_model(frame: DataFrame, keys: list[str], codes: list[tuple[str, in
              .unionByName(corr.select(*keys, F.lit("corr").alias("item"),
                                       F.col("series_i").alias("series"),
                                       F.col("series_j").alias("other"),
-                                      F.col("corr").alias("value"))))
+                                      F.col("corr").alias("value")))
+             .unionByName(loadings.select(*keys, F.lit("loading").alias("item"), F.col("param").alias("series"),
+                                          F.col("idx").alias("other"), F.col("estimate").alias("value"))))
     return assemble_parameters(items, keys, codes)
 
 
@@ -126,8 +174,12 @@ def _noise_shape(noise_var: float) -> float:
 
 
 def assemble_parameters(items: DataFrame, keys: list[str], codes: list[tuple[str, int]]) -> DataFrame:
-    """Per key, turn estimates into model parameters; the correlation's Cholesky factor
-    gives the first P-1 rows (``L_save``) and the last row (``miu_cov``)."""
+    """Per key, turn estimates into model parameters.
+
+    The correlation's Cholesky factor gives the loadings of the first P-1
+    series (``L_save``). The last series has seasonal loadings (``miu_cov``,
+    ``betas_cov``), or that factor's last row if no day has all series.
+    """
     p = len(codes)
     index = {s: c for s, c in codes}
 
@@ -161,7 +213,7 @@ def assemble_parameters(items: DataFrame, keys: list[str], codes: list[tuple[str
         for r in pdf[pdf["item"] == "corr"].itertuples():
             if r.value == r.value and r.series in index and r.other in index:
                 i, j = index[r.series] - 1, index[r.other] - 1
-                corr[i, j] = corr[j, i] = 0.99 * r.value
+                corr[i, j] = corr[j, i] = r.value
         values, vectors = np.linalg.eigh(corr)
         corr = (vectors * np.clip(values, 1e-6, None)) @ vectors.T
         scale = np.sqrt(np.diag(corr))
@@ -169,10 +221,22 @@ def assemble_parameters(items: DataFrame, keys: list[str], codes: list[tuple[str
         for i in range(1, p):
             for j in range(1, p):
                 put("L_save", (i, j), chol[i - 1, j - 1])
+        found = pdf[pdf["item"] == "loading"]
+        loads = {(r.series, r.other): r.value for r in found.itertuples()}
+        table = np.zeros((p, len(HARMONICS) + 1))
+        table[:, 0] = chol[p - 1]
+        if loads and tau[p - 1] > 0:
+            for j in range(p):
+                table[j] = [loads[("miu_cov", f"{j + 1}")],
+                            *[loads[("betas_cov", f"{j + 1},{k}")] for k in range(1, len(HARMONICS) + 1)]]
+            table /= tau[p - 1]
+            # Innovations of residuals hold noise too; the series' own loading makes up the rest of its variance.
+            yearly = table[:, 0] ** 2 + (table[:, 1:] ** 2).sum(axis=1) / 2
+            table[-1] *= np.sqrt(max(1.0 - yearly[:-1].sum(), 0.05) / max(yearly[-1], 1e-12))
         for j in range(1, p + 1):
-            put("miu_cov", (j,), chol[p - 1, j - 1])
+            put("miu_cov", (j,), table[j - 1, 0])
             for k in range(1, len(HARMONICS) + 1):
-                put("betas_cov", (j, k), 0.0)
+                put("betas_cov", (j, k), table[j - 1, k])
         out = pd.DataFrame(rows, columns=["param", "idx", "value"])
         for key in keys:
             out[key] = pdf[key].iloc[0]

@@ -37,18 +37,18 @@ def with_design(frame: DataFrame) -> DataFrame:
 
 
 def gamma_loglink(x: np.ndarray, y: np.ndarray, max_iter: int = 200,
-                  tol: float = 1e-12, ridge: float = 0.0) -> tuple[np.ndarray, bool]:
+                  tol: float = 1e-12, ridge: float = 0.0, free: int = 1) -> tuple[np.ndarray, bool]:
     """Maximum-likelihood coefficients of a Gamma regression with log link.
 
     With the log link the Fisher information is ``X'X`` times the shape, so
     each scoring step is a least-squares solve on the working response
     ``eta + (y - mu) / mu``; a step that lowers the likelihood is halved.
     ``ridge`` > 0 adds a Gaussian penalty on every coefficient but the first
-    (the intercept), in units of one observation's information; it keeps
+    ``free`` (the intercepts), in units of one observation's information; it keeps
     short histories, which cannot separate annual terms from the trend, from
     extrapolating wildly. Returns the coefficients and whether it converged.
     """
-    penalty = ridge * np.diag([0.0] + [1.0] * (x.shape[1] - 1))
+    penalty = ridge * np.diag([0.0] * free + [1.0] * (x.shape[1] - free))
 
     def solve(target: np.ndarray) -> np.ndarray:
         if ridge > 0:
@@ -166,7 +166,7 @@ def innovation_correlation(innov: DataFrame, group: list[str], names: list[str])
     return stats.select(*group, F.inline(F.array(*rows)))
 
 
-def seasonal_loadings(innov: DataFrame, group: list[str], names: list[str]) -> DataFrame:
+def seasonal_loadings(innov: DataFrame, group: list[str], names: list[str], ridge: float = 0.0) -> DataFrame:
     """Loadings of the last series' innovation on the others' whitened innovations through the year.
 
     With ``z`` the first P-1 innovations whitened by the Cholesky factor of
@@ -176,7 +176,8 @@ def seasonal_loadings(innov: DataFrame, group: list[str], names: list[str]) -> D
     ``(1, f)``, gives the last row's own loading (its scale ``tau`` is fixed
     at 1, since only the product is identified). Innovations are pivoted to
     one row per group and day, so each group has at most one row per day of
-    the study period.
+    the study period. ``ridge`` draws the seasonal terms towards zero by as many
+    days' information.
     """
     from aerogap.functions.calendar import harmonics
 
@@ -196,7 +197,8 @@ def seasonal_loadings(innov: DataFrame, group: list[str], names: list[str]) -> D
         status = "no joint days" if len(pdf) < 2 else "short" if short else "fitted"
 
         def solve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-            prior = np.eye(x.shape[1]) * float(short)
+            seasonal = np.arange(x.shape[1]) % f.shape[1] > 0
+            prior = np.diag(np.sqrt(float(short) + ridge * seasonal))
             return np.linalg.lstsq(np.vstack([x, prior]), np.append(y, np.zeros(len(prior))), rcond=None)[0]
 
         if len(pdf) >= 2:

@@ -16,7 +16,7 @@ from aerogap.plans import holdout as ho_plans
 from aerogap.plans import model as md_plans
 from aerogap.plans.model import _levels, series_codes
 from aerogap.session import cut_lineage, job_dir
-from aerogap.sources import store
+from aerogap.sources import store, tables
 from aerogap.sources.readings import load_clean
 
 NETWORK_SERIES = ["network", "series"]
@@ -55,17 +55,15 @@ MODEL_KEYS = ["network", "scenario"]
 SCORE_LEVEL = 0.95
 
 
-def scenario_daily(spark: SparkSession, root: str, network_level_only: bool = True,
+def scenario_daily(spark: SparkSession, root: str, scenarios: list[str] | None = None,
                    cov: "ho_plans.Coverage | None" = None):
-    """Training daily means of every grid scenario, and the hidden truth.
+    """Training daily means of every grid scenario (or the named ones), and the hidden truth.
 
     Each scenario's pooled daily means come from station-day sums with that
     scenario's hidden keys removed, so no hourly copy per scenario is built.
     """
     cov = cov or ho_plans.coverage(spark, root)
-    designs = ho_plans.grid_designs(spark, root)
-    if network_level_only:
-        designs = designs.where(F.col("level") != "station")
+    designs = ho_plans.grid_designs(spark, root, scenarios)
     truth = ho_plans.cut(cov, designs)
     # The grid is fixed metadata: one row per scenario of the series table.
     scenarios = [r.scenario for r in designs.select("scenario").collect()]
@@ -79,11 +77,11 @@ def scenario_daily(spark: SparkSession, root: str, network_level_only: bool = Tr
 
 
 def _frame(spark: SparkSession, root: str, daily: DataFrame, keys: list[str]) -> DataFrame:
-    return dm.daily_frame(daily, keys, _levels(spark, root), STUDY_START, STUDY_END)
+    return dm.daily_frame(daily, keys, tables.series_levels(spark, root), STUDY_START, STUDY_END)
 
 
 def fit_daily_model(spark: SparkSession, root: str) -> DataFrame:
-    """Daily model parameters for every network and network-level scenario, in one run."""
+    """Daily model parameters for every network and scenario, in one run."""
     daily, _ = scenario_daily(spark, root)
     frame = _frame(spark, root, daily, MODEL_KEYS)
     return dm.fit_daily_model(frame, MODEL_KEYS, series_codes(spark, root))
