@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerogap.functions.calendar import STUDY_END, STUDY_START, with_calendar
@@ -12,6 +12,8 @@ from aerogap.operators import holdout as holdout_ops
 from aerogap.operators import model as md
 from aerogap.operators import panel
 from aerogap.operators import smoother as sm
+from aerogap.operators import station_model
+from aerogap.plans import baselines
 from aerogap.plans import holdout as ho_plans
 from aerogap.plans import model as md_plans
 from aerogap.plans.model import _levels, series_codes
@@ -118,6 +120,12 @@ class ModelRun:
     def smoothed(self) -> DataFrame:
         return sm.smooth(self.inputs, MODEL_KEYS, self.codes)
 
+    def levels(self) -> DataFrame:
+        """Log level of every network, scenario, series and day, and its variance."""
+        return (self.structure.join(self.smoothed(), [*MODEL_KEYS, "series", "day"])
+                .select(*MODEL_KEYS, "series", "day", (F.col("m") + F.col("latent_mean")).alias("log_level"),
+                        F.col("latent_var").alias("log_var")))
+
     def imputed(self, level: float = SCORE_LEVEL) -> DataFrame:
         return impute(self.structure, self.smoothed(), self.frame, MODEL_KEYS, level)
 
@@ -231,3 +239,49 @@ def daily_model_job(spark: SparkSession, root: str, scenarios: list[str] | None
     params = dm.fit_daily_model(frame, MODEL_KEYS, series_codes(spark, root))
     store.write_partitioned(params, f"{out}/params", ["scenario"])
     return spark.read.parquet(f"{out}/params").select(*MODEL_KEYS, "param", "idx", "value")
+
+
+def _station_days(run: ModelRun, cov: "ho_plans.Coverage", designs: DataFrame) -> DataFrame:
+    """Imputed station-days of the hidden series of each station scenario."""
+    # The designs are a few rows, fixed by the series table.
+    members = designs.where(F.col("level") == "station").select("scenario", F.explode("members").alias("series"))
+    return station_model.impute_station_days(
+        run.levels(), cov.station_daily.join(F.broadcast(members), "series"), run.truth,
+        float(_normal_quantile(0.5 + SCORE_LEVEL / 2)))
+
+
+def station_impute_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Every station-day of every series, hidden and missing ones filled, for the station-level scenarios."""
+    cov = ho_plans.coverage(spark, root)
+    names = [holdout_ops.scenario_name("station", [s]) for s, _ in series_codes(spark, root)]
+    daily, truth = scenario_daily(spark, root, names, cov)
+    run = ModelRun(spark, root, _frame(spark, root, daily, MODEL_KEYS), truth)
+    return _station_days(run, cov, ho_plans.grid_designs(spark, root, names))
+
+
+def fit_scenario_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """The daily model's errors on every scenario beside both baselines, with ranks per network and series."""
+    cov = ho_plans.coverage(spark, root)
+    run = ModelRun(spark, root, cov=cov)
+    keys = ["network", "scenario", "series"]
+    truth = run.truth.select(*keys, "station", "day", "truth")
+    network = truth.where(F.col("station").isNull()).join(
+        run.imputed().select(*keys, "day", F.col("estimate").alias("prediction")), [*keys, "day"], "left")
+    station = truth.where(F.col("station").isNotNull()).join(
+        _station_days(run, cov, ho_plans.grid_designs(spark, root))
+        .select(*keys, "station", "day", F.col("value").alias("prediction")), [*keys, "station", "day"], "left")
+    error = F.col("prediction") - F.col("truth")
+    model = network.unionByName(station).groupBy(*keys).agg(
+        F.count("*").alias("n"), F.avg(error).alias("model_bias"), F.sqrt(F.avg(error * error)).alias("model_rmse"))
+    both = model.join(baselines.benchmark_columns(baselines.benchmark(cov, run.truth)), keys, "left")
+
+    def rank(by: Column) -> Column:
+        order = Window.partitionBy("network", "series").orderBy(by.asc_nulls_last())
+        return F.when(by.isNotNull(), F.rank().over(order))
+
+    beats = (F.col("model_rmse") < F.col("last_day_rmse")) & (F.col("model_rmse") < F.col("same_weekday_rmse"))
+    known = F.col("model_rmse") + F.col("last_day_rmse") + F.col("same_weekday_rmse")
+    return both.select(
+        *keys, "n", "model_bias", "model_rmse", "last_day_bias", "last_day_rmse", "same_weekday_bias",
+        "same_weekday_rmse", rank(F.abs("model_bias")).alias("bias_rank"), rank(F.col("model_rmse")).alias("rmse_rank"),
+        F.when(known.isNotNull(), beats).alias("beats_baselines"))
