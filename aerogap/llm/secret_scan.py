@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from aerogap.llm.expressions import words
 from aerogap.llm.storage import stored
 
-CANDIDATE = re.compile(r"(?<![\w+/=.@-])(?=[^\W\d]*[+/=.@:-]*\w*\d)[\w+/=.@:-]{12,}", re.ASCII)
+# Begins only where a run begins, so that each run is read twice at most.
+CANDIDATE = re.compile(r"(?<![\w+/=.@:-])(?=[A-Za-z_+/=.@:-]*[0-9])[\w+/=.@:-]{12,}", re.ASCII)
+NAME = re.compile(r"[^=]*=+(?=[^=])")
 ASSIGNED = re.compile(r"(?:^|[^a-z])(?:pass(?:word|wd)?|token|secret|api_?key|key|auth|credentials?)[\s\"':=]*$", re.I)
 AROUND = 40
 # The forest is fitted on this many findings at most; the dictionary has this many words.
@@ -47,12 +49,17 @@ def shape(value: str) -> str:
                    f"{len(r[0])}" for r in runs)
 
 
+def value_begin(text: str, begin: int, end: int) -> int:
+    """Where the value of a finding begins if its name is part of it, as in ``db.password=...`` or ``token:...``."""
+    if name := NAME.match(text, begin, end):
+        return name.end()
+    colon = text.rfind(":", begin, end - 1) + 1
+    return colon if colon and ASSIGNED.search(text[max(begin, colon - AROUND):colon]) else begin
+
+
 def describe(text: str, begin: int, end: int, dictionary: re.Pattern | None) -> dict[str, float]:
     """The features of one finding, from itself and up to AROUND characters on either side."""
     value, before, after = text[begin:end], text[max(0, begin - AROUND):begin], text[end:end + AROUND]
-    name, sign, rest = value.partition("=")
-    if sign and rest.strip("="):
-        before, value = before + name + sign, rest
     kinds = [_kind(c) for c in value]
     covered = sum(len(m[0]) for m in dictionary.finditer(value.lower())) if dictionary else 0
     n = len(value)
@@ -80,8 +87,8 @@ def candidates(text: Column | str, dictionary: Broadcast) -> Column:
             if dictionary.value else None
         kind = pa.list_(pa.struct([("begin", pa.int32()), ("shape", pa.string()), *((f, pa.float64()) for f in FEATURES)]))
         for texts in batches:
-            yield pa.array([[{"begin": m.start(), "shape": shape(m[0])} | describe(t, *m.span(), common)
-                             for m in CANDIDATE.finditer(t)]
+            yield pa.array([[{"begin": b, "shape": shape(t[b:m.end()])} | describe(t, b, m.end(), common)
+                             for m in CANDIDATE.finditer(t) for b in [value_begin(t, *m.span())]]
                             for t in (x.as_py() or "" for x in texts)], kind)
 
     return found(text)

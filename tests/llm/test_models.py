@@ -72,6 +72,35 @@ def test_secrets_are_told_from_numbers_and_addresses(spark):
     assert got == {k for k in range(200, 400) if secret[k]}
 
 
+def test_secrets_with_signs_in_name_or_value(spark):
+    draw = random.Random(5)  # all values below are made up for this test
+
+    def value(signs: str, n: int) -> str:
+        return "".join(draw.choices(signs, k=n))
+
+    hexadecimal = "0123456789abcdef"
+    forms = ["api-key={}", "db.password={}", "--token={}", "auth-token:{}", 'secret_access_key = "{}"', "{}", "{}"]
+    texts, secret = [], {}
+    for k in range(700):
+        kind = k % 7
+        word = (f"/home/{value('abcdef', 5)}/report/{value('0123456789', 4)}.txt" if kind == 5 else
+                f"4{value('0123456789', 15)}" if kind == 6 else value(hexadecimal, 31) + "7")
+        before, after = forms[kind].split("{}")
+        begin = f"{prose('en', 10, k)} {before}"
+        texts.append((k, f"{begin}{word}{after} {prose('en', 10, -k)}"))
+        if kind < 5:
+            secret[k] = (len(begin), len(word))
+    texts.append((700, f"sk-live-{value(hexadecimal, 24)}7"))
+    secret[700] = (0, 33)
+    found = secret_scan.findings(table(spark, texts))
+    assert {r.doc_id for r in found.select("doc_id").collect()} == set(range(701))
+    labelled = secret_scan.label_by_format(found)
+    assert labelled.filter("label = 0 and doc_id % 7 < 5 and doc_id < 700").count() == 0
+    rows = secret_scan.judge(found.filter("doc_id >= 350"), secret_scan.fit(labelled.filter("doc_id < 350"))).collect()
+    got = {r.doc_id: (r.begin, int(r.size)) for r in rows if r.secret}
+    assert got == {k: v for k, v in secret.items() if k >= 350}
+
+
 def test_top_products_match_all_pairs(spark):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(700, 8)).round(1).tolist()
