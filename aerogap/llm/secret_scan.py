@@ -31,6 +31,7 @@ from aerogap.llm.storage import stored
 CANDIDATE = re.compile(r"(?<![\w+/=.@:-])(?=[A-Za-z_+/=.@:-]*[0-9])[\w+/=.@:-]{12,}", re.ASCII)
 NAME = re.compile(r"[^=]*=+(?=[^=])")
 ASSIGNED = re.compile(r"(?:^|[^a-z])(?:pass(?:word|wd)?|token|secret|api_?key|key|auth|credentials?)[\s\"':=]*$", re.I)
+PATH = re.compile(r"[.~]{0,2}/|.*\.[A-Za-z]\w{0,4}$")
 AROUND = 40
 # The forest is fitted on this many findings at most; the dictionary has this many words.
 SAMPLE_FINDINGS, DICTIONARY = 20_000, 2_000
@@ -63,10 +64,12 @@ def describe(text: str, begin: int, end: int, dictionary: re.Pattern | None) ->
     kinds = [_kind(c) for c in value]
     covered = sum(len(m[0]) for m in dictionary.finditer(value.lower())) if dictionary else 0
     n = len(value)
+    # Encoded keys have slashes too; a path has a leading slash, a file ending or common words.
+    path = value.count("/") > 1 and (covered >= 0.4 * n or bool(PATH.match(value)))
     return {
         "size": n, "changes": sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / n,
         "digits": kinds.count(0) / n, "uppercase": kinds.count(1) / n, "covered": covered / n,
-        "path": float(value.count("/") > 1 or before.endswith(("/", "\\")) or ":/" in value),
+        "path": float(path or before.endswith(("/", "\\")) or ":/" in value),
         "address": float("@" in value or value.count(".") > 1 or value.startswith("www.")),
         "assigned": float(bool(ASSIGNED.search(before))),
         "sentence": float(before[-1:] == " " and after[:1] in (" ", ".", ","))}
@@ -131,10 +134,11 @@ def label_by_format(found: DataFrame) -> DataFrame:
     """Labels for findings whose format leaves no doubt; the others get null.
 
     Access-key ids (AKIA and 16 signs) and hexadecimal values given to a
-    password or token are secrets. Numbers without letters, e-mail addresses,
-    host names and paths are not.
+    password or token are secrets, as are encoded ones with slashes. Numbers
+    without letters, e-mail addresses, host names and paths are not; a path
+    given to a password or token may be a key that looks like one.
     """
     access = F.rlike("shape", F.lit("^A[0-9]")) & (F.col("size") == 20) & (F.col("uppercase") + F.col("digits") == 1)
-    given = (F.col("assigned") == 1) & (F.col("digits") > 0.2) & (F.col("size") >= 16) & (F.col("address") == 0)
-    harmless = (F.col("digits") == 1) | (F.col("address") == 1) | (F.col("path") == 1)
+    given = (F.col("assigned") == 1) & (F.col("digits") > 0.2) & (F.col("size") >= 16) & (F.col("address") + F.col("path") == 0)
+    harmless = (F.col("digits") == 1) | (F.col("address") == 1) | ((F.col("path") == 1) & (F.col("assigned") == 0))
     return found.withColumn("label", F.when(harmless, 0).when(access | given, 1))

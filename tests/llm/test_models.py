@@ -78,12 +78,13 @@ def test_secrets_with_signs_in_name_or_value(spark):
     def value(signs: str, n: int) -> str:
         return "".join(draw.choices(signs, k=n))
 
-    hexadecimal = "0123456789abcdef"
+    code, hexadecimal = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789", "0123456789abcdef"
     forms = ["api-key={}", "db.password={}", "--token={}", "auth-token:{}", 'secret_access_key = "{}"', "{}", "{}"]
     texts, secret = [], {}
     for k in range(700):
         kind = k % 7
-        word = (f"/home/{value('abcdef', 5)}/report/{value('0123456789', 4)}.txt" if kind == 5 else
+        word = (f"{value(code, 12)}/{value(code, 12)}/{value(code, 12)}7" if kind == 4 else
+                f"/home/{value('abcdef', 5)}/report/{value('0123456789', 4)}.txt" if kind == 5 else
                 f"4{value('0123456789', 15)}" if kind == 6 else value(hexadecimal, 31) + "7")
         before, after = forms[kind].split("{}")
         begin = f"{prose('en', 10, k)} {before}"
