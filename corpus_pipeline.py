@@ -15,13 +15,26 @@ from aerogap.llm.storage import stored
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language, that is null texts and texts without a letter; name missing languages."""
-    samples = languages.learn(docs)
-    if not samples.value:
+    """Name the language of each document by its text; drop null texts and texts without a letter.
+
+    The given languages only serve to learn from. Each half of the texts is
+    parsed against samples of the other half, since a text that is in a sample
+    itself would always get the language it came with. A language that the other
+    half lacks is taken from the text's own half. If no language is more likely
+    than all others together, the given one stays.
+    """
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    learned = [languages.learn(docs.filter(half == k)).value for k in (0, 1)]
+    if not any(learned):
         return docs
-    known = docs.withColumn("_found", languages.identify("text", samples)["lang"]).filter(
-        F.col("_found") != languages.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns)
+
+    def named(k: int) -> DataFrame:
+        samples = spark.sparkContext.broadcast(learned[k] | learned[1 - k])
+        found = docs.filter(half == k).withColumn("_found", languages.identify("text", samples))
+        return found.filter(F.col("_found.lang") != languages.UNKNOWN).withColumn("lang", F.when(
+            F.col("_found.score") > 0.5, F.col("_found.lang")).otherwise(F.coalesce("lang", "_found.lang")))
+
+    return named(0).unionByName(named(1)).select(docs.columns)
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
