@@ -52,6 +52,16 @@ def test_recurring_lines_stay_in_the_first_document_only(spark):
     assert line_templates.drop_recurring_lines(table(spark, [])).collect() == []
 
 
+def test_sentences_that_begin_alike_stay_unless_many_documents_have_them(spark):
+    texts = [(1, "We went to the market and bought bread and cheese"), (2, "We went to the market but found all shops closed"),
+             (3, "In the end nobody knew who had taken the key"), (4, "In the end we all saw who had taken the key")]
+    often = [(100 + k, " ".join(["Read more about the story of", *(c * n for n in (3, 4, 5, 6))]))
+             for k, c in enumerate("abcdefghijklmnopqrstuvwxyzäöüß")]
+    got = {r.doc_id: r.n_dropped for r in line_templates.drop_recurring_lines(table(spark, texts + often)).collect()}
+    assert [got[k] for k in range(1, 5)] == [0] * 4
+    assert [got[100 + k] for k in range(30)] == [0] + [1] * 29
+
+
 def test_quality_counts_and_verdict(spark):
     texts = [*ODD, *(prose("en", 100, k) for k in range(40)), "one two three four five six " * 4 + prose("en", 200, 99),
              "line a b\nline a b\n \n \nc", " | ".join(prose("en", 60, 7).split()), "### $$$ " + prose("en", 8, 3)]
