@@ -16,3 +16,8 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def words(text: Column | str) -> Column:
     """The words of a text: runs of characters other than blanks and line ends."""
     return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+
+
+def finite(vector: Column | str, below: float = float("inf")) -> Column:
+    """Whether all components are numbers of an absolute value under ``below``; null for a null vector."""
+    return F.forall(vector, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < below))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aerogap.llm import (
     bpe,
+    hard_negatives,
     jaccard_join,
     languages,
     line_templates,
@@ -18,8 +19,10 @@ from aerogap.llm import (
     quality_model,
     quality_rules,
     secret_scan,
+    sharding,
     token_store,
     vector_search,
+    whitening,
 )
 from aerogap.session import job_dir
 
@@ -101,3 +104,39 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     model = quality_model.fit(docs, labels.filter(~held_out()))
     rows = docs.select("doc_id", held_out().alias("held_out"), quality_model.score("text", model).alias("score"))
     return rows.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding on the eight leading components of their covariance, scaled to unit variance.
+
+    Without any usable vector there are no rows.
+    """
+    rows = spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", whitening.whole("embedding").alias("x"))
+    model = whitening.fit(rows)
+    if model is None:
+        model, rows = whitening.NOTHING, rows.limit(0)
+    explained = F.get(F.array(*map(F.lit, model.explained.tolist())), F.col("component") - 1)
+    scored = rows.select("vec_id", whitening.whiten("x", model).alias("w")).filter("w IS NOT NULL")
+    return scored.select("vec_id", "w.deviation", F.posexplode("w.whitened").alias("place", "whitened")).withColumn(
+        "component", F.col("place") + 1).select(
+            "vec_id", "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+            explained.cast("double").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth embedding.
+
+    Every seventh label is moved on by one, so that some near neighbours have another label.
+    """
+    rows = spark.read.parquet(f"{root}/embeddings.parquet")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(rows.withColumn("label", moved), F.col("vec_id") % 50 == 0)
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """A place for each document in one of 40 shards of nearly equal bytes; equal texts share a shard."""
+    text = F.coalesce("text", F.lit(""))
+    rows = documents(spark, root).select("doc_id", "text", F.crc32(text.cast("binary")).alias("text_crc32"))
+    placed = sharding.into_shards(rows, text, sharding.text_bytes("text") + 16, keep=["doc_id", "text_crc32"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
