@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 from aerogap.llm.expressions import finite
 from aerogap.llm.storage import stored
 
-SHARD, FIRST_READ = 8192, 32
+SHARD, FIRST_READ = 8192, 256
 # Products of larger components could overflow; their vectors take no part.
 LARGEST = float(1 << 20)
 FOUND = "id long, anchor long, positive_id long, positive_score long, other long, score long"
@@ -38,42 +38,50 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
         self.ids, self.labels, self.vectors = ids, labels, vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable")
+        self.order = np.ascontiguousarray(np.argsort(vectors, axis=0, kind="stable").T)
+        self.floats, self.reach = vectors.astype(float), np.abs(vectors).max(0)
 
-    def best(self, anchor: np.ndarray, allowed: np.ndarray, low: np.ndarray, high: np.ndarray,
+    def scores(self, rows: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+        """Inner products; by way of floats where these hold every sum exactly."""
+        if int(self.reach @ np.abs(anchor)) < 1 << 53:
+            return ((self.floats @ anchor)[rows] if 2 * len(rows) > len(self.ids) else self.floats[rows] @ anchor).astype(np.int64)
+        return self.vectors[rows] @ anchor
+
+    def best(self, anchor: np.ndarray, allowed: np.ndarray, windows: list[tuple[int, int]],
              k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each window of scores from ``low`` to ``high``, its first ``k`` allowed rows and their scores.
+        """For each window of scores, from lowest to highest, its first ``k`` allowed rows and their scores.
 
         Higher scores come first, ties by the smaller id.
         """
-        n, dims = self.order.shape
+        dims, n = self.order.shape
         falling = anchor >= 0
         unread, scores = np.ones(n, bool), np.zeros(n, np.int64)
-        open_windows, begin, step = low <= high, 0, FIRST_READ
-        while begin < n and open_windows.any():
+        open_windows, begin, step = [w for w in windows if w[0] <= w[1]], 0, FIRST_READ
+        while open_windows and begin < n:
             end = min(n, begin + step)
-            rows = np.concatenate([self.order[begin:end, ~falling].ravel(), self.order[n - end:n - begin, falling].ravel()])
             met = np.zeros(n, bool)
-            met[rows] = True
+            met[self.order[:, begin:end][~falling]] = True
+            met[self.order[:, n - end:n - begin][falling]] = True
             new = np.flatnonzero(met & unread)
             unread[new] = False
-            scores[new] = self.vectors[new] @ anchor
-            last = np.where(falling, self.order[n - end], self.order[end - 1])
+            scores[new] = self.scores(new, anchor)
+            if not unread.any():
+                break
+            last = np.where(falling, self.order[:, n - end], self.order[:, end - 1])
             threshold = int(self.vectors[last, np.arange(dims)] @ anchor)
-            surely = np.sort(scores[~unread & allowed & (scores > threshold)])
-            inside = np.searchsorted(surely, high, side="right") - np.searchsorted(surely, low, side="left")
-            open_windows = (inside < k) & (threshold >= low)
+            above = np.sort(scores[~unread & allowed & (scores > threshold)])
+            open_windows = [(low, high) for low, high in open_windows if threshold >= low and np.searchsorted(
+                above, high, side="right") - np.searchsorted(above, low) < k]
             begin, step = end, 2 * step
-        read = np.flatnonzero(~unread & allowed)
-        read = read[np.lexsort((self.ids[read], -scores[read]))]
-        falling_scores = -scores[read]
-        first, end = np.searchsorted(falling_scores, -high), np.searchsorted(falling_scores, -low, side="right")
-        return [(self.ids[read[a:min(a + k, b)]], -falling_scores[a:min(a + k, b)])
-                for a, b in zip(first.tolist(), end.tolist(), strict=True)]
-
+        known = allowed & ~unread
+        return [self._first(scores, known & (scores >= low) & (scores <= high), k) for low, high in windows]
 
-def _column(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    return batch[name].to_numpy(zero_copy_only=False)
+    def _first(self, scores: np.ndarray, among: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.flatnonzero(among)
+        if len(rows) > k:
+            rows = rows[scores[rows] >= np.partition(scores[rows], -k)[-k]]
+        rows = rows[np.lexsort((self.ids[rows], -scores[rows]))][:k]
+        return self.ids[rows], scores[rows]
 
 
 def _pass_through(k: int, window: tuple[int, int] | None):
@@ -106,12 +114,11 @@ def _answer(lists: SortedLists, row: list[int], vector: np.ndarray, positives: l
     own, anchor, label = row
     if window is None:
         every = np.iinfo(np.int64).max
-        allowed = (lists.labels == label) & (lists.ids != own)
-        found = lists.best(vector, allowed, np.array([-every]), np.array([every]), k)
-        return [(own, anchor, None, None, i, s) for i, s in zip(*(x.tolist() for x in found[0]), strict=True)]
-    score = np.array([p["score"] for p in positives])
-    found = lists.best(vector, lists.labels != label, -(-window[0] * score // 100), window[1] * score // 100, k)
-    return [(own, anchor, p["id"], p["score"], i, s) for p, (ids, scores) in zip(positives, found, strict=True)
+        asked, allowed, windows = [(None, None)], (lists.labels == label) & (lists.ids != own), [(-every, every)]
+    else:
+        asked, allowed = [(p["id"], p["score"]) for p in positives], lists.labels != label
+        windows = [(-(-window[0] * s // 100), window[1] * s // 100) for _, s in asked]
+    return [(own, anchor, *p, i, s) for p, (ids, scores) in zip(asked, lists.best(vector, allowed, windows, k), strict=True)
             for i, s in zip(ids.tolist(), scores.tolist(), strict=True)]
 
 
