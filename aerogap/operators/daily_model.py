@@ -159,7 +159,7 @@ def fit_daily_model(frame: DataFrame, keys: list[str], codes: list[tuple[str, in
     return assemble_parameters(items, keys, codes)
 
 
-def _noise_shape(noise_var: float) -> float:
+def noise_shape(noise_var: float) -> float:
     """Gamma shape whose log has variance ``noise_var`` (trigamma inverted by Newton steps)."""
     a = 1.0 / noise_var + 0.5
     for _ in range(50):
@@ -198,7 +198,7 @@ def assemble_parameters(items: DataFrame, keys: list[str], codes: list[tuple[str
             get = {(r.item, r.other): r.value for r in part.itertuples()}
             phi = get.get(("phi", ""), np.nan)
             state, noise = get.get(("state_var", ""), np.nan), get.get(("noise_var", ""), np.nan)
-            shape = _noise_shape(noise) if noise == noise else np.nan
+            shape = noise_shape(noise) if noise == noise else np.nan
             mean_eps = float(digamma(np.array([shape]))[0] - np.log(shape)) if shape == shape else 0.0
             put("miu", (code,), get.get(("term", "intercept"), 0.0) + get.get(("mean_r", ""), 0.0) - mean_eps)
             for k, h in enumerate(HARMONICS, start=1):
