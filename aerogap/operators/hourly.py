@@ -76,45 +76,6 @@ def effect_tables(z: DataFrame, keys: list[str]) -> dict[str, DataFrame]:
     return {"total": total, "hours": hours, "stations": stations, "days": days, "cells": cells}
 
 
-def level_ratio(tables: dict[str, DataFrame], keys: list[str]) -> DataFrame:
-    """Mean ratio of readings to exp(g + h + q + e), from the station-day sums."""
-    cells = tables["cells"]
-    return (cells.groupBy(*keys)
-            .agg((F.sum(F.col("yh") * F.exp(-(F.col("g") + F.col("q") + F.col("e"))))
-                  / F.sum("m")).alias("ratio")))
-
-
-def filled_means(levels: DataFrame, tables: dict[str, DataFrame], keys: list[str], observed: DataFrame,
-                 stations: DataFrame, slots_per_day: int = 24) -> DataFrame:
-    """Daily means whose missing station-hours each get the value of their own station and hour.
-
-    A slot is expected to read ``level`` times exp(q) of its station and exp(h)
-    of its hour. The missing slots' factors add up to those of all slots less
-    those of the observed ones, so no row per missing hour is built. Readings
-    at or below zero have no log and take up an average slot; a station
-    without any reading of the series counts as an average station.
-
-    ``levels`` has ``keys, day, level``, ``observed`` has ``keys, day, n_obs,
-    sum_value`` and ``stations`` has ``network, n_stations``.
-    """
-    profile = (tables["stations"].groupBy(*keys).agg(F.avg(F.exp("q")).alias("_q"))
-               .join(tables["hours"].groupBy(*keys).agg(F.avg(F.exp("h")).alias("_h")), keys)
-               .join(level_ratio(tables, keys), keys)
-               .select(*keys, (F.col("_q") * F.col("_h")).alias("_slot"), "ratio"))
-    seen = tables["cells"].groupBy(*keys, "day").agg(
-        F.sum(F.exp("q") * F.col("eh")).alias("_seen"), F.sum("m").alias("_m"))
-    slots, n_obs = F.col("n_stations") * slots_per_day, F.coalesce("n_obs", F.lit(0))
-    unlogged = n_obs - F.coalesce("_m", F.lit(0))
-    missing = F.when(n_obs < slots, F.greatest(
-        F.lit(0.0), (slots - unlogged) * F.col("_slot") - F.coalesce("_seen", F.lit(0.0)))).otherwise(0.0)
-    fill = F.when(n_obs < slots, F.col("level") * F.col("ratio") * missing).otherwise(0.0)
-    return (levels.join(profile, keys).join(observed, [*keys, "day"], "left")
-            .join(seen, [*keys, "day"], "left").join(stations, "network")
-            .select(*keys, "day", (n_obs / slots).alias("coverage"),
-                    ((F.coalesce("sum_value", F.lit(0.0)) + fill) / slots).alias("estimate"),
-                    (n_obs < slots).alias("imputed")))
-
-
 def hourly_effects(clean: DataFrame) -> DataFrame:
     """Size of each effect: overall level, hour range and spread of station, day, station-day."""
     ns = ["network", "series"]
@@ -129,86 +90,3 @@ def hourly_effects(clean: DataFrame) -> DataFrame:
             .join(spread(t["days"], "e", "sd_day"), ns)
             .join(spread(t["cells"], "c", "sd_station_day"), ns)
             .select(*ns, "n", "g", "hour_range", "sd_station", "sd_day", "sd_station_day"))
-
-
-def fitted_log_level(rows: DataFrame, tables: dict[str, DataFrame], keys: list[str]) -> DataFrame:
-    """Each reading with its fitted log level g + h + q + e + c (unknown effects read as 0)."""
-    cells = tables["cells"].select(*keys, "station", "day", "c")
-    return (rows.join(tables["total"].select(*keys, "g"), keys)
-            .join(tables["hours"], [*keys, "hour"], "left")
-            .join(tables["stations"], [*keys, "station"], "left")
-            .join(tables["days"], [*keys, "day"], "left")
-            .join(cells, [*keys, "station", "day"], "left")
-            .withColumn("fitted", F.col("g") + F.coalesce("h", F.lit(0.0)) + F.coalesce("q", F.lit(0.0))
-                        + F.coalesce("e", F.lit(0.0)) + F.coalesce("c", F.lit(0.0))))
-
-
-def shape_from_log_variance(var: Column) -> Column:
-    """Gamma shape whose log has the given variance (trigamma inverted by its series)."""
-    return 1.0 / var + 0.5 + var / 12.0
-
-
-def log_noise_mean(shape: Column) -> Column:
-    """E[log eps] for eps ~ Gamma(shape, mean 1), by its asymptotic series."""
-    return -1.0 / (2.0 * shape) - 1.0 / (12.0 * shape * shape)
-
-
-def fit_contamination(rows: DataFrame, tables: dict[str, DataFrame], keys: list[str],
-                      start_scale: float = 50.0, start_rate: float = 0.001, tolerance: float = 0.02,
-                      step_date: str = STEP_DATE) -> tuple[DataFrame, DataFrame]:
-    """Clean-Gamma shape and contamination scale per key, and contamination rate per key and period, by EM.
-
-    Returns ``(scored, rates)``: every reading with its clean mean, shape and
-    contamination probability, and the table of rates and scales. Each EM step
-    is one aggregate over the readings; steps end when no rate or scale changes
-    by more than ``tolerance`` of itself. ``start_scale`` also counts as one
-    contaminated reading, so that a series without spikes keeps a scale.
-    """
-    fitted = fitted_log_level(rows, tables, keys).withColumn(
-        "period", F.when(F.col("ts") < F.lit(step_date).cast("timestamp_ntz"), 1).otherwise(2))
-    positive = fitted.where(F.col("y") > 0)
-    shapes = (positive.groupBy(*keys)
-              .agg(F.var_samp(F.col("z") - F.col("fitted")).alias("_v"))
-              .select(*keys, shape_from_log_variance(F.greatest(F.col("_v"), F.lit(1e-4))).alias("shape")))
-    # Scored once and materialised: each EM step below is then one aggregate.
-    base = cut_lineage(fitted.join(shapes, keys)
-                       .withColumn("mean", F.exp(F.col("fitted") - log_noise_mean(F.col("shape"))))
-                       .select(*keys, "station", "ts", "period", "y", "mean", "shape"))
-    rates = base.select(*keys, "period").distinct().withColumns(
-        {"rate": F.lit(start_rate), "scale": F.lit(start_scale)})
-    change = math.inf
-    while change > tolerance:
-        scored = contamination_score(base.join(rates, [*keys, "period"]))
-        spike = F.when(F.col("y") > 0, F.col("p_contaminated")).otherwise(0.0)
-        y2, s2 = F.col("y") * F.col("y"), F.col("scale") * F.col("scale")
-        sums = scored.groupBy(*keys, "period").agg(
-            F.first("rate").alias("_rate"), F.first("scale").alias("_scale"),
-            F.least(F.greatest(F.avg("p_contaminated"), F.lit(1e-6)), F.lit(0.5)).alias("rate"),
-            F.sum(spike).alias("_n"), F.sum(spike * 2 * s2 * y2 / (s2 + y2)).alias("_s"))
-        of_key = Window.partitionBy(*keys)
-        rates = cut_lineage(sums.withColumn("scale", F.sqrt(
-            (F.sum("_s").over(of_key) + start_scale**2) / (F.sum("_n").over(of_key) + 1))))
-        change = rates.agg(F.max(F.greatest(F.abs(F.log(F.col("rate") / F.col("_rate"))),
-                                            F.abs(F.log(F.col("scale") / F.col("_scale")))))).first()[0] or 0.0
-        rates = rates.select(*keys, "period", "rate", "scale")
-    return contamination_score(base.join(rates, [*keys, "period"])), rates
-
-
-def contamination_score(scored: DataFrame, shape: str = "shape", mean: str = "mean",
-                        rate: str = "rate", scale: str = "scale") -> DataFrame:
-    """Probability that a reading is contamination rather than a clean Gamma reading.
-
-    Clean readings are Gamma(``shape``, mean ``mean``); contaminated ones are
-    half-Cauchy with ``scale``; ``rate`` is the prior contamination
-    probability. Zeros and negative values have no clean density and score 1.
-    The two log densities are combined with log-sum-exp.
-    """
-    y = F.col("y")
-    a, lam, rho, nu = F.col(shape), F.col(mean), F.col(rate), F.col(scale)
-    clean_ld = (a * F.log(a / lam) - log_gamma(a) + (a - 1.0) * F.log(y) - a * y / lam)
-    cauchy_ld = F.log(F.lit(2.0 / math.pi) / nu) - F.log1p((y / nu) * (y / nu))
-    lc = F.log1p(-rho) + clean_ld
-    lx = F.log(rho) + cauchy_ld
-    top = F.greatest(lc, lx)
-    prob = F.exp(lx - top) / (F.exp(lc - top) + F.exp(lx - top))
-    return scored.withColumn("p_contaminated", F.when(y <= 0, F.lit(1.0)).otherwise(prob))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -117,17 +119,19 @@ class ModelRun:
         self.inputs = cut_lineage(sm.smoother_input(offsets, self.wide, MODEL_KEYS, self.p,
                                                     STUDY_START, STUDY_END))
 
+    @cached_property
     def smoothed(self) -> DataFrame:
-        return sm.smooth(self.inputs, MODEL_KEYS, self.codes)
+        """Latent states of every day; stored, since levels and imputations both read them."""
+        return cut_lineage(sm.smooth(self.inputs, MODEL_KEYS, self.codes))
 
     def levels(self) -> DataFrame:
         """Log level of every network, scenario, series and day, and its variance."""
-        return (self.structure.join(self.smoothed(), [*MODEL_KEYS, "series", "day"])
+        return (self.structure.join(self.smoothed, [*MODEL_KEYS, "series", "day"])
                 .select(*MODEL_KEYS, "series", "day", (F.col("m") + F.col("latent_mean")).alias("log_level"),
                         F.col("latent_var").alias("log_var")))
 
     def imputed(self, level: float = SCORE_LEVEL) -> DataFrame:
-        return impute(self.structure, self.smoothed(), self.frame, MODEL_KEYS, level)
+        return impute(self.structure, self.smoothed, self.frame, MODEL_KEYS, level)
 
 
 def mean_terms(spine: DataFrame, wide: DataFrame, p: int, keys: list[str]) -> DataFrame:
@@ -259,19 +263,25 @@ def station_impute_daily(spark: SparkSession, root: str) -> DataFrame:
     return _station_days(run, cov, ho_plans.grid_designs(spark, root, names))
 
 
+def hidden_predictions(spark: SparkSession, root: str, run: ModelRun, cov: "ho_plans.Coverage") -> DataFrame:
+    """The daily model's ``prediction`` of each hidden network-day and station-day of the grid's scenarios."""
+    keys = ["network", "scenario", "series"]
+    hidden = run.truth.select(*keys, "station", "day", "truth")
+    network = hidden.where(F.col("station").isNull()).join(
+        run.imputed().select(*keys, "day", F.col("estimate").alias("prediction")), [*keys, "day"], "left")
+    station = hidden.where(F.col("station").isNotNull()).join(
+        _station_days(run, cov, ho_plans.grid_designs(spark, root))
+        .select(*keys, "station", "day", F.col("value").alias("prediction")), [*keys, "station", "day"], "left")
+    return network.unionByName(station, allowMissingColumns=True)
+
+
 def fit_scenario_comparison(spark: SparkSession, root: str) -> DataFrame:
     """The daily model's errors on every scenario beside both baselines, with ranks per network and series."""
     cov = ho_plans.coverage(spark, root)
     run = ModelRun(spark, root, cov=cov)
     keys = ["network", "scenario", "series"]
-    truth = run.truth.select(*keys, "station", "day", "truth")
-    network = truth.where(F.col("station").isNull()).join(
-        run.imputed().select(*keys, "day", F.col("estimate").alias("prediction")), [*keys, "day"], "left")
-    station = truth.where(F.col("station").isNotNull()).join(
-        _station_days(run, cov, ho_plans.grid_designs(spark, root))
-        .select(*keys, "station", "day", F.col("value").alias("prediction")), [*keys, "station", "day"], "left")
     error = F.col("prediction") - F.col("truth")
-    model = network.unionByName(station).groupBy(*keys).agg(
+    model = hidden_predictions(spark, root, run, cov).groupBy(*keys).agg(
         F.count("*").alias("n"), F.avg(error).alias("model_bias"), F.sqrt(F.avg(error * error)).alias("model_rmse"))
     both = model.join(baselines.benchmark_columns(baselines.benchmark(cov, run.truth)), keys, "left")
 
