@@ -98,9 +98,12 @@ class ModelRun:
                  truth: DataFrame | None = None, cov: "ho_plans.Coverage | None" = None):
         self.codes = series_codes(spark, root)
         self.p = len(self.codes)
+        self.observed = None
         if frame is None:
             daily, truth = scenario_daily(spark, root, cov=cov)
-            frame = _frame(spark, root, daily, MODEL_KEYS)
+            # Days at or below zero can't be fitted, but they are observed.
+            self.observed = cut_lineage(daily.where("value IS NOT NULL").withColumnRenamed("value", "y"))
+            frame = _frame(spark, root, self.observed.withColumnRenamed("y", "value"), MODEL_KEYS)
         # The daily frame (one row per fit, series and day) is read by the fit,
         # the offsets and the imputations; it is materialised once.
         self.frame, self.truth = cut_lineage(frame), truth
@@ -131,7 +134,7 @@ class ModelRun:
                         F.col("latent_var").alias("log_var")))
 
     def imputed(self, level: float = SCORE_LEVEL) -> DataFrame:
-        return impute(self.structure, self.smoothed, self.frame, MODEL_KEYS, level)
+        return impute(self.structure, self.smoothed, self.frame if self.observed is None else self.observed, MODEL_KEYS, level)
 
 
 def mean_terms(spine: DataFrame, wide: DataFrame, p: int, keys: list[str]) -> DataFrame:
@@ -143,7 +146,7 @@ def mean_terms(spine: DataFrame, wide: DataFrame, p: int, keys: list[str]) -> Da
                           .alias("m"))
 
 
-def impute(structure: DataFrame, smoothed: DataFrame, frame: DataFrame, keys: list[str],
+def impute(structure: DataFrame, smoothed: DataFrame, observed: DataFrame, keys: list[str],
            level: float = SCORE_LEVEL, include_noise: bool = True) -> DataFrame:
     """Every series-day: observed values kept, gaps filled with estimate and interval.
 
@@ -152,7 +155,7 @@ def impute(structure: DataFrame, smoothed: DataFrame, frame: DataFrame, keys: li
     Gamma noise variance).
     """
     z = float(_normal_quantile(0.5 + level / 2))
-    observed = frame.select(*keys, "series", "day", F.col("y").alias("observed_value"))
+    observed = observed.select(*keys, "series", "day", F.col("y").alias("observed_value"))
     var = F.col("latent_var") + (F.col("noise_var") if include_noise else F.lit(0.0))
     centre = F.col("m") + F.col("latent_mean") + F.col("noise_mean")
     rows = (structure.join(smoothed, [*keys, "series", "day"])

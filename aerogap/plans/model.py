@@ -86,13 +86,19 @@ def validate_model_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 class FitInputs:
-    """Median parameters of every imported fit and its network's positive daily frame."""
+    """Median parameters of every imported fit and its network's positive daily frame.
 
-    def __init__(self, spark: SparkSession, root: str):
-        kept = dr.kept_draws(tables.posterior_draws(spark, root))
+    ``saved`` adds the fits that the sampler saved whole.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, saved: bool = False):
+        draws = tables.posterior_draws(spark, root)
+        if saved:
+            draws = draws.unionByName(tables.saved_draws(spark, root))
         self.codes = series_codes(spark, root)
         self.p = len(self.codes)
-        self.medians = md.fit_medians(kept)
+        # Predictions and daily effects are most of the draws, and no parameters of the model.
+        self.medians = md.fit_medians(dr.kept_draws(draws).where(F.col("param").isin(list(md.param_shapes(self.p)))))
         self.wide = md.fit_wide(self.medians, self.p)
         daily = panel.daily_mean(load_clean(spark, root))
         self.frame = md.positive_daily_frame(daily, _levels(spark, root))
@@ -140,7 +146,8 @@ def ar_innovations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latent_loglik(spark: SparkSession, root: str) -> DataFrame:
-    fits = FitInputs(spark, root)
+    """Log density of each fit's latent path, fits that were saved whole included; null if a covariance is singular."""
+    fits = FitInputs(spark, root, saved=True)
     return md.latent_loglik(fits.path(), fits.wide, fits.p)
 
 

@@ -1,7 +1,7 @@
 WITH per_chain AS (
   SELECT fit_id, chain, count(*) AS rows,
          count(*) - count(DISTINCT (iteration, param, idx)) AS repeated,
-         count(*) FILTER (WHERE (NOT isfinite(value) AND NOT isinf(value))) AS nan_values,
+         count(*) FILTER (WHERE isnan(value)) AS nan_values,
          CAST(max(iteration) AS INTEGER) AS max_iteration,
          max(iteration) - count(DISTINCT iteration) AS missing_iterations,
          count(DISTINCT (param, idx)) AS params

@@ -54,8 +54,10 @@ def test_station_days_follow_the_network_level_and_hidden_values_do_not_matter(s
     def filled(hidden_value):
         seen = [("n", "s", "A", "o3", d, hidden_value if k == 7 else 2 * (10.0 + k)) for k, d in enumerate(days[:20])]
         seen.append(("n", "s", "B", "o3", days[0], None))
+        seen = [(*r, 24 * int(r[-1] is not None), r[-1] and 24 * r[-1]) for r in seen]
         rows = station_model.impute_station_days(levels, spark.createDataFrame(
-            seen, "network string, scenario string, station string, series string, day date, mean_value double"), truth, 1.96)
+            seen, "network string, scenario string, station string, series string, day date, mean_value double, n_obs long, "
+                  "sum_value double"), truth, 1.96)
         return {(r.station, r.day): r for r in rows.collect()}
 
     rows, others = filled(34.0), filled(1e6)

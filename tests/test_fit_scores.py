@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from aerogap.plans import model
+from aerogap.sources import tables
 
 SCALE = "sf0.1"   # the scale whose draws carry every parameter group
 DAYS = pd.date_range("2017-01-01", "2022-12-31", freq="D")
@@ -62,12 +63,13 @@ def _latent_path(fits, fit_id):
 
 @pytest.fixture(scope="module")
 def fits(spark, data_dir):
-    return model.FitInputs(spark, f"{data_dir}/{SCALE}")
+    return model.FitInputs(spark, f"{data_dir}/{SCALE}", saved=True)
 
 
 def test_latent_loglik_matches_direct_computation(spark, data_dir, fits):
     result = model.latent_loglik(spark, f"{data_dir}/{SCALE}").toPandas()
-    assert len(result) >= 1
+    every = [t(spark, f"{data_dir}/{SCALE}").select("fit_id") for t in (tables.posterior_draws, tables.saved_draws)]
+    assert set(result.fit_id) == {r.fit_id for r in every[0].union(every[1]).distinct().collect()}
     for row in result.itertuples():
         expected = _direct_latent_loglik(_median_params(fits, row.fit_id), _latent_path(fits, row.fit_id))
         assert row.n_days == len(DAYS)
