@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from aerogap.llm.pretokens import PieceEncoder
 from aerogap.llm.text import slices
+from aerogap.llm.worker import kept
 
 NONE = np.iinfo(np.int64).max
 CELLS = 1 << 21
@@ -148,16 +149,13 @@ class MergeTrees:
         return b"".join(map(self.strings.__getitem__, ids.tolist()))
 
 
-_trees: dict[int, tuple[MergeTrees, PieceEncoder]] = {}
-
-
 def _shared(tokenizer: Broadcast) -> tuple[MergeTrees, PieceEncoder]:
     """Build the tables once per Python process."""
-    key = hash(tokenizer.value)
-    if key not in _trees:
+    def build() -> tuple[MergeTrees, PieceEncoder]:
         trees = MergeTrees(tokenizer.value)
-        _trees[key] = trees, PieceEncoder(trees.encode_pieces, tuple(trees.added))
-    return _trees[key]
+        return trees, PieceEncoder(trees.encode_pieces, tuple(trees.added))
+
+    return kept("merge trees", hash(tokenizer.value), build)
 
 
 def packed(values: np.ndarray, at: np.ndarray) -> pa.Array:
@@ -207,6 +205,23 @@ def round_trip(text: Column | str, tokenizer: Broadcast) -> Column:
     return both(text)
 
 
+def checked(text: Column | str, tokenizer: Broadcast) -> Column:
+    """A struct of the packed ``ids`` of a text column and ``exact``, whether they decode to the text itself."""
+    @F.arrow_udf("ids binary, exact boolean")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        trees, encoder = _shared(tokenizer)
+        for texts in batches:
+            coded, exact = [pa.array([], pa.binary())], []
+            for some in slices(texts):
+                ids, at = encoder.encode(some)
+                coded.append(packed(ids, at).cast(pa.binary()))
+                exact += [trees.decode(ids[a:b]) == (t.as_py() or "").encode()
+                          for a, b, t in zip(at[:-1].tolist(), at[1:].tolist(), some, strict=True)]
+            yield pa.StructArray.from_arrays([pa.concat_arrays(coded), pa.array(exact, pa.bool_())], ["ids", "exact"])
+
+    return both(text)
+
+
 def n_ids(ids: Column | str) -> Column:
     """The number of ids in a packed column."""
     return (F.octet_length(ids) / 4).cast("long")

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from aerogap.llm.text import slices, utf8
+from aerogap.llm.worker import kept
 
 # The sample of each language: its bytes and the documents they may come from.
 SAMPLE_BYTES, SAMPLE_DOCUMENTS = 1 << 15, 200
@@ -147,7 +148,8 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Broadc
 
     Rows without language or text are left out. Of each language up to
     SAMPLE_DOCUMENTS different texts are taken by the order of their hashes,
-    and of these SAMPLE_BYTES bytes.
+    and of each an equal piece from a place that its hash chooses, SAMPLE_BYTES
+    bytes in all. So no text stands for its language, however long it is.
     Without labelled text no language is known, and every text gets ``und``.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
@@ -157,9 +159,13 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Broadc
     if not counts:
         return labelled.sparkSession.sparkContext.broadcast({})
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, 2 * SAMPLE_DOCUMENTS / max(n, 1)))))
-    picked = (rows.filter(place < share[F.col("lang")]).select("lang", F.left("text", F.lit(SAMPLE_BYTES)).alias("text"))
-              .distinct().withColumn("nth", F.row_number().over(
-                  Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")))
+    # Half as much again as an equal share, since some texts are shorter than that.
+    size = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (
+        k, 3 * SAMPLE_BYTES // (2 * min(SAMPLE_DOCUMENTS, max(n, 1))))))[F.col("lang")]
+    begin = F.pmod(F.xxhash64("text", "lang"), F.greatest(F.length("text") - size + 1, F.lit(1))).cast("int") + 1
+    picked = (rows.filter(place < share[F.col("lang")]).select("lang", F.xxhash64("text").alias("h"), F.substr(
+        "text", begin, size).alias("text")).distinct().withColumn("nth", F.row_number().over(
+            Window.partitionBy("lang").orderBy("h", "text")))
               .filter(F.col("nth") <= SAMPLE_DOCUMENTS).orderBy("lang", "nth").toArrow())
     samples = {}
     for name in sorted(counts):
@@ -168,9 +174,6 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Broadc
     return labelled.sparkSession.sparkContext.broadcast({k: v for k, v in samples.items() if len(v)})
 
 
-_languages: dict[int, Languages] = {}
-
-
 def identify(text: Column | str, samples: Broadcast) -> Column:
     """A struct of ``lang`` and ``score`` for a text column.
 
@@ -180,10 +183,8 @@ def identify(text: Column | str, samples: Broadcast) -> Column:
     """
     @F.arrow_udf(RESULT)
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        key = hash(tuple(samples.value.items()))
-        if key not in _languages:
-            _languages[key] = Languages(samples.value)
+        found = kept("languages", hash(tuple(samples.value.items())), lambda: Languages(samples.value))
         for texts in batches:
-            yield _languages[key].predict(texts)
+            yield found.predict(texts)
 
     return predicted(text)

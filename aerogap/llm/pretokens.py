@@ -20,7 +20,8 @@ from aerogap.llm.text import run_hashes, slices, utf8
 BLANK, LETTER, NUMBER, OTHER = 0, 1, 2, 3
 # English endings that the split pattern cuts off after an apostrophe.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
-REMEMBERED_IDS = 1 << 22
+REMEMBERED_IDS = 1 << 21
+COMPARED = 1 << 18
 
 
 @lru_cache(maxsize=1)
@@ -58,13 +59,34 @@ def piece_starts(points: np.ndarray, edge: np.ndarray) -> np.ndarray:
     return start
 
 
+def equal_runs(a: np.ndarray, a_begin: np.ndarray, a_size: np.ndarray,
+               b: np.ndarray, b_begin: np.ndarray, b_size: np.ndarray) -> np.ndarray:
+    """Whether each run of ``a`` equals the run of ``b`` beside it."""
+    equal = a_size == b_size
+    same = np.flatnonzero(equal)
+    ends = np.cumsum(a_size[same])
+    start = 0
+    while start < len(same):  # in blocks, to keep the index arrays small
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + COMPARED, side="right")))
+        some = same[start:stop]
+        size = a_size[some]
+        inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        differs = a[np.repeat(a_begin[some], size) + inside] != b[np.repeat(b_begin[some], size) + inside]
+        if differs.any():
+            equal[np.repeat(some, size)[differs]] = False
+        start = stop
+    return equal
+
+
 class PieceEncoder:
     """Encodes texts by encoding each different piece once.
 
     ``encode_pieces`` turns a list of pieces into their ids in a row and the
     number of ids of each. ``special`` lists tokens that are matched as whole
     strings before any splitting. Encoded pieces are remembered up to a bound
-    on their ids; then the memory starts anew.
+    on their ids; then the memory starts anew. They are looked up by a hash,
+    and every hit is compared byte by byte, so pieces whose hashes collide still
+    get their own ids.
     """
 
     def __init__(self, encode_pieces: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
@@ -74,12 +96,21 @@ class PieceEncoder:
 
     def forget(self) -> None:
         self.hashes, self.row = np.zeros(0, np.uint64), np.zeros(0, np.int32)  # in the order of the hashes
-        self.ids, self.n_ids = np.zeros(1 << 16, np.int32), 0
+        self.ids, self.n_ids, self.n = np.zeros(1 << 16, np.int32), 0, 0
         self.begin, self.length = np.zeros(1 << 14, np.int32), np.zeros(1 << 14, np.int32)
-
-    def remember(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        # The pieces themselves: all their bytes in a row, and where each begins.
+        self.bytes, self.at = np.zeros(1 << 16, np.uint8), np.zeros(1, np.int64)
+
+    def _add(self, pieces: list[str]) -> np.ndarray:
+        """Encode pieces and keep them; returns their rows."""
+        raw = [p.encode() for p in pieces]
+        ends = self.at[-1] + np.cumsum([len(b) for b in raw])
+        if ends[-1] > len(self.bytes):
+            self.bytes = np.resize(self.bytes, 2 * int(ends[-1]))
+        self.bytes[self.at[-1]:ends[-1]] = np.frombuffer(b"".join(raw), np.uint8)
+        self.at = np.append(self.at, ends)
         ids, lengths = self.encode_pieces(pieces)
-        n, total = len(self.row), self.n_ids + len(ids)
+        n, total = self.n, self.n_ids + len(ids)
         if total > len(self.ids):
             self.ids = np.resize(self.ids, 2 * total)
         if n + len(pieces) > len(self.begin):
@@ -88,11 +119,16 @@ class PieceEncoder:
         self.ids[self.n_ids:total] = ids
         self.length[n:n + len(pieces)] = lengths
         self.begin[n:n + len(pieces)] = self.n_ids + np.cumsum(lengths) - lengths
-        order = np.argsort(hashes)
+        self.n, self.n_ids = n + len(pieces), total
+        return np.arange(n, self.n)
+
+    def remember(self, hashes: np.ndarray, pieces: list[str]) -> np.ndarray:
+        """Encode pieces, so that they are found by their hashes from now on."""
+        rows, order = self._add(pieces), np.argsort(hashes)
         at = np.searchsorted(self.hashes, hashes[order])
         self.hashes = np.insert(self.hashes, at, hashes[order])
-        self.row = np.insert(self.row, at, n + order)
-        self.n_ids = total
+        self.row = np.insert(self.row, at, rows[order])
+        return rows
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's begin, with the total last."""
@@ -121,7 +157,21 @@ class PieceEncoder:
             start[begin + 1:end] = False
         starts = np.flatnonzero(start)
         codes, different = pd.factorize(run_hashes(points.astype(np.uint64) + np.uint64(1), starts))
-        rows = self._rows(text, starts, codes, different)[codes]
+        first = np.empty(len(different), np.int64)
+        first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
+        at_byte = np.append(np.flatnonzero((data & 0xC0) != 0x80)[starts], len(data))
+        begin, size = at_byte[:-1], np.diff(at_byte)
+        alone = ~equal_runs(data, begin, size, data, begin[first[codes]], size[first[codes]])
+        rows, known = self._rows(text, starts, first, different)
+        hits = np.flatnonzero(known)
+        wrong = np.zeros(len(different), bool)
+        wrong[hits] = ~equal_runs(data, begin[first[hits]], size[first[hits]], self.bytes,
+                                  self.at[rows[hits]], np.diff(self.at)[rows[hits]])
+        alone |= wrong[codes]
+        rows = rows[codes]
+        if alone.any():  # their hashes belong to other pieces: encoded here, found by no hash
+            ends = np.append(starts[1:], len(text))
+            rows[alone] = self._add([text[starts[i]:ends[i]] for i in np.flatnonzero(alone).tolist()])
         lengths = self.length[rows].astype(np.int64)
         ends = np.cumsum(lengths)
         ids = self.ids[np.repeat(self.begin[rows] - ends + lengths, lengths) + np.arange(ends[-1])]
@@ -142,21 +192,18 @@ class PieceEncoder:
                     i = text.find(token, i + 1)
         return found
 
-    def _rows(self, text: str, starts: np.ndarray, codes: np.ndarray,
-              different: np.ndarray) -> np.ndarray:
-        """The remembered row of each different piece; new ones are encoded."""
+    def _rows(self, text: str, starts: np.ndarray, first: np.ndarray, different: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row under each hash, and whether it was known; the first pieces with new hashes are encoded."""
         if self.n_ids > REMEMBERED_IDS:
             self.forget()
         rows = np.full(len(different), -1)
         if len(self.hashes):
             at = np.minimum(np.searchsorted(self.hashes, different), len(self.hashes) - 1)
             rows = np.where(self.hashes[at] == different, self.row[at], -1)
-        new = np.flatnonzero(rows < 0)
+        known = rows >= 0
+        new = np.flatnonzero(~known)
         if len(new):
-            first = np.empty(len(different), np.int64)
-            first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
             ends = np.append(starts[1:], len(text))
             spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)
-            rows[new] = np.arange(len(self.row), len(self.row) + len(new))
-            self.remember(different[new], [text[a:b] for a, b in spans])
-        return rows
+            rows[new] = self.remember(different[new], [text[a:b] for a, b in spans])
+        return rows, known

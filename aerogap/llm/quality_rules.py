@@ -21,6 +21,7 @@ from aerogap.llm.text import BLANKS
 SYMBOLS = "#*$%&|<>"
 MARKS = SYMBOLS + "!?.,;:()[]{}\"'`~^+=/\\_@-"
 WINDOW = 5
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_marks", "n_dup_lines", "n_repeat_words")
 MEASURES = ("marks_per_word", "chars_per_word", "repeat_share", "dup_lines_per_word")
 # Quantile error of the sketches is about 0.4% at this size.
 SKETCH_SIZE = 800
@@ -57,11 +58,11 @@ def repeated_lines(text: Column) -> Column:
 
 
 def counts(df: DataFrame, text: str = "text") -> DataFrame:
-    """``df`` without its text, with the text's counts; a null text has none of anything."""
+    """``df`` without its text, with the text's counts, which replace columns of the same names; a null text has none."""
     body = F.coalesce(F.col(text), F.lit(""))
     found = let(words(body), lambda w: F.struct(F.size(w).alias("n"), repeated_words(w).alias("repeated")))
     return (df.withColumn("_found", found).select(
-        *(c for c in df.columns if c != text), F.col("_found.n").cast("long").alias("n_words"),
+        *(c for c in df.columns if c != text and c not in COUNTS), F.col("_found.n").cast("long").alias("n_words"),
         without(body, BLANKS).cast("long").alias("word_chars"),
         (F.length(body) - without(body, SYMBOLS)).cast("long").alias("n_symbols"),
         (F.length(body) - without(body, MARKS)).cast("long").alias("n_marks"),
@@ -78,33 +79,36 @@ def with_measures(counted: DataFrame) -> DataFrame:
         "dup_lines_per_word": F.col("n_dup_lines") / n})
 
 
-def limits(measured: DataFrame, reach: float, least_rows: int) -> DataFrame:
+def limits(measured: DataFrame, reach: float, wider_rows: int) -> DataFrame:
     """The highest allowed value of each measure per language and source.
 
     It lies ``reach`` times the spread of the middle half above the upper
     quartile; the spread counts as a tenth of the median at least, or 0.05.
-    Groups of fewer rows than ``least_rows`` take the limits of their language,
-    whose sketch merges those of its sources.
+    A group's limit is blended with that of its language, whose sketch merges
+    those of its sources, as if the language spoke for ``wider_rows`` rows.
     """
     groups = stored(measured.groupBy("lang", "source").agg(
         F.count("*").alias("n"),
         *(F.kll_sketch_agg_double(m, SKETCH_SIZE).alias(m) for m in MEASURES)), "quality-sketches")
-    wider = groups.groupBy(F.col("lang").alias("l")).agg(
+    wider = groups.groupBy(F.col("lang").alias("_lang")).agg(
         *(F.kll_merge_agg_double(m, SKETCH_SIZE).alias(f"all_{m}") for m in MEASURES))
 
-    def limit(m: str) -> Column:
-        sketch = F.when(F.col("n") >= least_rows, F.col(m)).otherwise(F.col(f"all_{m}"))
+    def upper(sketch: Column) -> Column:
         ranks = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
         return F.when(F.kll_sketch_get_n_double(sketch) > 0, let(
             F.kll_sketch_get_quantile_double(sketch, ranks), lambda q: F.get(q, F.lit(2)) + reach * F.greatest(
-                F.get(q, F.lit(2)) - F.get(q, F.lit(0)), 0.1 * F.get(q, F.lit(1)), F.lit(0.05)))).alias(f"most_{m}")
+                F.get(q, F.lit(2)) - F.get(q, F.lit(0)), 0.1 * F.get(q, F.lit(1)), F.lit(0.05))))
+
+    def limit(m: str) -> Column:
+        own, every = upper(F.col(m)), upper(F.col(f"all_{m}"))
+        return ((F.col("n") * F.coalesce(own, every) + wider_rows * every) / (F.col("n") + wider_rows)).alias(f"most_{m}")
 
-    return groups.join(wider, F.col("lang").eqNullSafe(F.col("l"))).select(
-        F.col("lang").alias("l"), F.col("source").alias("s"), *(limit(m) for m in MEASURES))
+    return groups.join(wider, F.col("lang").eqNullSafe(F.col("_lang"))).select(
+        F.col("lang").alias("_lang"), F.col("source").alias("_source"), *(limit(m) for m in MEASURES))
 
 
 def apply_rules(df: DataFrame, text: str = "text", least_words: int = 10, most_repeated: float = 0.2,
-                reach: float = 4.0, least_rows: int = 200) -> DataFrame:
+                reach: float = 4.0, wider_rows: int = 50) -> DataFrame:
     """``df`` without its text, with counts, measures, limits, ``base_failed`` and ``kept``.
 
     ``df`` has the columns ``lang`` and ``source``; null is a value of its own.
@@ -114,11 +118,11 @@ def apply_rules(df: DataFrame, text: str = "text", least_words: int = 10, most_r
     within its limit.
     """
     measured = stored(with_measures(counts(df, text)), "quality-counts")
-    most = stored(limits(measured, reach, least_rows), "quality-limits")
-    joined = measured.join(most, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")))
+    most = stored(limits(measured, reach, wider_rows), "quality-limits")
+    joined = measured.join(most, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 100 * most_repeated * F.col("n_words"))
     within = F.lit(True)
     for m in MEASURES:
         within &= F.col(m) <= F.col(f"most_{m}")
-    return joined.drop("l", "s").withColumn("base_failed", failed).withColumn(
+    return joined.drop("_lang", "_source").withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(within, F.lit(False)))

@@ -31,6 +31,11 @@ from aerogap.llm.storage import stored
 CANDIDATE = re.compile(r"(?<![\w+/=.@:-])(?=[A-Za-z_+/=.@:-]*[0-9])[\w+/=.@:-]{12,}", re.ASCII)
 NAME = re.compile(r"[^=]*=+(?=[^=])")
 ASSIGNED = re.compile(r"(?:^|[^a-z])(?:pass(?:word|wd)?|token|secret|api_?key|key|auth|credentials?)[\s\"':=]*$", re.I)
+# User name and password before the host of an address.
+LOGIN = re.compile(r"[A-Za-z][\w+.-]*://[^/:@]*:([^/@]+)@", re.ASCII)
+# E-mail addresses and hosts, with or without a path, and numbers with dots. Encoded tokens have dots too, but do not
+# end in a short lower-case word.
+ADDRESS = re.compile(r"(?:[\w.+-]+@)?(?:[\w-]+\.)+[a-z]{2,6}\.?(?:[:/].*)?|[\d.:]+", re.ASCII)
 PATH = re.compile(r"[.~]{0,2}/|.*\.[A-Za-z]\w{0,4}$")
 AROUND = 40
 # The forest is fitted on this many findings at most; the dictionary has this many words.
@@ -50,12 +55,14 @@ def shape(value: str) -> str:
                    f"{len(r[0])}" for r in runs)
 
 
-def value_begin(text: str, begin: int, end: int) -> int:
-    """Where the value of a finding begins if its name is part of it, as in ``db.password=...`` or ``token:...``."""
+def value_span(text: str, begin: int, end: int) -> tuple[int, int]:
+    """The value within a finding that has its name in it, as in ``db.password=...``, ``token:...`` or an address with a login."""
+    if login := LOGIN.match(text, begin, end):
+        return login.span(1)
     if name := NAME.match(text, begin, end):
-        return name.end()
+        return name.end(), end
     colon = text.rfind(":", begin, end - 1) + 1
-    return colon if colon and ASSIGNED.search(text[max(begin, colon - AROUND):colon]) else begin
+    return (colon if colon and ASSIGNED.search(text[max(begin, colon - AROUND):colon]) else begin), end
 
 
 def describe(text: str, begin: int, end: int, dictionary: re.Pattern | None) -> dict[str, float]:
@@ -70,8 +77,8 @@ def describe(text: str, begin: int, end: int, dictionary: re.Pattern | None) ->
         "size": n, "changes": sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / n,
         "digits": kinds.count(0) / n, "uppercase": kinds.count(1) / n, "covered": covered / n,
         "path": float(path or before.endswith(("/", "\\")) or ":/" in value),
-        "address": float("@" in value or value.count(".") > 1 or value.startswith("www.")),
-        "assigned": float(bool(ASSIGNED.search(before))),
+        "address": float(bool(ADDRESS.fullmatch(value))),
+        "assigned": float(bool(ASSIGNED.search(before)) or (before[-1:] == ":" and "://" in before and after[:1] == "@")),
         "sentence": float(before[-1:] == " " and after[:1] in (" ", ".", ","))}
 
 
@@ -90,8 +97,8 @@ def candidates(text: Column | str, dictionary: Broadcast) -> Column:
             if dictionary.value else None
         kind = pa.list_(pa.struct([("begin", pa.int32()), ("shape", pa.string()), *((f, pa.float64()) for f in FEATURES)]))
         for texts in batches:
-            yield pa.array([[{"begin": b, "shape": shape(t[b:m.end()])} | describe(t, b, m.end(), common)
-                             for m in CANDIDATE.finditer(t) for b in [value_begin(t, *m.span())]]
+            yield pa.array([[{"begin": b, "shape": shape(t[b:e])} | describe(t, b, e, common)
+                             for m in CANDIDATE.finditer(t) for b, e in [value_span(t, *m.span())]]
                             for t in (x.as_py() or "" for x in texts)], kind)
 
     return found(text)
@@ -133,12 +140,14 @@ def judge(found: DataFrame, forest: RandomForestClassificationModel | None) -> D
 def label_by_format(found: DataFrame) -> DataFrame:
     """Labels for findings whose format leaves no doubt; the others get null.
 
-    Access-key ids (AKIA and 16 signs) and hexadecimal values given to a
-    password or token are secrets, as are encoded ones with slashes. Numbers
-    without letters, e-mail addresses, host names and paths are not; a path
-    given to a password or token may be a key that looks like one.
+    Access-key ids (AKIA and 16 signs) are secrets, and so is what is given to
+    a password or token, if it has digits throughout or often changes between
+    kinds of characters, whatever signs are in it. Numbers without letters,
+    e-mail addresses, host names and paths are not; a path given to a password
+    or token may be a key that looks like one.
     """
     access = F.rlike("shape", F.lit("^A[0-9]")) & (F.col("size") == 20) & (F.col("uppercase") + F.col("digits") == 1)
-    given = (F.col("assigned") == 1) & (F.col("digits") > 0.2) & (F.col("size") >= 16) & (F.col("address") + F.col("path") == 0)
+    mixed = (F.col("digits") > 0.2) | ((F.col("digits") > 0) & (F.col("changes") > 0.35))
+    given = (F.col("assigned") == 1) & mixed & (F.col("size") >= 12) & (F.col("address") + F.col("path") == 0)
     harmless = (F.col("digits") == 1) | (F.col("address") == 1) | ((F.col("path") == 1) & (F.col("assigned") == 0))
     return found.withColumn("label", F.when(harmless, 0).when(access | given, 1))

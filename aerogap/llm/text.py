@@ -17,7 +17,7 @@ import pyarrow as pa
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = " \t\n\x0b\x0c\r"
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 _IS_BLANK = np.zeros(256, bool)
 _IS_BLANK[list(BLANKS.encode())] = True
 _PERIOD = 1 << 16

@@ -23,6 +23,7 @@ from pyspark.sql.window import Window
 from aerogap.llm.pretokens import PieceEncoder
 from aerogap.llm.storage import stored
 from aerogap.llm.text import slices
+from aerogap.llm.worker import kept
 
 LAYOUT = {
     "compression": "zstd", "parquet.writer.version": "PARQUET_2_0",
@@ -31,13 +32,9 @@ LAYOUT = {
     "parquet.enable.dictionary#n_tokens": "false",
 }
 
-_encoders: dict[int, PieceEncoder] = {}
-
-
 def library_encoder(definition: str) -> PieceEncoder:
     """The tokenizers library, called once for each different piece of text."""
-    key = hash(definition)
-    if key not in _encoders:
+    def build() -> PieceEncoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(definition)
@@ -50,8 +47,9 @@ def library_encoder(definition: str) -> PieceEncoder:
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             return np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum())), lengths
 
-        _encoders[key] = PieceEncoder(encode, special)
-    return _encoders[key]
+        return PieceEncoder(encode, special)
+
+    return kept("tokenizers", hash(definition), build)
 
 
 def _encode(tokenizer: Broadcast, end_id: int | None) -> Callable:
@@ -59,7 +57,7 @@ def _encode(tokenizer: Broadcast, end_id: int | None) -> Callable:
         encoder, shard, place = library_encoder(tokenizer.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             done = 0
-            for texts in slices(batch["text"], 8 << 20):
+            for texts in slices(batch["text"], 4 << 20):
                 ids, at = encoder.encode(texts)
                 if end_id is not None:
                     ids, at = np.insert(ids, at[1:], end_id), at + np.arange(len(at))

@@ -65,7 +65,8 @@ def test_sentences_that_begin_alike_stay_unless_many_documents_have_them(spark):
 def test_quality_counts_and_verdict(spark):
     texts = [*ODD, *(prose("en", 100, k) for k in range(40)), "one two three four five six " * 4 + prose("en", 200, 99),
              "line a b\nline a b\n \n \nc", " | ".join(prose("en", 60, 7).split()), "### $$$ " + prose("en", 8, 3)]
-    got = {r.doc_id: r for r in quality_rules.apply_rules(table(spark, list(enumerate(texts)))).collect()}
+    df = table(spark, list(enumerate(texts))).withColumns({c: F.lit("clash") for c in ("n_words", "marks_per_word", "l", "kept")})
+    got = {r.doc_id: r for r in quality_rules.apply_rules(df).collect()}
     for i, t in enumerate(texts):
         t = t or ""
         w = WORD.findall(t)

@@ -25,6 +25,16 @@ def test_languages_of_unseen_texts(spark):
     assert table(spark, [(1, "text")]).select(languages.identify("text", nothing)["lang"]).head()[0] == "und"
 
 
+def test_one_long_text_with_the_wrong_language_changes_nothing(spark):
+    known = table(spark, [(k, prose("en", 80, k)) for k in range(60)]).union(
+        table(spark, [(100 + k, prose("fr", 80, k)) for k in range(60)], "fr"))
+    long = table(spark, [(200, prose("fr", 20_000, 7))])  # French, marked as English for this test
+    new = table(spark, [(k, prose(x, 10, 2000 + k)) for k, x in enumerate(["en", "fr"] * 40)])
+    got = [[r[0] for r in new.orderBy("doc_id").select(languages.identify("text", languages.learn(docs))["lang"]).collect()]
+           for docs in (known, known.union(long))]
+    assert got[0] == got[1] == ["en", "fr"] * 40
+
+
 def test_phrases_are_longest_matches():
     sample, text = "abracadabra", "abrabracadxbra"
     automaton = languages.SuffixAutomaton(np.frombuffer(sample.encode(), np.uint8))
@@ -102,6 +112,32 @@ def test_secrets_with_signs_in_name_or_value(spark):
     assert got == {k: v for k, v in secret.items() if k >= 350}
 
 
+def test_tokens_and_passwords_that_look_like_addresses(spark):
+    draw = random.Random(6)  # all values below are made up for this test
+    code = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789"
+
+    def value(n: int, signs: str = code) -> str:
+        return "".join(draw.choices(signs, k=n)) + "7"
+
+    texts, secret = [], {}
+    for k in range(600):
+        before, word, after = [
+            ('token = "', f"eyJ{value(30)}.eyJ{value(60)}.{value(42)}", '"'),
+            ("password=", f"{value(6)}@{value(8)}", ""),
+            ("see postgres://admin:", value(13), "@db1.example.com/sales for it"),
+            ("write to ", f"{value(6, 'abcdef')}@mail{k % 9}.example.com", ""),
+            ("api_key: ", value(31, "0123456789abcdef"), ""),
+            ("at ", f"www{k % 9}.{value(5, 'abcdef')}.example.org/page{k}", "")][k % 6]
+        begin = f"{prose('en', 10, k)} {before}"
+        texts.append((k, f"{begin}{word}{after} {prose('en', 10, -k)}"))
+        if k % 6 in (0, 1, 2, 4):
+            secret[k] = (len(begin), len(word))
+    found = secret_scan.findings(table(spark, texts))
+    labelled = secret_scan.label_by_format(found)
+    rows = secret_scan.judge(found.filter("doc_id >= 300"), secret_scan.fit(labelled.filter("doc_id < 300"))).collect()
+    assert {r.doc_id: (r.begin, int(r.size)) for r in rows if r.secret} == {k: v for k, v in secret.items() if k >= 300}
+
+
 def test_top_products_match_all_pairs(spark):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(700, 8)).round(1).tolist()

@@ -5,11 +5,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from aerogap.llm import bpe, token_store
+from aerogap.llm.text import run_hashes
 from tests.llm.rows import ODD, prose, table
 
 
@@ -29,6 +31,8 @@ def test_bpe_matches_library_and_decodes(spark, library):
     rows = df.select("doc_id", bpe.encode("text", tokenizer).alias("ids"))
     both = df.select("doc_id", bpe.round_trip("text", tokenizer).alias("p")).select("doc_id", "p.*")
     assert set(both.collect()) == set(rows.select("*", bpe.decode("ids", tokenizer).alias("text")).collect())
+    tested = df.select("doc_id", bpe.checked("text", tokenizer).alias("p")).select("doc_id", "p.*").collect()
+    assert {(r.doc_id, r.ids, True) for r in both.collect()} == set(map(tuple, tested))
     got = {r[0]: r for r in rows.select("doc_id", "ids", bpe.n_ids("ids"), bpe.decode("ids", tokenizer)).collect()}
     for i, text in enumerate(texts):
         ids = _expected(library, text)
@@ -37,6 +41,18 @@ def test_bpe_matches_library_and_decodes(spark, library):
         assert got[i][3] == library.decode(ids, skip_special_tokens=False) == (text or "")
 
 
+def test_pieces_whose_hashes_collide_get_their_own_ids(spark, library):
+    bits = [bin(i).count("1") % 2 for i in range(2048)]  # such words collide under any polynomial hash modulo 2^64
+    words = ["".join("ab"[b ^ x] for b in bits) for x in (0, 1)]
+    codes = run_hashes(np.frombuffer("".join(words).encode(), np.uint8).astype(np.uint64), np.array([0, 2048]))
+    assert codes[0] == codes[1]
+    tokenizer = bpe.read_tokenizer(spark)
+    for encoder in (bpe._shared(tokenizer)[1], token_store.library_encoder(tokenizer.value)):
+        for texts in ([*words, "c", words[1]], [words[1]], [words[0]]):
+            ids, at = encoder.encode(pa.array(texts))
+            assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [_expected(library, t) for t in texts]
+
+
 def test_token_files_keep_order_and_positions(spark, library, tmp_path):
     texts = list(enumerate([*ODD, *(prose("en", 50, k) for k in range(30))]))
     texts += [(3, "repeated key"), (None, "no key")]
