@@ -60,9 +60,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packed token ids and their number; ``exact`` tells whether they decode to the text itself."""
-    coded = docs.withColumn("p", bpe.round_trip("text", bpe.read_tokenizer(spark)))
+    coded = docs.withColumn("p", bpe.checked("text", bpe.read_tokenizer(spark)))
     return coded.select("doc_id", "lang", "source", F.col("p.ids").alias("ids"), bpe.n_ids("p.ids").alias("n_tokens"),
-                        (F.col("p.text") == F.coalesce("text", F.lit(""))).alias("exact"))
+                        "p.exact")
 
 
 STAGES = [
