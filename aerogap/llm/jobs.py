@@ -24,10 +24,12 @@ from aerogap.llm import (
     vector_search,
     whitening,
 )
+from aerogap.llm.storage import short_batches
 from aerogap.session import job_dir
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
+    short_batches(spark)
     return spark.read.parquet(f"{root}/documents.parquet")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from aerogap.session import job_dir
 
@@ -16,3 +16,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{job_dir(df.sparkSession, name)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Spark send Python workers at most ``rows`` rows at a time, for this session.
+
+    A batch is held by Spark and by the worker, and its answer again by both.
+    At Spark's usual 10,000 rows, long texts take hundreds of megabytes that way.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)
