@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerogap.llm import bpe, jaccard_join, languages, line_templates, mixture
-from aerogap.llm.storage import stored
+from aerogap.llm.storage import short_batches, stored
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,6 +23,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     half lacks is taken from the text's own half. If no language is more likely
     than all others together, the given one stays.
     """
+    short_batches(spark)
     half = F.pmod(F.xxhash64("text"), F.lit(2))
     learned = [languages.learn(docs.filter(half == k)).value for k in (0, 1)]
     if not any(learned):
@@ -47,6 +48,7 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, and one of repeated rows."""
+    short_batches(spark)
     kept = jaccard_join.near_copies(docs).filter("keep").select(docs.columns)
     repeated = docs.groupBy("doc_id", F.xxhash64("text")).count().filter("count > 1").head(1)
     return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
@@ -60,6 +62,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packed token ids and their number; ``exact`` tells whether they decode to the text itself."""
+    short_batches(spark)
     coded = docs.withColumn("p", bpe.checked("text", bpe.read_tokenizer(spark)))
     return coded.select("doc_id", "lang", "source", F.col("p.ids").alias("ids"), bpe.n_ids("p.ids").alias("n_tokens"),
                         "p.exact")
