@@ -148,6 +148,37 @@ def mask(rows: DataFrame, truth: DataFrame, design_keys: list[str]) -> DataFrame
             .join(st, [*design_keys, "network", "station", "series", "day"], "left_anti"))
 
 
+def hidden_blocks(station_daily: DataFrame, designs: DataFrame, every: int = 10) -> DataFrame:
+    """Days that each design hides: blocks of ``length`` days, the second of ``every`` ones, from the network's first day.
+
+    ``designs`` has a row per ``scenario`` with its ``series`` and ``length``.
+    The result has the keys of truth rows, without a station.
+    """
+    first = station_daily.groupBy("network").agg(F.min("day").alias("_first"))
+    days = station_daily.select("network", "series", "day").distinct().join(first, "network")
+    block = F.floor(F.datediff("day", "_first") / F.col("length"))
+    return (days.join(F.broadcast(designs), "series").where(block % every == 1)
+            .select("scenario", "network", "series", F.lit(None).cast("string").alias("station"), "day"))
+
+
+def gap_lengths(daily: DataFrame, hidden: DataFrame) -> DataFrame:
+    """``gap_days`` of each hidden day: the unbroken run of days around it without a mean that is left.
+
+    Runs end at the network's first and last day. Windows hold a scenario's
+    days of one series, a row per calendar day at most.
+    """
+    keys = ["scenario", "network", "series"]
+    span = daily.groupBy("network").agg(F.date_sub(F.min("day"), 1).alias("_start"), F.date_add(F.max("day"), 1).alias("_end"))
+    left = (daily.where(F.col("mean_value").isNotNull()).join(hidden.select(*keys).distinct(), ["network", "series"])
+            .join(hidden.select(*keys, "day"), [*keys, "day"], "left_anti").select(*keys, "day", F.col("day").alias("_seen")))
+    rows = left.unionByName(hidden.select(*keys, "day", F.lit(None).cast("date").alias("_seen")))
+    by_day = Window.partitionBy(*keys).orderBy("day")
+    before = F.last("_seen", ignorenulls=True).over(by_day)
+    after = F.first("_seen", ignorenulls=True).over(by_day.rowsBetween(0, Window.unboundedFollowing))
+    return (rows.withColumns({"_before": before, "_after": after}).where(F.col("_seen").isNull()).join(span, "network")
+            .select(*keys, "day", (F.datediff(F.coalesce("_after", "_end"), F.coalesce("_before", "_start")) - 1).alias("gap_days")))
+
+
 def tag_with_scenarios(clean: DataFrame, scenarios: list[str]) -> DataFrame:
     """One copy of each clean row per scenario (the training store keeps a copy each)."""
     return clean.withColumn("scenario", F.explode(F.array(*[F.lit(s) for s in scenarios])))

@@ -60,16 +60,20 @@ SCORE_LEVEL = 0.95
 
 
 def scenario_daily(spark: SparkSession, root: str, scenarios: list[str] | None = None,
-                   cov: "ho_plans.Coverage | None" = None):
+                   cov: "ho_plans.Coverage | None" = None, truth: DataFrame | None = None):
     """Training daily means of every grid scenario (or the named ones), and the hidden truth.
 
     Each scenario's pooled daily means come from station-day sums with that
     scenario's hidden keys removed, so no hourly copy per scenario is built.
+    ``truth`` replaces the grid's hidden rows by others.
     """
     cov = cov or ho_plans.coverage(spark, root)
-    designs = ho_plans.grid_designs(spark, root, scenarios)
-    truth = ho_plans.cut(cov, designs)
-    # The grid is fixed metadata: one row per scenario of the series table.
+    if truth is None:
+        designs = ho_plans.grid_designs(spark, root, scenarios)
+        truth = ho_plans.cut(cov, designs)
+    else:
+        designs = truth.select("scenario").distinct()
+    # Scenarios are fixed metadata: their number follows from the series table.
     scenarios = [r.scenario for r in designs.select("scenario").collect()]
     tagged = holdout_ops.tag_with_scenarios(cov.station_daily, scenarios)
     kept = holdout_ops.mask(tagged, truth, ["scenario"])
@@ -100,7 +104,7 @@ class ModelRun:
         self.p = len(self.codes)
         self.observed = None
         if frame is None:
-            daily, truth = scenario_daily(spark, root, cov=cov)
+            daily, truth = scenario_daily(spark, root, cov=cov, truth=truth)
             # Days at or below zero can't be fitted, but they are observed.
             self.observed = cut_lineage(daily.where("value IS NOT NULL").withColumnRenamed("value", "y"))
             frame = _frame(spark, root, self.observed.withColumnRenamed("y", "value"), MODEL_KEYS)
