@@ -9,7 +9,9 @@ Estimation, per fit key (for example network and scenario):
    likelihood of an AR(1) state observed with noise, gaps included; the noise
    fixes the Gamma shape;
 4. the correlation of innovations between series, constant among all but the
-   last; the last one's loadings on the others change through the year.
+   last; the last one's loadings on the others change through the year;
+5. from there, all of them together by expectation-maximisation, until the
+   likelihood rises no further (``daily_likelihood``).
 
 The result is a parameter table in the same long form as imported draws
 (param, idx, value), so the smoother and every model job apply to our fits
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerogap.functions.calendar import HARMONICS, WEEKDAY_CONTRASTS, with_calendar
+from aerogap.operators import daily_likelihood as ml
 from aerogap.operators import fit
 from aerogap.operators.smoother import digamma, trigamma
 from aerogap.session import cut_lineage
@@ -127,8 +130,11 @@ def fit_states(resid: DataFrame, keys: list[str]) -> DataFrame:
     return resid.select(*k, F.unix_date("day").alias("n_day"), "r", "rc").groupBy(*k).applyInPandas(estimate, schema)
 
 
-def fit_daily_model(frame: DataFrame, keys: list[str], codes: list[tuple[str, int]]) -> DataFrame:
-    """Parameter table (keys, param, idx, value) of the daily model for every key."""
+def fit_daily_model(frame: DataFrame, keys: list[str], codes: list[tuple[str, int]], together: bool = True) -> DataFrame:
+    """Parameter table (keys, param, idx, value) of the daily model for every key.
+
+    Without ``together`` the stepwise estimates are returned as they are.
+    """
     k = [*keys, "series"]
     # The regression estimates and the residuals feed several joins each
     # (states, innovations, the parameter table); they are materialised
@@ -156,7 +162,107 @@ def fit_daily_model(frame: DataFrame, keys: list[str], codes: list[tuple[str, in
                                       F.col("corr").alias("value")))
              .unionByName(loadings.select(*keys, F.lit("loading").alias("item"), F.col("param").alias("series"),
                                           F.col("idx").alias("other"), F.col("estimate").alias("value"))))
-    return assemble_parameters(items, keys, codes)
+    start = cut_lineage(assemble_parameters(items, keys, codes))
+    return estimate_together(frame, start, keys, codes) if together else start
+
+
+def starting_state(tables: list[dict[tuple[str, str], float]], p: int) -> ml.State:
+    """The state of several fits from their parameters; a series without any gets a plain start."""
+    k = len(HARMONICS) + 1
+    state = ml.State(np.full((len(tables), p), 0.5), np.full((len(tables), p), 0.02), np.zeros((len(tables), p - 1, p - 1)),
+                     np.zeros((len(tables), p - 1, k)), np.zeros((len(tables), k)))
+    for b, values in enumerate(tables):
+        def get(param: str, *idx: int, default: float = 0.0, values: dict = values) -> float:
+            value = values.get((param, ",".join(map(str, idx))), default)
+            return value if np.isfinite(value) else default
+
+        tau = np.array([get("tau", i, default=0.3) for i in range(1, p + 1)])
+        state.phi[b] = [min(get("arcoef_phi", i, default=0.5), 0.99) for i in range(1, p + 1)]
+        state.noise[b] = trigamma(np.array([get("alpha", i, default=50.0) for i in range(1, p + 1)]))
+        root = tau[:-1, None] * np.array([[get("L_save", i, j) for j in range(1, p)] for i in range(1, p)])
+        table = tau[-1] * np.array([[get("miu_cov", j), *(get("betas_cov", j, h) for h in range(1, k))] for j in range(1, p + 1)])
+        state.first[b] = root @ root.T
+        state.load[b] = np.linalg.solve(root.T, table[:-1])
+        own = table[-1] if table[-1, 0] > 0 else -table[-1]
+        room = 0.8 * own[0] / max(np.abs(own[1:]).sum(), 1e-12)  # the standard deviation must stay positive all year
+        state.own[b] = np.append(max(own[0], 1e-2), min(1.0, room) * own[1:])
+    return state
+
+
+def estimate_together(frame: DataFrame, start: DataFrame, keys: list[str], codes: list[tuple[str, int]]) -> DataFrame:
+    """Maximum likelihood parameters of every key, from those of ``start``.
+
+    ``keys`` begin with the network, whose fits share a group. Adds the
+    parameters ``loglik`` (penalties included) and ``converged`` (1 or 0).
+    """
+    p, rest = len(codes), keys[1:]
+    own = [t for t in fit.TERMS if t not in ("intercept", "trend")]
+    designed = fit.with_design(frame).select(*keys, "code", "trend_group", "day", "y", *fit.TERMS)
+
+    def run(rows: pd.DataFrame, params: pd.DataFrame) -> pd.DataFrame:
+        columns = [*keys, "param", "idx", "value"]
+        if rows.empty or params.empty:
+            return params[columns]
+        named = params.set_index([params[rest].astype(str).agg("|".join, axis=1) if rest else pd.Series("", params.index)])
+        fits = sorted(named.index.unique())
+        fit_of = pd.Index(fits).get_indexer(rows[rest].astype(str).agg("|".join, axis=1) if rest else np.full(len(rows), ""))
+        n_day = (pd.to_datetime(rows["day"]) - pd.Timestamp(0)).dt.days.to_numpy()
+        t, series = n_day - n_day.min(), rows["code"].to_numpy() - 1
+        days = t.max() + 1
+        y = np.full((days, len(fits), p), np.nan)
+        y[t, fit_of, series] = np.log(rows["y"].to_numpy(float))
+        groups = sorted(rows["trend_group"].unique())
+        terms = np.zeros((days, p, p * (1 + len(own)) + len(groups)))
+        for c in range(p):
+            of, at = series == c, c * (1 + len(own))
+            terms[t[of], c, at] = 1.0
+            terms[t[of], c, at + 1:at + 1 + len(own)] = rows.loc[of, own].to_numpy(float)
+            if of.any():
+                terms[t[of], c, p * (1 + len(own)) + groups.index(rows.loc[of, "trend_group"].iloc[0])] = rows.loc[of, "trend"]
+        angle = 2 * np.pi * (np.arange(days) + n_day.min()) / 365.25
+        season = np.column_stack([np.ones(days), np.cos(angle), np.cos(2 * angle), np.sin(angle), np.sin(2 * angle)])
+        tables = [dict(zip(zip(part["param"], part["idx"]), part["value"])) for part in (named.loc[[f]] for f in fits)]
+        state = starting_state(tables, p)
+        penalty = np.full(terms.shape[-1], ml.MEAN_RIDGE / np.median(np.einsum("tbii->bi", state.covariance(season)) / days))
+        penalty[:p * (1 + len(own)):1 + len(own)] = 1e-6
+        state, beta, history, done = ml.estimate(y, terms, penalty, season, state)
+        out = []
+        for b, name in enumerate(fits):
+            known = np.isfinite(y[:, b]).any(0)
+            values = tables[b] | fitted_parameters(state, b, beta[b], season, known, own, {
+                int(c): groups.index(g) for c, g in zip(series, rows["trend_group"])})
+            values |= {("loglik", "1"): history[-1][b], ("converged", "1"): float(done[b])}
+            part = pd.DataFrame([(*k, v) for k, v in values.items()], columns=["param", "idx", "value"])
+            out.append(part.assign(**{k: named.loc[[name], k].iloc[0] for k in keys})[columns])
+        return pd.concat(out, ignore_index=True)
+
+    schema = ", ".join([*[f"{k} string" for k in keys], "param string", "idx string", "value double"])
+    return designed.groupBy(keys[0]).cogroup(start.groupBy(keys[0])).applyInPandas(run, schema)
+
+
+def fitted_parameters(state: ml.State, b: int, beta: np.ndarray, season: np.ndarray, known: np.ndarray, own: list[str],
+                      trend_of: dict[int, int]) -> dict[tuple[str, str], float]:
+    """One fit's parameters in the form of the model's parameter table; series without data are left out."""
+    p, width = len(known), 1 + len(own)
+    values: dict[tuple[str, str], float] = {}
+    total = np.einsum("tii->i", state.covariance(season)[:, b]) / len(season)
+    tau = np.sqrt(total)
+    for c in np.flatnonzero(known).tolist():
+        terms = dict(zip(own, beta[c * width + 1:(c + 1) * width].tolist()))
+        shape = noise_shape(float(state.noise[b, c]))
+        values["miu", f"{c + 1}"] = beta[c * width] - float(digamma(np.array([shape]))[0] - np.log(shape))
+        values["alpha", f"{c + 1}"], values["arcoef_phi", f"{c + 1}"] = shape, float(state.phi[b, c])
+        values["tau", f"{c + 1}"], values["factor_trend", f"{c + 1}"] = float(tau[c]), beta[p * width + trend_of[c]]
+        values |= {("betas", f"{c + 1},{h}"): terms[name] for h, name in enumerate(HARMONICS, 1)}
+        values |= {("factor_w", f"{c + 1},{d}"): terms[f"dow_{d}"] for d in WEEKDAY_CONTRASTS}
+    root = np.linalg.cholesky(state.first[b] + 1e-12 * np.eye(p - 1))
+    table = np.vstack([root.T @ state.load[b], state.own[b]]) / tau[-1]
+    for j in range(p):
+        values["miu_cov", f"{j + 1}"] = table[j, 0]
+        values |= {("betas_cov", f"{j + 1},{h}"): table[j, h] for h in range(1, table.shape[1])}
+        if j < p - 1:
+            values |= {("L_save", f"{j + 1},{i + 1}"): root[j, i] / tau[j] for i in range(p - 1)}
+    return {k: float(v) for k, v in values.items()}
 
 
 def noise_shape(noise_var: float) -> float:
