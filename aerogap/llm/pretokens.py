@@ -20,8 +20,9 @@ from aerogap.llm.text import run_hashes, slices, utf8
 BLANK, LETTER, NUMBER, OTHER = 0, 1, 2, 3
 # English endings that the split pattern cuts off after an apostrophe.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
-REMEMBERED_IDS = 1 << 21
+REMEMBERED_IDS = 1 << 22
 COMPARED = 1 << 18
+LOW_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 
 
 @lru_cache(maxsize=1)
@@ -59,11 +60,17 @@ def piece_starts(points: np.ndarray, edge: np.ndarray) -> np.ndarray:
     return start
 
 
+def first_eight(data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The first eight bytes of each run as one number; ``data`` goes on for eight bytes after the last run."""
+    windows = np.ndarray(len(data) - 7, "<u8", buffer=data, strides=(1,))
+    return windows[begin] & LOW_BYTES[np.minimum(size, 8)]
+
+
 def equal_runs(a: np.ndarray, a_begin: np.ndarray, a_size: np.ndarray,
                b: np.ndarray, b_begin: np.ndarray, b_size: np.ndarray) -> np.ndarray:
-    """Whether each run of ``a`` equals the run of ``b`` beside it."""
-    equal = a_size == b_size
-    same = np.flatnonzero(equal)
+    """Whether each run of ``a`` equals the run of ``b`` beside it; both go on for eight bytes after the last run."""
+    equal = (a_size == b_size) & (first_eight(a, a_begin, a_size) == first_eight(b, b_begin, b_size))
+    same = np.flatnonzero(equal & (a_size > 8))
     ends = np.cumsum(a_size[same])
     start = 0
     while start < len(same):  # in blocks, to keep the index arrays small
@@ -105,8 +112,8 @@ class PieceEncoder:
         """Encode pieces and keep them; returns their rows."""
         raw = [p.encode() for p in pieces]
         ends = self.at[-1] + np.cumsum([len(b) for b in raw])
-        if ends[-1] > len(self.bytes):
-            self.bytes = np.resize(self.bytes, 2 * int(ends[-1]))
+        if ends[-1] + 8 > len(self.bytes):
+            self.bytes = np.resize(self.bytes, 2 * int(ends[-1]) + 8)
         self.bytes[self.at[-1]:ends[-1]] = np.frombuffer(b"".join(raw), np.uint8)
         self.at = np.append(self.at, ends)
         ids, lengths = self.encode_pieces(pieces)
@@ -161,11 +168,12 @@ class PieceEncoder:
         first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
         at_byte = np.append(np.flatnonzero((data & 0xC0) != 0x80)[starts], len(data))
         begin, size = at_byte[:-1], np.diff(at_byte)
-        alone = ~equal_runs(data, begin, size, data, begin[first[codes]], size[first[codes]])
+        longer = np.append(data, np.zeros(8, np.uint8))
+        alone = ~equal_runs(longer, begin, size, longer, begin[first[codes]], size[first[codes]])
         rows, known = self._rows(text, starts, first, different)
         hits = np.flatnonzero(known)
         wrong = np.zeros(len(different), bool)
-        wrong[hits] = ~equal_runs(data, begin[first[hits]], size[first[hits]], self.bytes,
+        wrong[hits] = ~equal_runs(longer, begin[first[hits]], size[first[hits]], self.bytes,
                                   self.at[rows[hits]], np.diff(self.at)[rows[hits]])
         alone |= wrong[codes]
         rows = rows[codes]
