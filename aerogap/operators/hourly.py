@@ -1,20 +1,14 @@
-"""The hourly strategy: hourly inputs, effect decomposition and contamination scores.
+"""Hourly model input, and the plain decomposition of log readings into mean effects.
 
-The hourly model explains log readings by hour of day, station, day and
-station-day effects, and treats a small share of readings as contamination
-(spikes and false zeros) from a half-Cauchy component. Its contamination rate
-is allowed to change at one step date.
+The fitted model, which spikes and false zeros cannot move, is in ``hourly_model``.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerogap.functions.calendar import STUDY_END, STUDY_START, with_calendar
-from aerogap.functions.stats import log_gamma
 from aerogap.session import cut_lineage
 
 STEP_DATE = "2020-01-01"
