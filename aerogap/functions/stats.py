@@ -32,6 +32,42 @@ def log_gamma(x: Column) -> Column:
     return F.when(x > 0, stirling - shift)
 
 
+def log_minus_digamma(x: Column) -> Column:
+    """log x - digamma(x) for x > 0, with full relative precision for large x too.
+
+    The argument is shifted by six, as in ``log_gamma``; the logarithms of both
+    arguments are subtracted before they are rounded.
+    """
+    z = x + 6.0
+    steps = sum((1.0 / (x + float(k)) for k in range(1, 6)), 1.0 / x)
+    tail = (1.0 / (2.0 * z) + 1.0 / (12.0 * F.pow(z, 2)) - 1.0 / (120.0 * F.pow(z, 4))
+            + 1.0 / (252.0 * F.pow(z, 6)) - 1.0 / (240.0 * F.pow(z, 8)) + 1.0 / (132.0 * F.pow(z, 10)))
+    return steps - F.log1p(6.0 / x) + tail
+
+
+def trigamma(x: Column) -> Column:
+    """The derivative of digamma for x > 0."""
+    z = x + 6.0
+    steps = sum((1.0 / F.pow(x + float(k), 2) for k in range(1, 6)), 1.0 / F.pow(x, 2))
+    return (steps + 1.0 / z + 1.0 / (2.0 * F.pow(z, 2)) + 1.0 / (6.0 * F.pow(z, 3))
+            - 1.0 / (30.0 * F.pow(z, 5)) + 1.0 / (42.0 * F.pow(z, 7)))
+
+
+def gamma_shape(spread: Column, steps: int = 8) -> Column:
+    """The shape a > 0 with log a - digamma(a) = ``spread``; null unless ``spread`` > 0.
+
+    Newton steps on 1/a, from a start that is within 2% everywhere.
+    """
+    spread = F.when(spread > 0, spread)
+    start = (3.0 - spread + F.sqrt(F.pow(spread - 3.0, 2) + 24.0 * spread)) / (12.0 * spread)
+
+    def step(a: Column, _: Column) -> Column:
+        slope = F.pow(a, 2) * (1.0 / a - trigamma(a))
+        return 1.0 / (1.0 / a + (log_minus_digamma(a) - spread) / slope)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)
+
+
 def gamma_logpdf(y: Column, shape: Column, mean: Column) -> Column:
     """Gamma log density with the given shape and mean (rate = shape / mean), constants kept."""
     return (shape * F.log(shape / mean) - log_gamma(shape) + (shape - 1.0) * F.log(y)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerogap.functions.calendar import HARMONICS, with_calendar
+from aerogap.functions.stats import gamma_logpdf
 
 DRAW_KEYS = ["fit_id", "chain", "iteration", "param", "idx"]
 MAX_LAG = 100
@@ -151,7 +152,7 @@ def predict_days(kept: DataFrame, days: DataFrame) -> DataFrame:
 
     ``days`` has ``fit_id, code, day`` and columns to carry along. Only the
     states of those days are joined, and a draw that lacks a term of a day
-    makes no prediction for it.
+    makes no prediction for it. ``shape`` is the draw's Gamma shape, if it has one.
     """
     draw = ["fit_id", "chain", "iteration", "code"]
     at = F.split("idx", ",")
@@ -161,9 +162,9 @@ def predict_days(kept: DataFrame, days: DataFrame) -> DataFrame:
         match = F.col("param") == name
         return F.max(F.when(match if k is None else match & (second == k), F.col("value")))
 
-    terms = (kept.where(F.col("param").isin("miu", "factor_trend", "betas", "factor_w"))
+    terms = (kept.where(F.col("param").isin("miu", "alpha", "factor_trend", "betas", "factor_w"))
              .groupBy("fit_id", "chain", "iteration", first.alias("code"))
-             .agg(term("miu").alias("_miu"), term("factor_trend").alias("_trend"),
+             .agg(term("miu").alias("_miu"), term("alpha").alias("shape"), term("factor_trend").alias("_trend"),
                   *[term("betas", k).alias(f"_{h}") for k, h in enumerate(HARMONICS, start=1)],
                   F.array(*[term("factor_w", d) for d in range(1, 8)]).alias("_weekdays")))
     states = (kept.where(F.col("param") == "factor_d")
@@ -172,7 +173,7 @@ def predict_days(kept: DataFrame, days: DataFrame) -> DataFrame:
     log_mean = (F.col("_miu") + seasonal + F.col("_trend") * F.col("trend")
                 + F.get("_weekdays", F.col("dow") - 1) + F.col("_state"))
     return (with_calendar(days).join(states, ["fit_id", "code", "day_index"]).join(terms, draw)
-            .select(*days.columns, "chain", "iteration", F.exp(log_mean).alias("prediction"))
+            .select(*days.columns, "chain", "iteration", F.exp(log_mean).alias("prediction"), "shape")
             .where(F.col("prediction").isNotNull()))
 
 
@@ -186,3 +187,67 @@ def score_predictions(predicted: DataFrame, by: list[str]) -> DataFrame:
     return predicted.groupBy(*by).agg(
         F.count("*").alias("n"), F.avg(error).alias("bias"), F.sqrt(F.avg(error * error)).alias("rmse"),
         F.sqrt(F.sum("sum_sq") / F.sum("n_draws")).alias("rmse_draws"))
+
+
+def day_densities(predicted: DataFrame, by: list[str]) -> DataFrame:
+    """Log predictive density of each observed day over all draws, and how much it varies between them.
+
+    ``predicted`` has a row per draw and day: ``prediction, shape`` and the
+    observed mean ``y``. Draws without a positive shape are left out, and days
+    with fewer than two draws. ``log_density`` is the log of the mean density,
+    taken relative to the day's likeliest draw, so it stays finite where the
+    densities themselves underflow. A day's draws are held as one array, whose
+    length the sampler's settings bound.
+    """
+    mean = F.when(F.col("prediction") > 0, F.col("prediction"))
+    shape = F.when(F.col("shape") > 0, F.col("shape"))
+    highest = F.array_max("_all")
+    relative = F.aggregate("_all", F.lit(0.0), lambda total, d: total + F.exp(d - highest))
+    return (predicted.withColumn("_d", gamma_logpdf(F.col("y"), shape, mean)).where(F.col("_d").isNotNull())
+            .groupBy(*by).agg(F.collect_list("_d").alias("_all"), F.var_samp("_d").alias("variance"))
+            .where(F.size("_all") >= 2)
+            .select(*by, (highest + F.log(relative / F.size("_all"))).alias("log_density"), "variance"))
+
+
+def predictive_accuracy(days: DataFrame, by: list[str], unreliable: float = 0.4) -> DataFrame:
+    """WAIC on training days and log predictive density on hidden days.
+
+    ``days`` comes from ``day_densities``, with a flag ``hidden``. The variance
+    of a day's log density over the draws is its effective number of
+    parameters; above ``unreliable`` the criterion can't be trusted there.
+    """
+    def training(value: Column) -> Column:
+        return F.when(~F.col("hidden"), value)
+
+    return (days.groupBy(*by)
+            .agg(F.count(training(F.lit(1))).alias("n"), F.sum(training(F.col("log_density"))).alias("lppd"),
+                 F.sum(training(F.col("variance"))).alias("p_waic"),
+                 F.count_if(~F.col("hidden") & (F.col("variance") > unreliable)).alias("n_unreliable"),
+                 F.count_if("hidden").alias("n_hidden"),
+                 F.sum(F.when(F.col("hidden"), F.col("log_density"))).alias("lpd_hidden"))
+            .select(*by, "n", "lppd", "p_waic", (-2.0 * (F.col("lppd") - F.col("p_waic"))).alias("waic"),
+                    "n_unreliable", "n_hidden", "lpd_hidden"))
+
+
+def yearly_exposure(days: DataFrame, predicted: DataFrame, by: list[str]) -> DataFrame:
+    """Yearly means with missing days filled by every draw, beside the remaining days' mean and the truth.
+
+    ``days`` has every day of the period with ``mean_value`` and ``missing``;
+    ``predicted`` every draw's ``prediction`` of the missing ones. A draw that
+    can't predict one of a year's missing days has no mean for that year.
+    """
+    present = F.when(~F.col("missing"), F.col("mean_value"))
+    years = days.groupBy(*by, F.year("day").alias("year")).agg(
+        F.count("*").alias("n_days"), F.count_if("missing").alias("n_missing"), F.sum(present).alias("_present"),
+        F.avg(present).alias("naive_mean"), F.avg("mean_value").alias("true_mean"))
+    filled = (F.coalesce("_present", F.lit(0.0)) + F.col("_filled")) / F.col("n_days")
+    drawn = (predicted.groupBy(*by, F.year("day").alias("year"), "chain", "iteration")
+             .agg(F.count("*").alias("_n"), F.sum("prediction").alias("_filled"))
+             .join(years, [*by, "year"]).where(F.col("_n") == F.col("n_missing"))
+             .withColumn("_mean", filled).groupBy(*by, "year")
+             .agg(F.avg("_mean").alias("_estimate"), F.percentile("_mean", [0.025, 0.975]).alias("_q")))
+    whole = F.when(F.col("n_missing") == 0, F.col("true_mean"))
+    return (years.join(drawn, [*by, "year"], "left")
+            .select(*by, "year", "n_days", "n_missing", F.coalesce(whole, "_estimate").alias("estimate"),
+                    F.coalesce(whole, F.col("_q")[0]).alias("lower"),
+                    F.coalesce(whole, F.col("_q")[1]).alias("upper"), "naive_mean", "true_mean"))

@@ -255,9 +255,15 @@ def encode_series(raw: DataFrame, levels: DataFrame) -> DataFrame:
             .select("reading_id", "pollutant", "series", "code"))
 
 
-def gamma_sufficient_stats(clean: DataFrame) -> DataFrame:
-    """Count, sum and sum of logs of positive readings per station, series and day."""
+def positive_day_totals(clean: DataFrame) -> DataFrame:
+    """Count, sum and sum of logs of a station-day's positive readings, and whether any two differ."""
     return (clean.where(F.col("value") > 0)
             .groupBy("network", "station", "series", "day")
             .agg(F.count("value").alias("n"), F.sum("value").alias("sum_y"),
-                 F.sum(F.log("value")).alias("sum_log_y")))
+                 F.sum(F.log("value")).alias("sum_log_y"),
+                 (F.min("value") < F.max("value")).alias("varies")))
+
+
+def gamma_sufficient_stats(clean: DataFrame) -> DataFrame:
+    """Count, sum and sum of logs of positive readings per station, series and day."""
+    return positive_day_totals(clean).drop("varies")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerogap.functions.calendar import STUDY_START
+from aerogap.functions.calendar import STUDY_END, STUDY_START
 from aerogap.operators import draws as dr
 from aerogap.operators import panel
 from aerogap.plans import baselines
 from aerogap.plans import holdout as ho
-from aerogap.session import job_dir
+from aerogap.session import cut_lineage, job_dir
 from aerogap.sources import store, tables
 from aerogap.sources.readings import load_clean
 
@@ -101,3 +101,57 @@ def predict_from_saved_draws(spark: SparkSession, root: str, write_to: str | Non
     return (scores.join(baselines.benchmark_columns(baselines.benchmark(cov, truth)), keys[1:], "left")
             .select(*keys, "n", "bias", "rmse", "rmse_draws", "last_day_bias", "last_day_rmse",
                     "same_weekday_bias", "same_weekday_rmse"))
+
+
+class SavedFits:
+    """Fits that the sampler saved whole, the daily means of their networks and the days hidden from them."""
+
+    keys = ["fit_id", "network", "scenario", "series"]
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.kept = dr.kept_draws(tables.saved_draws(spark, root))
+        self.fits = self.kept.select("fit_id", "network", "scenario").distinct()
+        self.codes = tables.series_levels(spark, root).select("series", "code")
+        cov = ho.coverage(spark, root)
+        self.daily = cov.daily.select("network", "series", "day", "mean_value")
+        self.truth = ho.cut(cov, ho.grid_designs(spark, root)).where(F.col("station").isNull())
+
+    def flag_hidden(self, days: DataFrame) -> DataFrame:
+        """Add ``hidden``: whether the fit's scenario hides the series on that day."""
+        hidden = self.truth.select("network", "scenario", "series", "day", F.lit(True).alias("hidden"))
+        return (days.join(hidden, ["network", "scenario", "series", "day"], "left")
+                .withColumn("hidden", F.coalesce("hidden", F.lit(False))))
+
+
+def predictive_density(spark: SparkSession, root: str) -> DataFrame:
+    """How well saved fits predict, over all their draws: WAIC on training days, log density on hidden ones."""
+    saved = SavedFits(spark, root)
+    observed = (saved.daily.where((F.col("mean_value") > 0) & F.col("day").between(STUDY_START, STUDY_END))
+                .withColumnRenamed("mean_value", "y")
+                .join(saved.fits, "network").join(F.broadcast(saved.codes), "series"))
+    days = dr.day_densities(dr.predict_days(saved.kept, observed), [*saved.keys, "day"])
+    return dr.predictive_accuracy(saved.flag_hidden(days), saved.keys)
+
+
+def annual_exposure(spark: SparkSession, root: str, write_to: str | None = None) -> DataFrame:
+    """Yearly mean exposure with missing days filled from saved fits, with a 95% interval.
+
+    Each fit's complete daily series is stored by scenario, filled days flagged.
+    """
+    out = write_to or job_dir(spark, "filled_daily_series")
+    saved = SavedFits(spark, root)
+    spans = saved.daily.groupBy("network").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    series = saved.daily.where(F.col("mean_value").isNotNull()).select("network", "series").distinct()
+    calendar = (saved.fits.join(spans, "network").join(series, "network").join(F.broadcast(saved.codes), "series")
+                .select(*saved.keys, "code", F.explode(F.sequence("_first", "_last")).alias("day"))
+                .join(saved.daily, ["network", "series", "day"], "left"))
+    days = saved.flag_hidden(calendar).withColumn("missing", F.col("hidden") | F.col("mean_value").isNull())
+    gaps = days.where("missing").select(*saved.keys, "code", "day")
+    # Read by the stored series and by the yearly means.
+    predicted = cut_lineage(dr.predict_days(saved.kept, gaps))
+    fill = predicted.groupBy(*saved.keys, "day").agg(F.avg("prediction").alias("_fill"))
+    store.write_partitioned(
+        days.join(fill, [*saved.keys, "day"], "left")
+        .select(*saved.keys, "day", F.when(F.col("missing"), F.col("_fill")).otherwise(F.col("mean_value"))
+                .alias("value"), F.col("missing").alias("filled")), out, ["scenario"])
+    return dr.yearly_exposure(days, predicted, saved.keys)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerogap.operators import panel, quality
+from aerogap.operators import dispersion, panel, publication, quality
 from aerogap.operators import stations as st
 from aerogap.session import job_dir
 from aerogap.sources import store, tables
@@ -140,6 +140,16 @@ def gamma_sufficient_stats(spark: SparkSession, root: str) -> DataFrame:
     return panel.gamma_sufficient_stats(load_clean(spark, root))
 
 
+def hourly_dispersion(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each station's readings scatter within a day, to find stuck or noisy instruments."""
+    return dispersion.hourly_dispersion(load_clean(spark, root))
+
+
+def publication_delay(spark: SparkSession, root: str) -> DataFrame:
+    """How much daily means still change after publication, by days waited."""
+    return publication.publication_delay(_raw(spark, root))
+
+
 def missing_hours_bias(spark: SparkSession, root: str) -> DataFrame:
     """How far each network daily mean is pulled by the stations and hours missing that day."""
     return st.missing_hours_bias(load_clean(spark, root))
