@@ -1,7 +1,7 @@
 """Streaming jobs: keep the clean panel and its coverage current as readings arrive.
 
-Each job consumes every readings file available in the table folder (files
-named ``readings*.parquet``) and stops; running it again on the same output
+Each job consumes every readings file available in the table folder (files, or
+folders of files, named ``readings*.parquet``) and stops; running it again on the same output
 folder resumes from its checkpoint and only processes new files.
 """
 

@@ -135,11 +135,14 @@ def month_of(day: Column) -> Column:
 
 def readings_stream(spark: SparkSession, folder: str, pattern: str = "readings*.parquet",
                     files_per_batch: int | None = None) -> DataFrame:
-    """Raw readings files arriving in ``folder`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(READINGS_SCHEMA).option("pathGlobFilter", pattern)
+    """Raw readings arriving in ``folder`` as a stream, with the declared schema.
+
+    ``pattern`` names files, or folders of files as Spark's own writers leave them.
+    """
+    reader = spark.readStream.schema(READINGS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern}")
 
 
 def run_panel_stream(spark: SparkSession, folder: str, out: str, pattern: str = "readings*.parquet",

@@ -48,6 +48,14 @@ def test_stream_survives_restart_and_matches_batch(spark, data_dir):
     assert revised == 4
 
 
+def test_stream_reads_a_table_stored_as_a_folder_of_files(spark, data_dir):
+    raw = read_readings(spark, f"{data_dir}/sf0.001/readings.parquet")
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    raw.repartition(3).write.parquet(f"{landing}/readings.parquet")
+    ps.run_panel_stream(spark, landing, out)
+    assert_same(ps.clean_panel(spark, out).toPandas(), clean_readings(raw).toPandas())
+
+
 def test_replayed_batch_changes_nothing(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     out = tempfile.mkdtemp(prefix="replay-")
