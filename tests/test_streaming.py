@@ -55,6 +55,7 @@ def test_stream_reads_a_table_stored_as_a_folder_of_files(spark, data_dir):
     ps.run_panel_stream(spark, landing, out)
     assert_same(ps.clean_panel(spark, out).toPandas(), clean_readings(raw).toPandas())
     assert_same(ps.daily(spark, out).toPandas(), panel.daily_coverage(clean_readings(raw)).toPandas())
+    assert_same(ps.station_days(spark, out).toPandas(), panel.station_daily_coverage(clean_readings(raw)).toPandas())
 
 
 def test_replayed_batch_changes_nothing(spark, data_dir):
