@@ -6,4 +6,4 @@ fit_length AS (
 kept AS (
   SELECT d.fit_id, d.network, d.scenario, d.chain, d.iteration, d.param, d.idx, d.value
   FROM unique_draws AS d JOIN fit_length AS f ON d.fit_id = f.fit_id
-  WHERE d.iteration > floor(f.L / 2) AND d.iteration <= f.L AND NOT isnan(d.value))
+  WHERE d.iteration > floor(f.L / 2) AND d.iteration <= f.L AND CAST(d.value AS VARCHAR) <> 'nan')
