@@ -40,18 +40,7 @@ from pyspark.sql.utils import AnalysisException
 
 from aerogap.operators import panel as pn
 from aerogap.sources import store
-from aerogap.sources.readings import CLEAN_COLUMNS, READINGS_SCHEMA, latest_arrival, normalize
-
-PANEL_SCHEMA = T.StructType([
-    T.StructField("station", T.StringType()),
-    T.StructField("series", T.StringType()),
-    T.StructField("ts", T.TimestampNTZType()),
-    T.StructField("value", T.DoubleType()),
-    T.StructField("reading_id", T.LongType()),
-    T.StructField("loaded_at", T.TimestampType()),
-    T.StructField("network", T.StringType()),
-    T.StructField("day", T.DateType()),
-])
+from aerogap.sources.readings import CLEAN_COLUMNS, PANEL_SCHEMA, READINGS_SCHEMA, latest_arrival, normalize
 
 EPOCH_SCHEMA = T.StructType([T.StructField("id", T.LongType())])
 

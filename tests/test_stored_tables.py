@@ -44,3 +44,24 @@ def test_a_series_without_parameters_leaves_the_others_alone():
     np.testing.assert_allclose(means[:, 0], alone[0][:, 0])
     np.testing.assert_allclose(variances[:, 0], alone[1][:, 0])
     assert np.isnan(means[:, 1]).all()
+
+
+def test_panel_of_many_days_is_found_by_one_task_per_core(spark, tmp_path):
+    path, sc = str(tmp_path / "panel"), spark.sparkContext
+    day = F.date_add(F.lit("2020-01-01").cast("date"), F.col("id").cast("int"))
+    rows = spark.range(40).select(
+        F.lit("007").alias("network"), F.lit("S1").alias("station"), F.lit("pm25").alias("series"),
+        day.cast("timestamp_ntz").alias("ts"), day.alias("day"), F.lit(1.0).alias("value"), F.col("id").alias("reading_id"),
+        F.lit("2021-01-01").cast("timestamp").alias("loaded_at"))
+    store.write_clean_panel(rows, path)
+    before = spark.conf.get(store.LISTING_TASKS)
+    sc.setJobGroup("listing", "reading the panel")
+    try:
+        panel = store.read_clean_panel(spark, path)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    seen = sc.statusTracker()
+    stages = [s for j in seen.getJobIdsForGroup("listing") for s in seen.getJobInfo(j).stageIds]
+    assert 0 < max(seen.getStageInfo(s).numTasks for s in stages) <= sc.defaultParallelism
+    assert spark.conf.get(store.LISTING_TASKS) == before
+    assert sorted(map(tuple, panel.collect())) == sorted(map(tuple, rows.select(panel.columns).collect()))
