@@ -42,6 +42,9 @@ from aerogap.operators import panel as pn
 from aerogap.sources import store
 from aerogap.sources.readings import CLEAN_COLUMNS, PANEL_SCHEMA, READINGS_SCHEMA, latest_arrival, normalize
 
+# The daily coverage table, but for the month that it is partitioned by.
+DAILY_SCHEMA = "network string, series string, day date, n_obs bigint, mean_value double"
+
 EPOCH_SCHEMA = T.StructType([T.StructField("id", T.LongType())])
 
 
@@ -154,5 +157,5 @@ def station_days(spark: SparkSession, out: str) -> DataFrame:
 
 
 def daily(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/daily").select("network", "series", "day", "n_obs",
-                                                     "mean_value")
+    return spark.read.schema(DAILY_SCHEMA).parquet(f"{out}/daily").select("network", "series", "day", "n_obs",
+                                                                         "mean_value")

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from aerogap.operators import panel
-from aerogap.sources.readings import clean_readings, read_readings
+from aerogap.sources.readings import READINGS_SCHEMA, clean_readings, read_readings
 from aerogap.streaming import panel_stream as ps
 from tests.frames import assert_same
 
@@ -95,3 +95,12 @@ def test_batch_stopped_while_replacing_partitions_is_replayed_whole(spark, data_
     assert_same(ps.clean_panel(spark, out).toPandas(), clean.toPandas())
     assert_same(ps.daily(spark, out).toPandas(), panel.daily_coverage(clean).toPandas())
     assert_same(ps.station_days(spark, out).toPandas(), panel.station_daily_coverage(clean).toPandas())
+
+
+def test_a_feed_without_a_usable_row_leaves_empty_coverage(spark, tmp_path):
+    # Made up for the test: a reading of a series that the model does not carry.
+    rows = spark.createDataFrame([(1, "a", "s1", "co", "2020-01-01 00:00:00", 1.0, None)], READINGS_SCHEMA)
+    rows.write.parquet(f"{tmp_path}/in/readings.parquet")
+    out = f"{tmp_path}/out"
+    ps.run_panel_stream(spark, f"{tmp_path}/in", out)
+    assert [t(spark, out).count() for t in (ps.clean_panel, ps.daily)] == [0, 0]
