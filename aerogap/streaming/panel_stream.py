@@ -42,7 +42,8 @@ from aerogap.operators import panel as pn
 from aerogap.sources import store
 from aerogap.sources.readings import CLEAN_COLUMNS, PANEL_SCHEMA, READINGS_SCHEMA, latest_arrival, normalize
 
-# The daily coverage table, but for the month that it is partitioned by.
+# The coverage tables, but for the month that they are partitioned by.
+STATION_DAYS_SCHEMA = "network string, station string, series string, day date, n_obs bigint, sum_value double, mean_value double"
 DAILY_SCHEMA = "network string, series string, day date, n_obs bigint, mean_value double"
 
 EPOCH_SCHEMA = T.StructType([T.StructField("id", T.LongType())])
@@ -152,7 +153,7 @@ def clean_panel(spark: SparkSession, out: str) -> DataFrame:
 
 
 def station_days(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/station_days").select(
+    return spark.read.schema(STATION_DAYS_SCHEMA).parquet(f"{out}/station_days").select(
         "network", "station", "series", "day", "n_obs", "sum_value", "mean_value")
 
 

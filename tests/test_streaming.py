@@ -103,4 +103,4 @@ def test_a_feed_without_a_usable_row_leaves_empty_coverage(spark, tmp_path):
     rows.write.parquet(f"{tmp_path}/in/readings.parquet")
     out = f"{tmp_path}/out"
     ps.run_panel_stream(spark, f"{tmp_path}/in", out)
-    assert [t(spark, out).count() for t in (ps.clean_panel, ps.daily)] == [0, 0]
+    assert [t(spark, out).count() for t in (ps.clean_panel, ps.station_days, ps.daily)] == [0, 0, 0]
