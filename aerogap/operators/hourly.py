@@ -31,35 +31,32 @@ def hourly_model_frame(clean: DataFrame, codes: DataFrame, start: str = STUDY_ST
         "day_index", "dow", "cos12", "cos6", "sin12", "sin6", "trend")
 
 
-def log_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Positive readings as z = ln(value) with hour of day."""
-    return (rows.where(F.col("value") > 0)
-            .select(*keys, "station", "day", "ts", F.hour("ts").alias("hour"),
-                    F.col("value").alias("y"), F.log("value").alias("z")))
+def log_days(clean: DataFrame, keys: list[str]) -> DataFrame:
+    """Positive readings of each station-day in an array ``logs``: hour of day and z = ln(value)."""
+    return (clean.where(F.col("value") > 0).groupBy(*keys, "station", "day")
+            .agg(F.collect_list(F.struct(F.hour("ts").alias("hour"), F.log("value").alias("z"))).alias("logs")))
 
 
-def effect_tables(z: DataFrame, keys: list[str]) -> dict[str, DataFrame]:
+def effect_tables(readings: DataFrame, keys: list[str]) -> dict[str, DataFrame]:
     """Successive mean effects of log readings per key: hour, station, day, station-day.
 
-    Only two passes touch hourly rows: one for the hour effects and one to
-    reduce ``z - h[hour]`` to station-day sums. The station, day and
-    station-day effects are then exact functions of those sums, computed at
-    station-day grain.
+    ``readings`` are those of ``log_days``. They are stored, since two passes
+    read them: one for the hour effects and one to reduce ``z - h[hour]`` to
+    station-day sums, which needs no row per hour. The station, day and
+    station-day effects are then exact functions of those sums.
     """
-    by_hour = z.groupBy(*keys, "hour").agg(F.sum("z").alias("_sz"), F.count("*").alias("_nh"))
+    readings = cut_lineage(readings)
+    by_hour = cut_lineage(readings.select(*keys, F.inline("logs")).groupBy(*keys, "hour")
+                          .agg(F.sum("z").alias("_sz"), F.count("*").alias("_nh")))
     total = by_hour.groupBy(*keys).agg((F.sum("_sz") / F.sum("_nh")).alias("g"),
                                         F.sum("_nh").alias("n"))
     hours = (by_hour.join(total, keys)
              .select(*keys, "hour", (F.col("_sz") / F.col("_nh") - F.col("g")).alias("h")))
-    hours = cut_lineage(hours)
-    # Station-day sums are the only product of the second pass over hours;
-    # they are materialised so every later effect reads them, not the hours.
-    cells = cut_lineage(
-        z.join(hours, [*keys, "hour"])
-        .groupBy(*keys, "station", "day")
-        .agg(F.sum(F.col("z") - F.col("h")).alias("a"), F.count("*").alias("m"),
-             F.sum(F.col("y") * F.exp(-F.col("h"))).alias("yh"), F.sum(F.exp("h")).alias("eh"))
-        .join(total.select(*keys, "g"), keys))
+    pattern = hours.groupBy(*keys).agg(F.array(*[F.max(F.when(F.col("hour") == k, F.col("h"))) for k in range(24)]).alias("_h"))
+    rest = F.aggregate("logs", F.lit(0.0), lambda a, r: a + r["z"] - F.get("_h", r["hour"]))
+    # Station-day sums are stored so that every later effect reads them, not the hours.
+    cells = cut_lineage(readings.join(pattern, keys).select(*keys, "station", "day", rest.alias("a"), F.size("logs").alias("m"))
+                        .join(total.select(*keys, "g"), keys))
     stations = (cells.groupBy(*keys, "station")
                 .agg((F.sum("a") / F.sum("m") - F.first("g")).alias("q")))
     cells = cells.join(stations, [*keys, "station"])
@@ -73,7 +70,7 @@ def effect_tables(z: DataFrame, keys: list[str]) -> dict[str, DataFrame]:
 def hourly_effects(clean: DataFrame) -> DataFrame:
     """Size of each effect: overall level, hour range and spread of station, day, station-day."""
     ns = ["network", "series"]
-    t = effect_tables(log_rows(clean, ns), ns)
+    t = effect_tables(log_days(clean, ns), ns)
 
     def spread(df: DataFrame, col: str, name: str) -> DataFrame:
         return df.groupBy(*ns).agg(F.stddev_samp(col).alias(name))
