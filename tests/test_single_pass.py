@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from aerogap.operators import hourly
+from aerogap.operators import hourly_model as hm
 from aerogap.sources.readings import READINGS_SCHEMA, clean_readings
 
 
@@ -30,3 +33,18 @@ def test_deliveries_are_sorted_by_day_before_names(spark):
     plan = clean_readings(spark.createDataFrame([], READINGS_SCHEMA).repartition(2))._jdf.queryExecution().sparkPlan().toString()
     window = plan[plan.index("windowspecdefinition("):]
     assert window.startswith("windowspecdefinition(day#")
+
+
+def test_monthly_medians_need_no_row_per_reading(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(hm, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or df)
+    # Made-up station-days: a zero, an even and an odd number of positive values, and a month without any.
+    rows = [("n", "A", dt.date(2020, 1, 1), [4.0, 0.0, 1.0]), ("n", "A", dt.date(2020, 1, 2), [2.0, 9.0]),
+            ("n", "A", dt.date(2020, 2, 1), [3.0, 8.0, 5.0]), ("n", "A", dt.date(2020, 3, 1), [0.0])]
+    readings = spark.createDataFrame(rows, "network string, station string, day date, values array<double>")
+    got = {r.month.month: r.level for r in hm.starting_levels(readings, ["network"]).collect()}
+    january, february = (np.log(2) + np.log(4)) / 2, np.log(5)
+    station = (january + february) / 2
+    assert got == {1: pytest.approx((4 * january + 24 * station) / 28), 2: pytest.approx((3 * february + 24 * station) / 27),
+                   3: pytest.approx(station)}
+    assert "Generate" not in plans[0]
