predict_from_saved_draws: drop unneeded draws before the shuffle

Symptom: predict_from_saved_draws wrote and read many times its input as shuffle data.
Evidence: on 0.12 GB it wrote 555 MB and read 1484 MB. All draws were compared for repeats, warm-up included, and the list of fits was worked out from them again for each baseline step.
Fix: warm-up and the states of days that are not hidden go before repeats are looked for; the list of fits is made once, and only scenarios that have fits are cut. Small tables are joined by their true size, without a forced broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2658 -> 1213 s, shuffle 5.34 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.50 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 537 -> 152 MB; at 6 GB of input CPU 10837 -> 3343 s, shuffle 31.77 -> 14.49 GB, spill 8.15 -> 0.00 GB, read 10.39 -> 9.14 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 1007 -> 374 MB; with hot keys, at 1 GB of input CPU 2997 -> 1098 s, shuffle 5.17 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.50 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 537 -> 152 MB.

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from aerogap.functions.calendar import HARMONICS, with_calendar
 from aerogap.functions.stats import gamma_logpdf
+from aerogap.session import cut_lineage
 
 DRAW_KEYS = ["fit_id", "chain", "iteration", "param", "idx"]
 MAX_LAG = 100
@@ -30,12 +31,19 @@ def dedupe_draws(draws: DataFrame) -> DataFrame:
     return draws.dropDuplicates(DRAW_KEYS)
 
 
-def kept_draws(draws: DataFrame) -> DataFrame:
-    """Draws after warm-up, with chains cut to equal length and failed draws dropped."""
-    unique = dedupe_draws(draws)
-    lengths = (unique.groupBy("fit_id", "chain").agg(F.max("iteration").alias("_last"))
-               .groupBy("fit_id").agg(F.min("_last").alias("_L")))
-    return (unique.join(lengths, "fit_id")
+def kept_lengths(draws: DataFrame) -> DataFrame:
+    """The last iteration of each fit's shortest chain, one row per fit.
+
+    Materialised, so that its true size decides how it is joined: while it is
+    small, the draws stay where they are.
+    """
+    return cut_lineage(draws.groupBy("fit_id", "chain").agg(F.max("iteration").alias("_last"))
+                       .groupBy("fit_id").agg(F.min("_last").alias("_L")))
+
+
+def after_warm_up(draws: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Draws after warm-up, with chains cut to equal length and failed draws dropped; re-imports still repeat."""
+    return (draws.join(lengths, "fit_id")
             .where((F.col("iteration") > F.floor(F.col("_L") / 2)) &
                    (F.col("iteration") <= F.col("_L")) & ~F.isnan("value") &
                    F.col("value").isNotNull())
@@ -43,6 +51,22 @@ def kept_draws(draws: DataFrame) -> DataFrame:
                     "value"))
 
 
+def kept_draws(draws: DataFrame, lengths: DataFrame | None = None) -> DataFrame:
+    """Draws after warm-up, with chains cut to equal length and failed draws dropped.
+
+    Only these are compared to find re-imports, not the whole table.
+    """
+    return dedupe_draws(after_warm_up(draws, lengths if lengths is not None else kept_lengths(draws)))
+
+
+def drawn_fits(draws: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Every fit that has kept draws, with its network and scenario: a row per fit, materialised.
+
+    Re-imports can't change this list, so they are not looked for.
+    """
+    return cut_lineage(after_warm_up(draws, lengths).select("fit_id", "network", "scenario").distinct())
+
+
 def summarize(kept: DataFrame) -> DataFrame:
     """n, mean, median and the 2.5% and 97.5% quantiles (linear interpolation)."""
     q = F.percentile("value", [0.5, 0.025, 0.975])
@@ -147,12 +171,14 @@ def boxplot_stats(values: DataFrame, by: list[str], whisker: float = 1.5) -> Dat
                  F.count_if(~inside).alias("n_outliers")))
 
 
-def predict_days(kept: DataFrame, days: DataFrame) -> DataFrame:
+def predict_days(kept: DataFrame, days: DataFrame, few: bool = False) -> DataFrame:
     """Every kept draw's daily mean on the given days, from the model's saved terms.
 
     ``days`` has ``fit_id, code, day`` and columns to carry along. Only the
     states of those days are joined, and a draw that lacks a term of a day
     makes no prediction for it. ``shape`` is the draw's Gamma shape, if it has one.
+    With ``few`` days, materialised by the caller, the states of all other days
+    are dropped as they are read, before re-imports are looked for.
     """
     draw = ["fit_id", "chain", "iteration", "code"]
     at = F.split("idx", ",")
@@ -169,10 +195,14 @@ def predict_days(kept: DataFrame, days: DataFrame) -> DataFrame:
                   F.array(*[term("factor_w", d) for d in range(1, 8)]).alias("_weekdays")))
     states = (kept.where(F.col("param") == "factor_d")
               .select(*draw[:3], second.alias("code"), first.alias("day_index"), F.col("value").alias("_state")))
+    days_of_state = ["fit_id", "code", "day_index"]
+    wanted = with_calendar(days)
+    if few:
+        states = states.join(wanted.select(*days_of_state), days_of_state, "left_semi")
     seasonal = sum((F.col(h) * F.col(f"_{h}") for h in HARMONICS), F.lit(0.0))
     log_mean = (F.col("_miu") + seasonal + F.col("_trend") * F.col("trend")
                 + F.get("_weekdays", F.col("dow") - 1) + F.col("_state"))
-    return (with_calendar(days).join(states, ["fit_id", "code", "day_index"]).join(terms, draw)
+    return (wanted.join(states, days_of_state).join(terms, draw)
             .select(*days.columns, "chain", "iteration", F.exp(log_mean).alias("prediction"), "shape")
             .where(F.col("prediction").isNotNull()))
 

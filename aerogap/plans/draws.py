@@ -74,23 +74,28 @@ def write_fit(spark: SparkSession, root: str, params: list[str] | None = None,
         "scenario", "fit_id", "network", "chain", "iteration", "param", "idx", "value")
 
 
+def _designs_of(spark: SparkSession, root: str, fits: DataFrame) -> DataFrame:
+    """Designs of the scenarios that have fits; each is cut by itself, so the others need not be."""
+    return ho.grid_designs(spark, root).join(fits, "scenario", "left_semi")
+
+
 def predict_from_saved_draws(spark: SparkSession, root: str, write_to: str | None = None) -> DataFrame:
     """Predict the hidden days of fits saved whole, and score them beside both baselines.
 
     Each hidden day's prediction, 95% interval and truth are stored by scenario.
     """
     out = write_to or job_dir(spark, "saved_fit_predictions")
-    kept = dr.kept_draws(tables.saved_draws(spark, root))
-    fits = kept.select("fit_id", "network", "scenario").distinct()
+    draws = tables.saved_draws(spark, root)
+    lengths = dr.kept_lengths(draws)
+    kept, fits = dr.kept_draws(draws, lengths), dr.drawn_fits(draws, lengths)
     cov = ho.coverage(spark, root)
-    truth = ho.cut(cov, ho.grid_designs(spark, root)).join(
-        fits.select("network", "scenario").distinct(), ["network", "scenario"], "left_semi")
+    truth = ho.cut(cov, _designs_of(spark, root, fits)).join(fits, ["network", "scenario"], "left_semi")
     codes = tables.series_levels(spark, root).select("series", "code")
-    hidden = (truth.where(F.col("station").isNull()).join(fits, ["network", "scenario"])
-              .join(F.broadcast(codes), "series")
-              .select("fit_id", "network", "scenario", "series", "code", "day", "truth"))
+    hidden = cut_lineage(truth.where(F.col("station").isNull()).join(fits, ["network", "scenario"])
+                         .join(F.broadcast(codes), "series")
+                         .select("fit_id", "network", "scenario", "series", "code", "day", "truth"))
     error = F.col("prediction") - F.col("truth")
-    days = (dr.predict_days(kept, hidden)
+    days = (dr.predict_days(kept, hidden, few=True)
             .groupBy("fit_id", "network", "scenario", "series", "day", "truth")
             .agg(F.avg("prediction").alias("prediction"), F.percentile("prediction", [0.025, 0.975]).alias("_q"),
                  F.count("*").alias("n_draws"), F.sum(error * error).alias("sum_sq"))
