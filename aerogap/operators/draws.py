predictive_density: shuffle predictions by day once, as bare numbers

Symptom: predictive_density writes and reads several times its input as shuffle data.
Evidence: on 0.01 GB it wrote 81 MB and read 82 MB. All draws were compared for repeats, twice, and each draw's row then carried names and calendar columns from shuffle to shuffle.
Fix: the fits are listed once, warm-up goes first, and a draw's terms are joined before its day. Joining the day and summing over its draws now share one shuffle; only numbers are moved.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1773 -> 1280 s, shuffle 5.54 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 537 -> 235 MB; at 6 GB of input CPU 7468 -> 4248 s, shuffle 35.36 -> 19.77 GB, spill 6.13 -> 1.86 GB, read 9.14 -> 9.14 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 805 -> 470 MB; with hot keys, at 1 GB of input CPU 1564 -> 1256 s, shuffle 5.55 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 537 -> 235 MB.

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerogap.functions.calendar import HARMONICS, with_calendar
+from aerogap.functions.calendar import HARMONICS, STUDY_START, day_index, with_calendar
 from aerogap.functions.stats import gamma_logpdf
 from aerogap.session import cut_lineage
 
@@ -179,6 +179,9 @@ def predict_days(kept: DataFrame, days: DataFrame, few: bool = False) -> DataFra
     makes no prediction for it. ``shape`` is the draw's Gamma shape, if it has one.
     With ``few`` days, materialised by the caller, the states of all other days
     are dropped as they are read, before re-imports are looked for.
+
+    Predictions are made from numbers alone. What ``days`` carries along comes
+    last, so sums by ``fit_id, code, day_index`` need no further shuffle.
     """
     draw = ["fit_id", "chain", "iteration", "code"]
     at = F.split("idx", ",")
@@ -196,15 +199,17 @@ def predict_days(kept: DataFrame, days: DataFrame, few: bool = False) -> DataFra
     states = (kept.where(F.col("param") == "factor_d")
               .select(*draw[:3], second.alias("code"), first.alias("day_index"), F.col("value").alias("_state")))
     days_of_state = ["fit_id", "code", "day_index"]
-    wanted = with_calendar(days)
+    wanted = days.withColumn("day_index", day_index(F.col("day")))
     if few:
         states = states.join(wanted.select(*days_of_state), days_of_state, "left_semi")
     seasonal = sum((F.col(h) * F.col(f"_{h}") for h in HARMONICS), F.lit(0.0))
     log_mean = (F.col("_miu") + seasonal + F.col("_trend") * F.col("trend")
                 + F.get("_weekdays", F.col("dow") - 1) + F.col("_state"))
-    return (wanted.join(states, days_of_state).join(terms, draw)
-            .select(*days.columns, "chain", "iteration", F.exp(log_mean).alias("prediction"), "shape")
-            .where(F.col("prediction").isNotNull()))
+    date = F.date_add(F.lit(STUDY_START).cast("date"), F.col("day_index") - 1)
+    predicted = (with_calendar(states.join(terms, draw).withColumn("_date", date), "_date")
+                 .select(*days_of_state, "chain", "iteration", F.exp(log_mean).alias("prediction"), "shape")
+                 .where(F.col("prediction").isNotNull()))
+    return wanted.join(predicted, days_of_state).select(*days.columns, "chain", "iteration", "prediction", "shape")
 
 
 def score_predictions(predicted: DataFrame, by: list[str]) -> DataFrame:

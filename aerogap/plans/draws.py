@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerogap.functions.calendar import STUDY_END, STUDY_START
+from aerogap.functions.calendar import STUDY_END, STUDY_START, day_index
 from aerogap.operators import draws as dr
 from aerogap.operators import panel
 from aerogap.plans import baselines
@@ -114,12 +114,13 @@ class SavedFits:
     keys = ["fit_id", "network", "scenario", "series"]
 
     def __init__(self, spark: SparkSession, root: str):
-        self.kept = dr.kept_draws(tables.saved_draws(spark, root))
-        self.fits = self.kept.select("fit_id", "network", "scenario").distinct()
+        draws = tables.saved_draws(spark, root)
+        lengths = dr.kept_lengths(draws)
+        self.kept, self.fits = dr.kept_draws(draws, lengths), dr.drawn_fits(draws, lengths)
         self.codes = tables.series_levels(spark, root).select("series", "code")
         cov = ho.coverage(spark, root)
         self.daily = cov.daily.select("network", "series", "day", "mean_value")
-        self.truth = ho.cut(cov, ho.grid_designs(spark, root)).where(F.col("station").isNull())
+        self.truth = ho.cut(cov, _designs_of(spark, root, self.fits)).where(F.col("station").isNull())
 
     def flag_hidden(self, days: DataFrame) -> DataFrame:
         """Add ``hidden``: whether the fit's scenario hides the series on that day."""
@@ -133,8 +134,9 @@ def predictive_density(spark: SparkSession, root: str) -> DataFrame:
     saved = SavedFits(spark, root)
     observed = (saved.daily.where((F.col("mean_value") > 0) & F.col("day").between(STUDY_START, STUDY_END))
                 .withColumnRenamed("mean_value", "y")
-                .join(saved.fits, "network").join(F.broadcast(saved.codes), "series"))
-    days = dr.day_densities(dr.predict_days(saved.kept, observed), [*saved.keys, "day"])
+                .join(saved.fits, "network").join(F.broadcast(saved.codes), "series")
+                .withColumn("day_index", day_index(F.col("day"))))
+    days = dr.day_densities(dr.predict_days(saved.kept, observed), [*saved.keys, "day", "code", "day_index"])
     return dr.predictive_accuracy(saved.flag_hidden(days), saved.keys)
 
 

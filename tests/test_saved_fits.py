@@ -47,3 +47,17 @@ def test_states_of_other_days_are_dropped_before_repeats_are_looked_for(spark, m
     assert "Aggregate" in plan[:plan.index("LeftSemi")]
     assert sorted(few.collect()) == sorted(draws.predict_days(kept, days).collect())
     assert few.count() == 11
+
+
+def test_densities_of_a_day_need_no_shuffle_after_its_join(spark, made_up):
+    kept = cut_lineage(draws.kept_draws(made_up))
+    days = spark.createDataFrame([(1, 1, DAY, 1, 2.0)], "fit_id long, code int, day date, day_index int, y double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to send around
+    try:
+        found = draws.day_densities(draws.predict_days(kept, days), ["fit_id", "code", "day_index", "day"])
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[:plan.index("SortMergeJoin")]
+        assert [r.day for r in found.collect()] == [DAY]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
