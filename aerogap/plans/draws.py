annual_exposure: keep the calendar and read only the states of gaps

Symptom: annual_exposure writes and reads several times its input as shuffle data.
Evidence: on 0.01 GB it wrote 96 MB and read 105 MB. The calendar of days was made again for the gaps, the stored series and the yearly means, and all draws were shuffled although few days are missing.
Fix: the calendar is made once and kept, and states of days that are not missing are dropped as they are read, while the list of gaps is small enough for that; otherwise Spark joins by shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1995 -> 992 s, shuffle 6.19 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.50 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 537 -> 152 MB; at 6 GB of input CPU 7698 -> 3284 s, shuffle 37.96 -> 14.60 GB, spill 12.19 -> 0.00 GB, read 11.66 -> 9.17 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 973 -> 374 MB; with hot keys, at 1 GB of input CPU 1956 -> 1106 s, shuffle 6.24 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.50 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 537 -> 152 MB.

@@ -152,10 +152,12 @@ def annual_exposure(spark: SparkSession, root: str, write_to: str | None = None)
     calendar = (saved.fits.join(spans, "network").join(series, "network").join(F.broadcast(saved.codes), "series")
                 .select(*saved.keys, "code", F.explode(F.sequence("_first", "_last")).alias("day"))
                 .join(saved.daily, ["network", "series", "day"], "left"))
-    days = saved.flag_hidden(calendar).withColumn("missing", F.col("hidden") | F.col("mean_value").isNull())
-    gaps = days.where("missing").select(*saved.keys, "code", "day")
+    # Read for the gaps, the stored series and the yearly means.
+    days = cut_lineage(saved.flag_hidden(calendar)
+                       .withColumn("missing", F.col("hidden") | F.col("mean_value").isNull()))
+    gaps = cut_lineage(days.where("missing").select(*saved.keys, "code", "day"))
     # Read by the stored series and by the yearly means.
-    predicted = cut_lineage(dr.predict_days(saved.kept, gaps))
+    predicted = cut_lineage(dr.predict_days(saved.kept, gaps, few=True))
     fill = predicted.groupBy(*saved.keys, "day").agg(F.avg("prediction").alias("_fill"))
     store.write_partitioned(
         days.join(fill, [*saved.keys, "day"], "left")

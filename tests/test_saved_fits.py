@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from aerogap.operators import draws
+from aerogap.plans.draws import annual_exposure
 from aerogap.session import cut_lineage
 from aerogap.sources.tables import DRAWS_SCHEMA
 
@@ -61,3 +62,7 @@ def test_densities_of_a_day_need_no_shuffle_after_its_join(spark, made_up):
         assert [r.day for r in found.collect()] == [DAY]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_yearly_means_read_the_calendar_that_found_the_gaps(spark, data_dir):
+    assert "Generate" not in _plan(annual_exposure(spark, f"{data_dir}/sf0.01"))
